@@ -45,6 +45,8 @@ def tokenize_words(
     df: DataFrame, col: str, out: str = "word", lower: bool = True, drop_empty: bool = False
 ) -> DataFrame:
     """One row per word piece, lower-cased after splitting."""
-    piece = F.explode(word_pieces(col))
-    words = df.select((lowercase(piece) if lower else piece).alias(out))
+    pieces = word_pieces(col)
+    if lower:
+        pieces = F.transform(pieces, lowercase)
+    words = df.select(F.explode(pieces).alias(out))
     return words.where(F.col(out) != "") if drop_empty else words

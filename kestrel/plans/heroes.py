@@ -49,7 +49,7 @@ def hero_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HERO_ARCS_SQL = """
-WITH p AS (SELECT list_filter(string_split(value, ' '), x -> x <> '') AS f FROM hero_graph_lines)
+WITH p AS (SELECT list_filter(string_split(value, ' '), lambda x: x <> '') AS f FROM hero_graph_lines)
 SELECT CAST(f[1] AS BIGINT) AS src, CAST(unnest(f[2:]) AS BIGINT) AS dst FROM p WHERE len(f) > 1
 """
 
@@ -60,7 +60,7 @@ def hero_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HERO_CONNECTIONS_SQL = """
-WITH p AS (SELECT list_filter(string_split(value, ' '), x -> x <> '') AS f FROM hero_graph_lines)
+WITH p AS (SELECT list_filter(string_split(value, ' '), lambda x: x <> '') AS f FROM hero_graph_lines)
 SELECT CAST(f[1] AS BIGINT) AS id, CAST(sum(len(f) - 1) AS BIGINT) AS connections FROM p WHERE len(f) > 0 GROUP BY 1
 """
 
@@ -121,7 +121,7 @@ def hero_adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HERO_ADJACENCY_LISTS_SQL = """
-WITH p AS (SELECT list_filter(string_split(value, ' '), x -> x <> '') AS f FROM hero_graph_lines),
+WITH p AS (SELECT list_filter(string_split(value, ' '), lambda x: x <> '') AS f FROM hero_graph_lines),
 arcs AS (SELECT CAST(f[1] AS BIGINT) AS src, CAST(unnest(f[2:]) AS BIGINT) AS dst FROM p WHERE len(f) > 1),
 v AS (SELECT CAST(f[1] AS BIGINT) AS id FROM p WHERE len(f) > 0 UNION SELECT dst FROM arcs),
 e AS (SELECT src, dst FROM arcs WHERE src <> dst UNION SELECT dst, src FROM arcs WHERE src <> dst)
