@@ -40,7 +40,7 @@ def adjacency_pieces(lines: DataFrame, col: str = "value") -> DataFrame:
         .where(F.size("_p") > 0)
         .select(
             *(["line_no"] if "line_no" in lines.columns else []),
-            F.col("_p")[0].cast("long").alias("id"),
+            F.get(F.col("_p"), 0).cast("long").alias("id"),
             F.transform(F.slice("_p", 2, F.greatest(F.size("_p") - 1, F.lit(0))), lambda p: p.cast("long")).alias("neighbors"),
         )
     )

@@ -146,3 +146,20 @@ def degrees_of_separation(spark: SparkSession, data_dir: str, source: int = DEFA
 def hero_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hero's connected component, labelled by its smallest member id."""
     return graph.connected_components(hero_graph(spark, data_dir))
+
+
+HERO_BFS_DISTANCES_SQL = """
+WITH RECURSIVE p AS (SELECT list_filter(string_split(value, ' '), lambda x: x <> '') AS f FROM hero_graph_lines),
+arcs AS (SELECT CAST(f[1] AS BIGINT) AS src, CAST(unnest(f[2:]) AS BIGINT) AS dst FROM p WHERE len(f) > 1),
+v AS (SELECT CAST(f[1] AS BIGINT) AS id FROM p WHERE len(f) > 0 UNION SELECT dst FROM arcs),
+e AS (SELECT src, dst FROM arcs WHERE src <> dst UNION SELECT dst, src FROM arcs WHERE src <> dst),
+walk(id, d) AS (SELECT 1::BIGINT, 0 UNION SELECT e.dst, walk.d + 1 FROM walk JOIN e ON e.src = walk.id WHERE walk.d < 40)
+SELECT v.id, CAST(min(walk.d) AS INTEGER) AS distance FROM v LEFT JOIN walk ON v.id = walk.id GROUP BY v.id
+"""
+
+
+DEGREES_OF_SEPARATION_SQL = HERO_BFS_DISTANCES_SQL.replace(
+    "SELECT v.id, CAST(min(walk.d) AS INTEGER) AS distance FROM v LEFT JOIN walk ON v.id = walk.id GROUP BY v.id",
+    "SELECT 1::BIGINT AS source, (SELECT max(id) FROM v) AS target, "
+    "(SELECT CAST(min(d) AS INTEGER) FROM walk WHERE id = (SELECT max(id) FROM v)) AS distance",
+)
