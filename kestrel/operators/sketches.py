@@ -12,9 +12,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,24 +37,22 @@ def approx_median_by_key(
     return df.groupBy(key).agg(*aggs)
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction to at most k counters."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
+def _summariser(col: str, k: int):
+    """The per-task summary function.  It is self-contained (only pandas outside it), so
+    Python workers can run it without importing this package."""
 
+    def run(batches):
+        import pandas as pd
 
-def _summarise(col: str, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
         total = 0
         for batch in batches:
             values = batch[col]
             total += len(values)
             counts = counts.add(values.value_counts(dropna=False), fill_value=0).astype("int64")
-            counts = _prune(counts, k)
+            if len(counts) > k:  # Misra-Gries reduction to at most k counters
+                cut = counts.nlargest(k + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
         out = pd.DataFrame({"item": counts.index.astype(object), "n": counts.values.astype("int64"), "total": 0})
         yield pd.concat([out, pd.DataFrame({"item": [None], "n": [0], "total": [total]})], ignore_index=True)
 
@@ -76,7 +72,7 @@ def heavy_hitters(
     ``col`` must be a string column; NULL items are not counted as items.
     """
     k = math.ceil(2 / (report_share - floor_share))
-    summaries = df.select(col).mapInPandas(_summarise(col, k), "item string, n long, total long")
+    summaries = df.select(col).mapInPandas(_summariser(col, k), "item string, n long, total long")
     merged = summaries.groupBy("item").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     total = merged.agg(F.sum("total").alias("t")).first()["t"] or 0
     counters = merged.where(F.col("item").isNotNull() | (F.col("n") > 0))
