@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.fields import field_count
-from kestrel.operators import graph, ranking
+from kestrel.operators import analyses, graph
 from kestrel.operators.graph import Graph
 from kestrel.sources.tables import read_table
 
@@ -98,21 +98,16 @@ def named_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return degrees.join(names, "id")
 
 
-def _ranked(df: DataFrame, k: int, most: bool) -> DataFrame:
-    first = F.col("connections").desc() if most else F.col("connections").asc()
-    order = [first, F.col("id").asc(), F.col("line_no").asc()]
-    top = df.orderBy(*order).limit(k)
-    return ranking.with_rank(top, order).select("rank", "id", "name", "connections").orderBy("rank")
-
-
 def most_popular_heroes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The k named heroes with the most connections."""
-    return _ranked(named_connections(spark, data_dir), k, most=True)
+    """The k named heroes with the most connections, ties by id then name line."""
+    top = analyses.most_connected(_graph_lines(spark, data_dir), hero_names(spark, data_dir), k)
+    return top.select("rank", "id", "name", "connections")
 
 
 def most_obscure_heroes(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
     """The k named heroes with the fewest connections, exactly k even when more tie."""
-    return _ranked(named_connections(spark, data_dir), k, most=False)
+    low = analyses.least_connected(_graph_lines(spark, data_dir), hero_names(spark, data_dir), k)
+    return low.select("rank", "id", "name", "connections")
 
 
 def hero_adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:

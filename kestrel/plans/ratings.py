@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import aggregate, ranking, sketches
+from kestrel.operators import aggregate, analyses, ranking, sketches
 from kestrel.operators.joins import broadcast_if_bounded, lookup_join
 from kestrel.operators.latest import first_and_last_by_key, first_occurrences, repeated_rows
 from kestrel.operators.positions import ordinal_by_key, running_max_before
@@ -32,17 +32,11 @@ def _titles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 # --- popularity -------------------------------------------------------------------------
 
-def popularity_with_titles(ratings: DataFrame, titles: DataFrame, titles_bound: DataFrame | None = None) -> DataFrame:
-    """``(movie_id, n, title)``: rating rows per rated movie with its title, least rated
-    first; a rated movie without a title fails the job."""
-    counts = aggregate.count_by_key(ratings, "movie_id")
-    named = lookup_join(counts, titles, "movie_id", ["title"], on_missing="error", bound_by=titles_bound)
-    return ranking.sort_by_measure(named.select("movie_id", "n", "title"), "n", True, ["movie_id"])
-
-
 def movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    titles, movies = _titles(spark, data_dir)
-    return popularity_with_titles(_ratings(spark, data_dir, "movie_id"), titles, movies)
+    """``(movie_id, n, title)``: rating rows per rated movie with its current title,
+    least rated first; a rated movie without a title fails the job."""
+    titles, _ = _titles(spark, data_dir)
+    return analyses.item_popularity(_ratings(spark, data_dir, "movie_id"), titles, "movie_id", "title")
 
 
 MOVIE_POPULARITY_SQL = """
@@ -109,8 +103,7 @@ FROM ratings WHERE rating BETWEEN 1 AND 5 GROUP BY movie_id
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per rating value (NULL a value of its own), rarest first, ties by value."""
-    counts = aggregate.count_by_value(_ratings(spark, data_dir, "rating"), "rating")
-    return ranking.sort_by_measure(counts, "n", True, ["rating"])
+    return analyses.rating_histogram(_ratings(spark, data_dir, "rating"), "rating")
 
 
 RATING_HISTOGRAM_SQL = """
@@ -367,17 +360,8 @@ SELECT occupation, count(*) AS n FROM users GROUP BY occupation ORDER BY n DESC,
 def active_raters(spark: SparkSession, data_dir: str, min_valid: int = 20) -> DataFrame:
     """Users with at least ``min_valid`` valid ratings and exactly one complete profile row."""
     ratings = _ratings(spark, data_dir, "user_id", "rating").where(valid_rating())
-    valid = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("valid")).where(F.col("valid") >= min_valid)
     users = read_table(spark, data_dir, "users")
-    single = users.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.first(c, ignorenulls=False).alias(c) for c in ("age", "gender", "occupation", "zip")],
-    ).where(F.col("_rows") == 1)
-    complete = single.where(
-        F.col("age").isNotNull() & F.col("gender").isNotNull()
-        & F.col("occupation").isNotNull() & F.col("zip").isNotNull()
-    )
-    return valid.join(complete, "user_id").select("user_id", "age", "gender", "occupation", "zip", "valid")
+    return analyses.filter_active_entities(ratings, users, "user_id", min_valid, count_out="valid")
 
 
 ACTIVE_RATERS_SQL = """

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.fields import is_decimal_text, split_on
+from kestrel.operators.aggregate import max_by_key
+from kestrel.operators.analyses import station_minimum
 from kestrel.sources.sinks import write_table
 from kestrel.sources.tables import read_table
 from kestrel.sources.workspace import new_work_dir
@@ -68,15 +70,10 @@ r AS (SELECT line_no, f[1] AS station, f[2] AS day, f[3] AS kind, CAST(f[4] AS D
 WEATHER_READINGS_SQL = _PARSED_SQL + "SELECT * FROM r"
 
 
-def kind_extreme(spark: SparkSession, data_dir: str, kind: str, smallest: bool, out: str) -> DataFrame:
-    r = _readings(spark, data_dir).where(F.col("kind") == F.lit(kind))
-    agg = F.min("reading") if smallest else F.max("reading")
-    return r.groupBy("station").agg(agg.alias(out))
-
-
 def station_minimum_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest TMIN reading per station; stations without one are absent."""
-    return kind_extreme(spark, data_dir, "TMIN", True, "min_reading")
+    low = station_minimum(_readings(spark, data_dir), "station", "kind", "reading", "TMIN")
+    return low.withColumnRenamed("min_value", "min_reading")
 
 
 STATION_MINIMUM_TEMPERATURE_SQL = _PARSED_SQL + "SELECT station, min(reading) AS min_reading FROM r WHERE kind = 'TMIN' GROUP BY station"
@@ -84,7 +81,8 @@ STATION_MINIMUM_TEMPERATURE_SQL = _PARSED_SQL + "SELECT station, min(reading) AS
 
 def station_maximum_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest TMAX reading per station."""
-    return kind_extreme(spark, data_dir, "TMAX", False, "max_reading")
+    r = _readings(spark, data_dir).where(F.col("kind") == "TMAX")
+    return max_by_key(r, "station", "reading", "max_reading")
 
 
 STATION_MAXIMUM_TEMPERATURE_SQL = _PARSED_SQL + "SELECT station, max(reading) AS max_reading FROM r WHERE kind = 'TMAX' GROUP BY station"

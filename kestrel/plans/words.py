@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import tokenize_literal, tokenize_words
-from kestrel.operators import aggregate, ranking, sketches
+from kestrel.functions.text import tokenize_words
+from kestrel.operators import aggregate, analyses, ranking, sketches
 from kestrel.sources.tables import read_table
 
 
@@ -21,7 +21,7 @@ def word_counts(words: DataFrame) -> DataFrame:
 
 def word_count_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces between single spaces exactly as written, empty pieces included."""
-    return word_counts(tokenize_literal(_lines(spark, data_dir), "value", " "))
+    return analyses.word_count_raw(_lines(spark, data_dir), "value")
 
 
 WORD_COUNT_RAW_SQL = """
@@ -32,7 +32,7 @@ GROUP BY word ORDER BY n DESC, word
 
 def word_count_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-cased pieces between runs of non-word characters, empty pieces included."""
-    return word_counts(tokenize_words(_lines(spark, data_dir), "value"))
+    return analyses.word_count_normalized(_lines(spark, data_dir), "value")
 
 
 WORD_COUNT_NORMALIZED_SQL = r"""

@@ -1,6 +1,5 @@
 """Adjacency parsing, degrees, graph edits and traversals on small invented graphs."""
 
-from pyspark.sql import functions as F
 
 from kestrel.operators import graph
 

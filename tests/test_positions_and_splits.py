@@ -3,7 +3,6 @@ on large inputs (forced here with tiny buckets) against brute force."""
 
 import random
 
-from pyspark.sql import functions as F
 
 from kestrel.operators import positions, splits
 from kestrel.operators.latest import first_occurrences, merge_latest, repeated_rows

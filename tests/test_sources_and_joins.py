@@ -1,5 +1,7 @@
 """Readers, split writers, lookups and plan shapes."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -11,7 +13,6 @@ from kestrel.operators.latest import latest_by_key
 from kestrel.plans.heroes import parse_names
 from kestrel.sources.sinks import write_splits
 from kestrel.sources.text import read_lookup, read_space_delimited
-from kestrel.sources.schemas import PEOPLE
 
 
 def test_latin1_lookup_last_line_wins(spark, scratch):
@@ -63,11 +64,30 @@ def test_write_splits_sorted_outputs(spark, scratch):
         assert text == want
 
 
+def plan_text(df):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
 def test_plan_shapes(spark):
     df = spark.range(100).select(F.col("id"), (F.col("id") % 7).alias("k"))
     top = ranking.top_k(df, "k", ["id"], 5)
-    assert "TakeOrderedAndProject" in top._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan_text(top)
     dim = spark.createDataFrame([(i, str(i)) for i in range(7)], "k long, name string")
-    joined = lookup_join(df, dim, "k", ["name"])
-    plan = joined._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(lookup_join(df, dim, "k", ["name"]))
     assert "Broadcast" in plan and "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_sql_query_and_broadcast_udf(spark):
+    from kestrel.functions.udf import broadcast_udf
+    from kestrel.operators.sql import sql_query
+
+    people = spark.createDataFrame([(1, 13), (2, 20), (3, 19)], "id long, age int")
+    found = sql_query(spark, "SELECT id FROM p WHERE age BETWEEN :lo AND :hi", {"p": people}, {"lo": 13, "hi": 19})
+    assert sorted(r.id for r in found.collect()) == [1, 3]
+    nations = {1: "ONE", 2: "TWO"}
+    name_of = broadcast_udf(spark, nations, lambda state, key: state.get(key, "?"))
+    got = {r.id: r.name for r in people.select("id", name_of(F.col("id")).alias("name")).collect()}
+    assert got == {1: "ONE", 2: "TWO", 3: "?"}

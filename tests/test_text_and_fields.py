@@ -30,9 +30,8 @@ def test_positional_fields_and_counts(spark):
     df = lines(spark, "a|b|c", "x", "")
     got = fields.extract_fields(df, "value", "|", {"f0": 0, "f2": 2}).orderBy("line_no").collect()
     assert [(r.f0, r.f2) for r in got] == [("a", "c"), ("x", None), ("", None)]
-    counts = df.select(fields.field_count("value", "|", 2).alias("c")).orderBy("line_no").collect()
-    assert [r.c for r in df.select("line_no", fields.field_count("value", "|", 2).alias("c")).orderBy("line_no").collect()] == [1, -1, -1]
-    assert len(counts) == 3
+    counts = df.select("line_no", fields.field_count("value", "|", 2).alias("c")).orderBy("line_no").collect()
+    assert [r.c for r in counts] == [1, -1, -1]
 
 
 def test_parse_number_strict_and_lenient(spark):
