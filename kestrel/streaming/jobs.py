@@ -46,9 +46,11 @@ def ingest_rating_stream(spark: SparkSession, input_dir: str, work_dir: str, fil
     """Validate arriving rating rows; append valid rows to ``clean`` and invalid rows'
     ``(seq, reason)`` to ``quarantine``; return the clean table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         valid, bad = split_valid(batch)
         write_batch(bad, f"{work_dir}/quarantine", batch_id)
         write_batch(valid, f"{work_dir}/clean", batch_id)
+        batch.unpersist()
 
     run_until_caught_up(file_stream(spark, input_dir, RATINGS, files_per_batch), f"{work_dir}/checkpoint", handle)
     clean = read_batches(spark, f"{work_dir}/clean", "seq long, user_id long, movie_id long, rating int, rated_at long")
@@ -82,7 +84,7 @@ def daily_rating_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = read_batches(spark, frontier_root, "seen long")
         carried = earlier.where(F.col("batch") < batch_id).agg(F.max("seen")).first()[0]
-        timed = batch.select("seq", "rated_at").where(F.col("rated_at").isNotNull())
+        timed = batch.select("seq", "rated_at").where(F.col("rated_at").isNotNull()).persist()
         marked = running_max_before(timed, "seq", "rated_at", "_before")
         before = F.greatest(F.col("_before"), F.lit(carried)) if carried is not None else F.col("_before")
         kept = marked.where(before.isNull() | (F.col("rated_at") >= before - F.lit(allowance_seconds)))
@@ -91,6 +93,7 @@ def daily_rating_stream(
         seen = timed.agg(F.max("rated_at").alias("m")).first()["m"]
         newest = max(x for x in (seen, carried) if x is not None) if (seen is not None or carried is not None) else None
         spark.createDataFrame([(newest,)], "seen long").write.mode("overwrite").parquet(f"{frontier_root}/batch={batch_id}")
+        timed.unpersist()
 
     run_until_caught_up(file_stream(spark, input_dir, RATINGS, files_per_batch), f"{work_dir}/checkpoint", handle)
     counts = read_batches(spark, f"{work_dir}/counts", "day date, n long")
@@ -111,12 +114,13 @@ def station_minimum_stream(
     """Running lowest ``kind`` reading per station; lines that do not parse are written
     to the quarantine with their ``line_no``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_weather(batch)
+        parsed = parse_weather(batch).persist()
         write_batch(parsed.where(~F.col("parsed")).select("line_no", "value", skip_reason().alias("reason")),
                     f"{work_dir}/quarantine", batch_id)
         low = parsed.where(F.col("parsed") & (F.col("kind") == F.lit(kind))).groupBy("station").agg(
             F.min("reading").alias("min_reading"))
         write_batch(low, f"{work_dir}/minima", batch_id)
+        parsed.unpersist()
 
     run_until_caught_up(file_stream(spark, input_dir, LINES, files_per_batch), f"{work_dir}/checkpoint", handle)
     minima = read_batches(spark, f"{work_dir}/minima", "station string, min_reading double")
