@@ -135,6 +135,13 @@ def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def written(g: Graph, work: str) -> Graph:
+    """The graph with its vertex and edge tables written to ``work`` and read back, so
+    every later round scans them instead of re-deriving them from their sources."""
+    spark = g.vertices.sparkSession
+    return Graph(_materialize(spark, g.vertices, f"{work}/vertices"), _materialize(spark, g.edges, f"{work}/edges"))
+
+
 def _require_vertex(g: Graph, vid: int, what: str) -> None:
     if g.vertices.where(F.col("id") == F.lit(vid)).limit(1).count() == 0:
         raise ValueError(f"{what} {vid} is not a vertex of the graph")
@@ -146,15 +153,20 @@ def bfs_levels(
     max_depth: int | None = None,
     stop_at: int | None = None,
     broadcast_rows: int = BROADCAST_MAX_ROWS,
+    work: str | None = None,
 ) -> DataFrame:
     """``(id, distance)`` of every vertex reached from ``source`` (itself at 0).
 
     Each level joins the frontier with the arcs and drops vertices already reached.
     Stops on an empty frontier, at ``max_depth``, or once ``stop_at`` is reached.
+    Without ``work`` the graph is first written to a fresh work folder; with it, ``g``
+    is taken as already written there.
     """
     spark = g.vertices.sparkSession
+    if work is None:
+        work = new_work_dir(spark, "bfs")
+        g = written(g, work)
     _require_vertex(g, source, "source")
-    work = new_work_dir(spark, "bfs")
     arcs = arcs_both_ways(g)
     frontier = _materialize(spark, g.vertices.where(F.col("id") == F.lit(source)).select("id"), f"{work}/level=0")
     levels = [frontier.withColumn("distance", F.lit(0))]
@@ -186,15 +198,19 @@ def bfs_levels(
 
 def bfs_distances(g: Graph, source: int, max_depth: int | None = None) -> DataFrame:
     """``(id, distance)`` for every vertex: hops from ``source``, NULL when unreachable."""
-    reached = bfs_levels(g, source, max_depth)
+    work = new_work_dir(g.vertices.sparkSession, "bfs")
+    g = written(g, work)
+    reached = bfs_levels(g, source, max_depth, work=work)
     return g.vertices.join(reached, "id", "left").select("id", "distance")
 
 
 def degrees_of_separation(g: Graph, source: int, target: int) -> DataFrame:
     """One row ``(source, target, distance)``: NULL distance when not connected."""
-    _require_vertex(g, target, "target")
-    reached = bfs_levels(g, source, stop_at=target)
     spark = g.vertices.sparkSession
+    work = new_work_dir(spark, "separation")
+    g = written(g, work)
+    _require_vertex(g, target, "target")
+    reached = bfs_levels(g, source, stop_at=target, work=work)
     ask = spark.createDataFrame([(source, target)], "source long, target long")
     hit = reached.where(F.col("id") == F.lit(target)).select(F.col("id").alias("target"), "distance")
     return ask.join(hit, "target", "left").select("source", "target", "distance")
@@ -209,6 +225,7 @@ def connected_components(g: Graph, max_rounds: int = 1000) -> DataFrame:
     """
     spark = g.vertices.sparkSession
     work = new_work_dir(spark, "components")
+    g = written(g, work)
     arcs = arcs_both_ways(g)
     labels = _materialize(spark, g.vertices.select("id", F.col("id").alias("label")), f"{work}/round=0")
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]

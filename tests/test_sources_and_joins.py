@@ -91,3 +91,25 @@ def test_sql_query_and_broadcast_udf(spark):
     name_of = broadcast_udf(spark, nations, lambda state, key: state.get(key, "?"))
     got = {r.id: r.name for r in people.select("id", name_of(F.col("id")).alias("name")).collect()}
     assert got == {1: "ONE", 2: "TWO", 3: "?"}
+
+
+def test_text_lines_and_typed_tsv_round_trip(spark, scratch):
+    from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+    from kestrel.sources.text import read_csv_inferred, read_lines, read_tsv_typed
+
+    path = os.path.join(scratch, "lines.txt")
+    with open(path, "wb") as f:
+        f.write(b"a b\r\n\r\nlast")
+    assert [r.value for r in read_lines(spark, path).collect()] == ["a b", "", "last"]
+    tsv = os.path.join(scratch, "data.tsv")
+    with open(tsv, "w") as f:
+        f.write("1\t2\t5\n3\t4\t\nx\t6\t1\n")
+    schema = StructType([StructField("u", LongType()), StructField("m", LongType()), StructField("r", IntegerType())])
+    assert [tuple(r) for r in read_tsv_typed(spark, tsv, schema).collect()] == [(1, 2, 5), (3, 4, None), (None, 6, 1)]
+    csv = os.path.join(scratch, "people.csv")
+    with open(csv, "w") as f:
+        f.write('id,name,age\r\n1,"Ava, Jr",13\r\n2,Bo,x\r\n')
+    inferred = read_csv_inferred(spark, csv)
+    assert dict(inferred.dtypes) == {"id": "int", "name": "string", "age": "string"}
+    assert [r.name for r in inferred.collect()] == ["Ava, Jr", "Bo"]
