@@ -158,3 +158,11 @@ DEGREES_OF_SEPARATION_SQL = HERO_BFS_DISTANCES_SQL.replace(
     "SELECT 1::BIGINT AS source, (SELECT max(id) FROM v) AS target, "
     "(SELECT CAST(min(d) AS INTEGER) FROM walk WHERE id = (SELECT max(id) FROM v)) AS distance",
 )
+
+
+def hero_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each connected component of the hero graph (labelled by its smallest member id)
+    with its number of heroes, largest first, ties by label."""
+    components = graph.connected_components(hero_graph(spark, data_dir))
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("heroes"))
+    return sizes.orderBy(F.col("heroes").desc(), F.col("component").asc())

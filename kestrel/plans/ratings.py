@@ -387,3 +387,28 @@ def approx_median_rating_per_movie(spark: SparkSession, data_dir: str) -> DataFr
     return sketches.approx_median_by_key(ratings, "movie_id", "rating", "median", count_out="n").select(
         "movie_id", "n", F.col("median").cast("int").alias("median")
     )
+
+
+def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and genre flag position (of each movie's current flags): valid ratings
+    and their mean.  Ratings are reduced per (user, movie) first, so a user who re-rates
+    the same movies many times is one row per movie when it meets the genre flags."""
+    ratings = _ratings(spark, data_dir, "user_id", "movie_id", "rating").where(valid_rating())
+    per_pair = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s"))
+    movies = read_table(spark, data_dir, "movies", columns=["movie_id", "genre_flags", "line_no"])
+    flags = broadcast_if_bounded(current_movies(movies, ["genre_flags"]), bound_by=movies)
+    genres = per_pair.join(flags, "movie_id").select(
+        "user_id", "c", "s", F.posexplode("genre_flags").alias("pos", "flag")
+    ).where(F.col("flag") == 1)
+    return genres.groupBy("user_id", (F.col("pos") + 1).cast("int").alias("genre")).agg(
+        F.sum("c").cast("long").alias("n"), (F.sum("s") / F.sum("c")).alias("mean")
+    )
+
+
+USER_GENRE_PROFILE_SQL = """
+WITH cur AS (SELECT movie_id, arg_max(genre_flags, line_no) AS flags FROM movies GROUP BY movie_id)
+SELECT r.user_id, CAST(i AS INTEGER) AS genre, count(*) AS n, avg(r.rating) AS mean
+FROM ratings r JOIN cur c ON r.movie_id = c.movie_id, range(1, 20) t(i)
+WHERE r.rating BETWEEN 1 AND 5 AND c.flags[i] = 1
+GROUP BY r.user_id, i
+"""

@@ -138,3 +138,23 @@ SELECT station, day, max(reading) FILTER (WHERE kind = 'TMAX') AS tmax,
 FROM r GROUP BY station, day
 HAVING count(*) FILTER (WHERE kind = 'TMAX') > 0 AND count(*) FILTER (WHERE kind = 'TMIN') > 0
 """
+
+
+def station_monthly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and month (``YYYYMM`` from the day text): the lowest TMIN and highest
+    TMAX readings, and how many of each; a month lacking one kind has NULL for it."""
+    r = _readings(spark, data_dir).where(F.col("kind").isin("TMAX", "TMIN"))
+    return r.groupBy("station", F.substring("day", 1, 6).alias("month")).agg(
+        F.min(F.when(F.col("kind") == "TMIN", F.col("reading"))).alias("tmin"),
+        F.count(F.when(F.col("kind") == "TMIN", 1)).alias("tmin_n"),
+        F.max(F.when(F.col("kind") == "TMAX", F.col("reading"))).alias("tmax"),
+        F.count(F.when(F.col("kind") == "TMAX", 1)).alias("tmax_n"),
+    )
+
+
+STATION_MONTHLY_EXTREMES_SQL = _PARSED_SQL + """
+SELECT station, substr(day, 1, 6) AS month,
+       min(reading) FILTER (WHERE kind = 'TMIN') AS tmin, count(*) FILTER (WHERE kind = 'TMIN') AS tmin_n,
+       max(reading) FILTER (WHERE kind = 'TMAX') AS tmax, count(*) FILTER (WHERE kind = 'TMAX') AS tmax_n
+FROM r WHERE kind IN ('TMAX', 'TMIN') GROUP BY 1, 2
+"""

@@ -31,6 +31,7 @@ CASES = [
     (ratings.occupation_activity, ratings.OCCUPATION_ACTIVITY_SQL),
     (ratings.users_by_occupation, ratings.USERS_BY_OCCUPATION_SQL),
     (ratings.active_raters, ratings.ACTIVE_RATERS_SQL),
+    (ratings.user_genre_profile, ratings.USER_GENRE_PROFILE_SQL),
     (ingest.ingest_ratings, ingest.INGEST_RATINGS_SQL),
     (ingest.upsert_latest_ratings, ingest.UPSERT_LATEST_RATINGS_SQL),
     (splits.holdout_split_ua, splits.HOLDOUT_SPLIT_UA_SQL),
@@ -48,6 +49,7 @@ CASES = [
     (weather.station_precipitation_total, weather.STATION_PRECIPITATION_TOTAL_SQL),
     (weather.weather_kind_counts, weather.WEATHER_KIND_COUNTS_SQL),
     (weather.station_daily_range, weather.STATION_DAILY_RANGE_SQL),
+    (weather.station_monthly_extremes, weather.STATION_MONTHLY_EXTREMES_SQL),
     (orders.customer_spend, orders.CUSTOMER_SPEND_SQL),
     (orders.order_and_customer_counts, orders.ORDER_AND_CUSTOMER_COUNTS_SQL),
     (orders.order_fields, orders.ORDER_FIELDS_SQL),
