@@ -1,4 +1,7 @@
-"""Adjacency parsing, degrees, graph edits and traversals on small invented graphs."""
+"""Adjacency parsing, degrees, graph edits and traversals on small invented graphs.
+
+Every row and line in this file is made up for the tests.
+"""
 
 
 from kestrel.operators import graph

@@ -1,5 +1,8 @@
 """Positions, per-key ordinals, holdouts and folds, including the bucketed paths used
-on large inputs (forced here with tiny buckets) against brute force."""
+on large inputs (forced here with tiny buckets) against brute force.
+
+Every row and line in this file is made up for the tests.
+"""
 
 import random
 

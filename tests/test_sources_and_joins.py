@@ -1,4 +1,7 @@
-"""Readers, split writers, lookups and plan shapes."""
+"""Readers, split writers, lookups and plan shapes.
+
+Every row and line in this file is made up for the tests.
+"""
 
 import contextlib
 import io

@@ -1,5 +1,8 @@
 """Streaming jobs on small invented logs that arrive in several files, with a restart
-between arrivals: results equal the batch answers and nothing is counted twice."""
+between arrivals: results equal the batch answers and nothing is counted twice.
+
+Every row and line in this file is made up for the tests.
+"""
 
 import os
 import time

@@ -1,5 +1,6 @@
 """Jobs against their SQL statements over the given tables: the small copy with nulls,
-repeated rows and repeated keys, and the smallest scale."""
+repeated rows and repeated keys, and the smallest scale.
+"""
 
 import glob
 import os

@@ -1,4 +1,7 @@
-"""Field extraction, number parsing, tokenising and the reports built on them."""
+"""Field extraction, number parsing, tokenising and the reports built on them.
+
+Every row and line in this file is made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F
