@@ -75,19 +75,25 @@ def _connected(lines: DataFrame, names: DataFrame) -> DataFrame:
     return degrees.join(names.where(F.col("id").isNotNull()), "id")
 
 
+def _ties(names: DataFrame) -> list[str]:
+    return ["id", "line_no"] if "line_no" in names.columns else ["id"]
+
+
 def most_connected(lines: DataFrame, names: DataFrame, k: int = 10) -> DataFrame:
     """``(rank, id, name, connections)`` for the k named vertices with the most listed
-    connections; unnamed vertices drop before the cut; ties by id."""
-    order = [F.col("connections").desc(), F.col("id").asc(), *([F.col("line_no").asc()] if "line_no" in names.columns else [])]
-    top = _connected(lines, names).orderBy(*order).limit(k)
+    connections; unnamed vertices drop before the cut; ties by id (then name line)."""
+    ties = _ties(names)
+    top = ranking.top_k(_connected(lines, names), "connections", ties, k)
+    order = [F.col("connections").desc(), *[F.col(t).asc() for t in ties]]
     return ranking.with_rank(top, order).orderBy("rank")
 
 
 def least_connected(lines: DataFrame, names: DataFrame, k: int = 25) -> DataFrame:
     """The same for the fewest connections, zero included; exactly k rows."""
-    order = [F.col("connections").asc(), F.col("id").asc(), *([F.col("line_no").asc()] if "line_no" in names.columns else [])]
-    top = _connected(lines, names).orderBy(*order).limit(k)
-    return ranking.with_rank(top, order).orderBy("rank")
+    ties = _ties(names)
+    low = ranking.bottom_k(_connected(lines, names), "connections", ties, k)
+    order = [F.col("connections").asc(), *[F.col(t).asc() for t in ties]]
+    return ranking.with_rank(low, order).orderBy("rank")
 
 
 def filter_active_entities(

@@ -104,3 +104,11 @@ def test_merge_latest_is_order_independent(spark):
     want = {(1, 1, 5, 20, 3), (1, 2, 4, 10, 2)}
     for df in (one, two, again):
         assert {tuple(r) for r in df.collect()} == want
+
+
+def test_capped_holdout_operator_keeps_ordinals(spark):
+    df = keyed(spark, ["a", "b", "a", "a", "b", "c", "b"])
+    out = splits.capped_holdout_split(df, "key", "pos", 2, 3, 3)
+    got = {r.pos: (r.ordinal, r.split) for r in out.collect()}
+    assert {p for p, (_, s) in got.items() if s == "test"} == {3, 4, 5}
+    assert got[3][0] == 2 and got[1][0] is None

@@ -95,3 +95,23 @@ def test_spend_keeps_keys_as_text_and_rounds_late(spark):
 def test_spend_rounds_half_even_after_exact_sum(spark):
     got = spend_by_customer(lines(spark, "1,a,0.0025", "1,b,0.0100", "2,c,0.0150")).collect()
     assert [(r.customer, r.total) for r in got] == [("2", 0.02), ("1", 0.01)]
+
+
+def test_small_aggregates_and_joins(spark):
+    from kestrel.operators import aggregate, analyses
+    from kestrel.operators.joins import broadcast_join
+
+    df = spark.createDataFrame(
+        [("a", 1, 2.5), ("a", 2, 1.5), ("b", 3, None), (None, 4, 4.0)], "k string, x int, v double"
+    )
+    assert aggregate.count_rows(df).first().n == 4
+    assert aggregate.count_distinct_keys(df, "k").first().n == 2
+    assert {r.k: r.total for r in aggregate.sum_by_key(df, "k", "x").collect()} == {"a": 3, "b": 3, None: 4}
+    assert {r.k: r.minimum for r in aggregate.min_by_key(df, "k", "v").collect()} == {"a": 1.5, "b": None, None: 4.0}
+    s = aggregate.interaction_summary(df, "k", "x").first()
+    assert (s.users, s.items, s.rows) == (2, 4, 4)
+    dim = spark.createDataFrame([("a", "A")], "k string, label string")
+    assert [tuple(r) for r in broadcast_join(df, dim, "k").select("x", "label").orderBy("x").collect()] == [(1, "A"), (2, "A")]
+    spend = spark.createDataFrame([("7", "0.105"), ("7", "0.100"), ("07", "5")], "c string, a string").select(
+        "c", F.col("a").cast("decimal(10,3)").alias("a"))
+    assert [(r.c, float(r.total)) for r in analyses.customer_spend(spend, "c", "a").collect()] == [("07", 5.0), ("7", 0.2)]
