@@ -112,3 +112,15 @@ def test_capped_holdout_operator_keeps_ordinals(spark):
     got = {r.pos: (r.ordinal, r.split) for r in out.collect()}
     assert {p for p, (_, s) in got.items() if s == "test"} == {3, 4, 5}
     assert got[3][0] == 2 and got[1][0] is None
+
+
+def test_ordinals_with_a_hot_null_key(spark):
+    rows, _ = _random_log(spark, n=300, seed=11)
+    rows = [(s, None if u == 1 else u, t) for s, u, t in rows]
+    df = spark.createDataFrame(rows, "seq long, user_id long, t long")
+    seen, want = {}, {}
+    for s, u, _ in rows:
+        seen[u] = seen.get(u, 0) + 1
+        want[s] = seen[u]
+    got = {r.seq: r.ordinal for r in positions.ordinal_by_key(df, "user_id", "seq", rows_per_bucket=31).collect()}
+    assert got == want
