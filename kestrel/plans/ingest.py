@@ -4,9 +4,10 @@
   others aside in a quarantine with their ``seq`` and the reason.
 * ``upsert_latest_ratings`` merges the log into a table keyed by (user, movie) in
   batches of log order; a newer rating (by time, then ``seq``) replaces the stored one.
-  Each merge writes a new version of the table; a restarted job continues after the
-  last written version, and because the merge keeps the maximum it is idempotent and
-  order-independent, so a replayed batch can neither be lost nor counted twice.
+  The table is a base plus per-batch deltas that are compacted now and then; a
+  restarted job continues after the last written batch, and because the merge keeps
+  the maximum it is idempotent and order-independent, so a replayed batch can neither
+  be lost nor counted twice.
 """
 
 from __future__ import annotations
@@ -56,36 +57,66 @@ ORDER = ["rated_at", "seq"]
 VALUES = ["rating"]
 
 
-def _read_version(spark: SparkSession, target_dir: str, version: int) -> DataFrame | None:
+def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{target_dir}/version={version}")
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
 def upsert_latest_ratings(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, batches: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    batches: int = 4,
+    compact_every: int = 4,
 ) -> DataFrame:
     """Merge the valid, timed rows of the log into the latest-rating table in ``batches``
-    consecutive ranges of ``seq``; return the final table."""
+    consecutive ranges of ``seq``; return the current table.
+
+    The table is a compacted base plus per-batch deltas (merge on read): merging a batch
+    writes only that batch's winners (``delta/batch=<b>``), so its cost follows the batch,
+    not the table; every ``compact_every`` batches, and at the end, the deltas are merged
+    into a new base (``base/version=<b>``).  A restarted job skips the batches whose delta
+    is written and the merge, being a maximum, makes a replayed batch harmless.
+    """
     ratings = spark.read.schema(RATINGS).parquet(table_path(data_dir, "ratings"))
     rows = ratings.where(valid_rating() & F.col("rated_at").isNotNull()).select(*KEYS, *VALUES, *ORDER)
     buckets = plan_buckets(ratings, "seq")
     n = buckets.rows
     cuts = values_at_positions(ratings, "seq", [n * i // batches + 1 for i in range(1, batches)], buckets=buckets)
     starts = [buckets.lo] + [cuts[p] for p in sorted(cuts)] + [buckets.hi + 1]
+    total = len(starts) - 1
     target_dir = target_dir or new_work_dir(spark, "latest-ratings")
-    target, done = None, 0
-    while (found := _read_version(spark, target_dir, done + 1)) is not None:
-        target, done = found, done + 1
-    for b in range(done, len(starts) - 1):
-        batch = rows.where((F.col("seq") >= starts[b]) & (F.col("seq") < starts[b + 1]))
-        merged = merge_latest(target, batch, KEYS, ORDER, VALUES)
-        write_table(merged, f"{target_dir}/version={b + 1}")
-        target = spark.read.parquet(f"{target_dir}/version={b + 1}")
-    if target is None:
+
+    base, base_version = None, 0
+    for v in range(total, 0, -1):
+        found = _try_read(spark, f"{target_dir}/base/version={v}")
+        if found is not None:
+            base, base_version = found, v
+            break
+
+    def compact(upto: int):
+        deltas = [spark.read.parquet(f"{target_dir}/delta/batch={b}") for b in range(base_version, upto)]
+        merged = base
+        for d in deltas:
+            merged = d if merged is None else merged.unionByName(d)
+        merged = merge_latest(None, merged, KEYS, ORDER, VALUES)
+        write_table(merged, f"{target_dir}/base/version={upto}")
+        return spark.read.parquet(f"{target_dir}/base/version={upto}"), upto
+
+    for b in range(base_version, total):
+        path = f"{target_dir}/delta/batch={b}"
+        if _try_read(spark, path) is None:
+            batch = rows.where((F.col("seq") >= starts[b]) & (F.col("seq") < starts[b + 1]))
+            write_table(merge_latest(None, batch, KEYS, ORDER, VALUES), path)
+        if b + 1 - base_version >= compact_every:
+            base, base_version = compact(b + 1)
+    if base_version < total:
+        base, base_version = compact(total)
+    if base is None:
         return spark.createDataFrame([], "user_id long, movie_id long, rating int, rated_at long, seq long")
-    return target.select(*KEYS, *VALUES, *ORDER)
+    return base.select(*KEYS, *VALUES, *ORDER)
 
 
 UPSERT_LATEST_RATINGS_SQL = """
