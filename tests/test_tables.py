@@ -116,3 +116,18 @@ def test_sorted_results_keep_their_order(spark, tables):
     ]:
         got = [tuple(_norm(x) for x in r) for r in job(spark, folder).collect()]
         assert got == [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
+
+
+def test_split_files_hold_the_labelled_rows(spark, tables, scratch):
+    folder, _ = tables
+    out = os.path.join(scratch, "ua")
+    labelled = splits.holdout(spark, folder, 1, 10, out_dir=out)
+    written = splits.read_split_files(spark, out).select(*splits.RATING_COLUMNS, "split")
+    assert _bag(written.collect()) == _bag(labelled.collect())
+    for split in ("base", "test"):
+        keys = [
+            (r.user_id, r.movie_id, r.seq)
+            for part in sorted(glob.glob(os.path.join(out, f"split={split}", "part-*")))
+            for r in splits.read_split_files(spark, part).collect()
+        ]
+        assert keys == sorted(keys)
