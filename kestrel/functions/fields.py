@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 # A plain decimal number: optional minus sign, digits, optional dot followed by digits.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 # Exact type for amounts read from text; wide enough for long sums of short decimals.
 AMOUNT_TYPE = DecimalType(38, 12)
