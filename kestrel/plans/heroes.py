@@ -166,3 +166,30 @@ def hero_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     components = graph.connected_components(hero_graph(spark, data_dir))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("heroes"))
     return sizes.orderBy(F.col("heroes").desc(), F.col("component").asc())
+
+
+HERO_NAMES_SQL = r"""
+WITH l AS (SELECT line_no, value, strpos(value, ' ') AS sp FROM hero_name_lines WHERE trim(value) <> ''),
+f AS (SELECT line_no, CASE WHEN sp = 0 THEN value ELSE value[1:sp - 1] END AS f0,
+             CASE WHEN sp = 0 THEN NULL ELSE value[sp + 1:] END AS rest FROM l)
+SELECT line_no, TRY_CAST(f0 AS BIGINT) AS id,
+       CASE WHEN rest IS NULL THEN NULL
+            WHEN rest[1:1] = '"' AND strpos(rest[2:], '"') > 0 THEN rest[2:strpos(rest[2:], '"')]
+            WHEN rest[1:1] = '"' THEN rest[2:]
+            WHEN split_part(rest, ' ', 1) = '' THEN NULL
+            ELSE split_part(rest, ' ', 1) END AS name
+FROM f
+"""
+
+
+def _ranked_heroes_sql(direction: str, k: int) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY c.connections {direction}, c.id, n.line_no) AS INTEGER) AS rank,
+       c.id, n.name, c.connections
+FROM ({HERO_CONNECTIONS_SQL}) c JOIN ({HERO_NAMES_SQL}) n ON c.id = n.id
+ORDER BY rank LIMIT {k}
+"""
+
+
+MOST_POPULAR_HEROES_SQL = _ranked_heroes_sql("DESC", 10)
+MOST_OBSCURE_HEROES_SQL = _ranked_heroes_sql("ASC", 25)

@@ -56,6 +56,9 @@ CASES = [
     (orders.order_fields, orders.ORDER_FIELDS_SQL),
     (words.word_count_raw, words.WORD_COUNT_RAW_SQL),
     (words.word_count_normalized, words.WORD_COUNT_NORMALIZED_SQL),
+    (heroes.hero_names, heroes.HERO_NAMES_SQL),
+    (heroes.most_popular_heroes, heroes.MOST_POPULAR_HEROES_SQL),
+    (heroes.most_obscure_heroes, heroes.MOST_OBSCURE_HEROES_SQL),
     (heroes.hero_arcs, heroes.HERO_ARCS_SQL),
     (heroes.hero_connections, heroes.HERO_CONNECTIONS_SQL),
     (heroes.hero_degree_distribution, heroes.HERO_DEGREE_DISTRIBUTION_SQL),
