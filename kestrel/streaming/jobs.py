@@ -27,7 +27,9 @@ from kestrel.plans.ingest import split_valid
 from kestrel.plans.orders import order_fields_of
 from kestrel.plans.weather import parse_weather, skip_reason
 from kestrel.sources.schemas import LINES, RATINGS
-from kestrel.streaming.state import file_stream, latest_per_key, read_batches, run_until_caught_up, write_batch
+from kestrel.streaming.state import (
+    file_stream, latest_per_key, merged_result, read_batches, run_until_caught_up, write_batch,
+)
 
 RATING_COLUMNS = [f.name for f in RATINGS.fields]
 LATE_ALLOWANCE_SECONDS = 2 * SECONDS_PER_DAY
@@ -39,7 +41,7 @@ def _updates_job(spark, stream: DataFrame, work_dir: str, keys, values, schema:
         write_batch(batch, f"{work_dir}/updates", batch_id)
 
     run_until_caught_up(stream, f"{work_dir}/checkpoint", handle, output_mode="update")
-    return latest_per_key(read_batches(spark, f"{work_dir}/updates", schema), keys, values)
+    return merged_result(spark, work_dir, schema, lambda rows: latest_per_key(rows, keys, values))
 
 
 def ingest_rating_stream(spark: SparkSession, input_dir: str, work_dir: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -89,15 +91,17 @@ def daily_rating_stream(
         before = F.greatest(F.col("_before"), F.lit(carried)) if carried is not None else F.col("_before")
         kept = marked.where(before.isNull() | (F.col("rated_at") >= before - F.lit(allowance_seconds)))
         write_batch(kept.groupBy(utc_day("rated_at").alias("day")).agg(F.count(F.lit(1)).alias("n")),
-                    f"{work_dir}/counts", batch_id)
+                    f"{work_dir}/updates", batch_id)
         seen = timed.agg(F.max("rated_at").alias("m")).first()["m"]
         newest = max(x for x in (seen, carried) if x is not None) if (seen is not None or carried is not None) else None
         spark.createDataFrame([(newest,)], "seen long").write.mode("overwrite").parquet(f"{frontier_root}/batch={batch_id}")
         timed.unpersist()
 
     run_until_caught_up(file_stream(spark, input_dir, RATINGS, files_per_batch), f"{work_dir}/checkpoint", handle)
-    counts = read_batches(spark, f"{work_dir}/counts", "day date, n long")
-    return counts.groupBy("day").agg(F.sum("n").cast("long").alias("n"))
+    return merged_result(
+        spark, work_dir, "day date, n long",
+        lambda rows: rows.groupBy("day").agg(F.sum("n").cast("long").alias("n")),
+    )
 
 
 def customer_spend_stream(spark: SparkSession, input_dir: str, work_dir: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -119,12 +123,14 @@ def station_minimum_stream(
                     f"{work_dir}/quarantine", batch_id)
         low = parsed.where(F.col("parsed") & (F.col("kind") == F.lit(kind))).groupBy("station").agg(
             F.min("reading").alias("min_reading"))
-        write_batch(low, f"{work_dir}/minima", batch_id)
+        write_batch(low, f"{work_dir}/updates", batch_id)
         parsed.unpersist()
 
     run_until_caught_up(file_stream(spark, input_dir, LINES, files_per_batch), f"{work_dir}/checkpoint", handle)
-    minima = read_batches(spark, f"{work_dir}/minima", "station string, min_reading double")
-    return minima.groupBy("station").agg(F.min("min_reading").alias("min_reading"))
+    return merged_result(
+        spark, work_dir, "station string, min_reading double",
+        lambda rows: rows.groupBy("station").agg(F.min("min_reading").alias("min_reading")),
+    )
 
 
 def word_count_stream(spark: SparkSession, input_dir: str, work_dir: str, files_per_batch: int | None = 1) -> DataFrame:

@@ -45,6 +45,42 @@ def latest_per_key(updates: DataFrame, keys: Sequence[str], values: Sequence[str
     return updates.groupBy(*keys).agg(win).select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values])
 
 
+def merged_result(
+    spark: SparkSession,
+    root: str,
+    schema: str,
+    merge: Callable[[DataFrame], DataFrame],
+    compact_every: int = 8,
+) -> DataFrame:
+    """The current result from the batch folders under ``<root>/updates``, merged with
+    ``merge`` (a function of rows with a ``batch`` column, such as latest value per key,
+    sum or minimum).
+
+    Once ``compact_every`` batches have arrived since the last snapshot, the merged
+    result is written as ``<root>/snapshot/upto=<batch>``; later reads merge that
+    snapshot with newer batches only, so reading stays proportional to the state rather
+    than to the stream's whole history.
+    """
+    updates = read_batches(spark, f"{root}/updates", schema)
+    try:
+        snapshots = spark.read.parquet(f"{root}/snapshot")
+        last = snapshots.agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        snapshots, last = None, None
+    newer = updates if last is None else updates.where(F.col("batch") > F.lit(last))
+    parts = newer
+    if last is not None:
+        base = snapshots.where(F.col("upto") == F.lit(last)).drop("upto").withColumn("batch", F.lit(last).cast("long"))
+        parts = base.unionByName(newer)
+    result = merge(parts)
+    pending = newer.agg(F.count_distinct("batch").alias("k"), F.max("batch").alias("top")).first()
+    if pending["k"] >= compact_every:
+        path = f"{root}/snapshot/upto={pending['top']}"
+        result.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    return result
+
+
 def run_until_caught_up(
     df: DataFrame,
     checkpoint: str,

@@ -7,6 +7,8 @@ Every row and line in this file is made up for the tests.
 import os
 import time
 
+from pyspark.sql import functions as F
+
 from kestrel.streaming import jobs
 
 RATINGS = "seq long, user_id long, movie_id long, rating int, rated_at long"
@@ -95,3 +97,33 @@ def test_popularity_stream_attaches_titles(spark, scratch):
     arrive(spark, [(1, 1, 10, 5, 1), (2, 2, 10, 1, 2), (3, 2, 12, 3, 3)], RATINGS, log, time.time() - 1000)
     got = jobs.movie_popularity_stream(spark, log, os.path.join(scratch, "pop"), movies)
     assert {(r.movie_id, r.n, r.title) for r in got.collect()} == {(10, 2, "New"), (12, 1, None)}
+
+
+def test_results_compact_into_snapshots(spark, scratch):
+    from kestrel.streaming.state import latest_per_key, merged_result, write_batch
+
+    root = os.path.join(scratch, "state")
+    schema = "k string, n long"
+
+    def latest(rows):
+        return latest_per_key(rows, ["k"], ["n"])
+
+    def total(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7), ("a", 3)], [("c", 6)]]
+    for i, rows in enumerate(batches[:3]):
+        write_batch(spark.createDataFrame(rows, schema), f"{root}/updates", i)
+    assert {r.k: r.n for r in merged_result(spark, root, schema, latest, compact_every=2).collect()} == {"a": 2, "b": 1, "c": 5}
+    assert os.path.isdir(os.path.join(root, "snapshot", "upto=2"))
+    for i, rows in enumerate(batches[3:], start=3):
+        write_batch(spark.createDataFrame(rows, schema), f"{root}/updates", i)
+    assert {r.k: r.n for r in merged_result(spark, root, schema, latest, compact_every=2).collect()} == {"a": 3, "b": 7, "c": 6}
+    assert os.path.isdir(os.path.join(root, "snapshot", "upto=4"))
+    assert {r.k: r.n for r in merged_result(spark, root, schema, latest, compact_every=2).collect()} == {"a": 3, "b": 7, "c": 6}
+
+    sums = os.path.join(scratch, "sums")
+    for i, rows in enumerate(batches):
+        write_batch(spark.createDataFrame(rows, schema), f"{sums}/updates", i)
+        got = {r.k: r.n for r in merged_result(spark, sums, schema, total, compact_every=2).collect()}
+    assert got == {"a": 6, "b": 8, "c": 11}
