@@ -39,6 +39,23 @@ def movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.item_popularity(_ratings(spark, data_dir, "movie_id"), titles, "movie_id", "title")
 
 
+def movie_popularity_descending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The popularity report the other way round: most rated first, ties by movie id."""
+    titles, _ = _titles(spark, data_dir)
+    return analyses.item_popularity(
+        _ratings(spark, data_dir, "movie_id"), titles, "movie_id", "title", ascending=False
+    )
+
+
+MOVIE_POPULARITY_DESCENDING_SQL = """
+WITH titles AS (SELECT movie_id, arg_max(title, line_no) AS title FROM movies GROUP BY movie_id)
+SELECT r.movie_id, count(*) AS n, t.title
+FROM ratings r LEFT JOIN titles t ON r.movie_id = t.movie_id
+GROUP BY r.movie_id, t.title
+ORDER BY n DESC, r.movie_id
+"""
+
+
 MOVIE_POPULARITY_SQL = """
 WITH titles AS (SELECT movie_id, arg_max(title, line_no) AS title FROM movies GROUP BY movie_id)
 SELECT r.movie_id, count(*) AS n, t.title

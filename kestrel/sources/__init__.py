@@ -1,0 +1 @@
+"""Readers, writers and work folders."""

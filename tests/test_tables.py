@@ -13,6 +13,7 @@ from kestrel.plans import heroes, ingest, orders, people, ratings, splits, weath
 
 CASES = [
     (ratings.movie_popularity, ratings.MOVIE_POPULARITY_SQL),
+    (ratings.movie_popularity_descending, ratings.MOVIE_POPULARITY_DESCENDING_SQL),
     (ratings.most_rated_movies, ratings.MOST_RATED_MOVIES_SQL),
     (ratings.movie_mean_rating, ratings.MOVIE_MEAN_RATING_SQL),
     (ratings.movie_rating_distribution, ratings.MOVIE_RATING_DISTRIBUTION_SQL),
@@ -112,6 +113,7 @@ def test_sorted_results_keep_their_order(spark, tables):
     folder, con = tables
     for job, sql in [
         (ratings.movie_popularity, ratings.MOVIE_POPULARITY_SQL),
+        (ratings.movie_popularity_descending, ratings.MOVIE_POPULARITY_DESCENDING_SQL),
         (ratings.rating_histogram, ratings.RATING_HISTOGRAM_SQL),
         (ratings.users_by_occupation, ratings.USERS_BY_OCCUPATION_SQL),
         (orders.customer_spend, orders.CUSTOMER_SPEND_SQL),
