@@ -45,6 +45,19 @@ def latest_per_key(updates: DataFrame, keys: Sequence[str], values: Sequence[str
     return updates.groupBy(*keys).agg(win).select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values])
 
 
+def _folder_values(df: DataFrame | None, name: str) -> set[int]:
+    """Values of a ``<name>=<value>`` folder level among the files behind ``df``, read
+    from the file listing without running a job."""
+    if df is None:
+        return set()
+    found = set()
+    for path in df.inputFiles():
+        for part in path.split("/"):
+            if part.startswith(name + "="):
+                found.add(int(part[len(name) + 1:]))
+    return found
+
+
 def merged_result(
     spark: SparkSession,
     root: str,
@@ -64,18 +77,19 @@ def merged_result(
     updates = read_batches(spark, f"{root}/updates", schema)
     try:
         snapshots = spark.read.parquet(f"{root}/snapshot")
-        last = snapshots.agg(F.max("upto")).first()[0]
     except AnalysisException:
-        snapshots, last = None, None
+        snapshots = None
+    uptos = _folder_values(snapshots, "upto")
+    last = max(uptos) if uptos else None
+    newer_ids = {b for b in _folder_values(updates, "batch") if last is None or b > last}
     newer = updates if last is None else updates.where(F.col("batch") > F.lit(last))
     parts = newer
     if last is not None:
         base = snapshots.where(F.col("upto") == F.lit(last)).drop("upto").withColumn("batch", F.lit(last).cast("long"))
         parts = base.unionByName(newer)
     result = merge(parts)
-    pending = newer.agg(F.count_distinct("batch").alias("k"), F.max("batch").alias("top")).first()
-    if pending["k"] >= compact_every:
-        path = f"{root}/snapshot/upto={pending['top']}"
+    if len(newer_ids) >= compact_every:
+        path = f"{root}/snapshot/upto={max(newer_ids)}"
         result.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
     return result
