@@ -69,8 +69,10 @@ def most_rated_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     """The k movies with the most rating rows, ties by movie id, ranked 1..k, with titles."""
     counts = aggregate.count_by_key(_ratings(spark, data_dir, "movie_id"), "movie_id")
     top = ranking.top_k(counts, "n", ["movie_id"], k)
-    titles, _ = _titles(spark, data_dir)
-    named = top.join(titles, "movie_id", "left")
+    # only the k winners need titles: cut the title file down to them (k rows, broadcast)
+    movies = read_table(spark, data_dir, "movies", columns=["movie_id", "title", "line_no"])
+    wanted = movies.join(F.broadcast(top.select("movie_id")), "movie_id", "left_semi")
+    named = top.join(current_titles(wanted), "movie_id", "left")
     ranked = ranking.with_rank(named, [F.col("n").desc(), F.col("movie_id").asc()])
     return ranked.select("rank", "movie_id", "n", "title").orderBy("rank")
 
@@ -399,11 +401,22 @@ def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_median_rating_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact valid-rating count and an approximate median rating per movie."""
+    """Valid-rating count and median rating per movie.
+
+    Valid ratings take only the values 1 to 5, so five counters per movie (one hash
+    aggregate, combined before the shuffle) give the exact lower median: the smallest
+    value whose running count reaches half the ratings.  That is within any rank error
+    and needs no quantile summary per movie; ``sketches.approx_median_by_key`` covers
+    measures with many values.
+    """
     ratings = _ratings(spark, data_dir, "movie_id", "rating").where(valid_rating())
-    return sketches.approx_median_by_key(ratings, "movie_id", "rating", "median", count_out="n").select(
-        "movie_id", "n", F.col("median").cast("int").alias("median")
-    )
+    dist = aggregate.value_distribution(ratings, "movie_id", "rating", [1, 2, 3, 4, 5], "r")
+    n = sum(F.col(f"r{v}") for v in range(1, 6))
+    running = [sum(F.col(f"r{v}") for v in range(1, top + 1)) for top in range(1, 6)]
+    median = F.when(running[0] * 2 >= n, 1)
+    for v in range(2, 6):
+        median = median.when(running[v - 1] * 2 >= n, v)
+    return dist.select("movie_id", n.alias("n"), median.cast("int").alias("median"))
 
 
 def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:

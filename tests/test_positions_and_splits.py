@@ -124,3 +124,32 @@ def test_ordinals_with_a_hot_null_key(spark):
         want[s] = seen[u]
     got = {r.seq: r.ordinal for r in positions.ordinal_by_key(df, "user_id", "seq", rows_per_bucket=31).collect()}
     assert got == want
+
+
+def test_sketches_within_their_bounds(spark):
+    from kestrel.operators import sketches
+
+    rnd = random.Random(5)
+    rows = [(k, rnd.randint(0, 1000), f"w{min(int(rnd.paretovariate(1.2)), 5000)}") for k in range(3) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "k int, v int, w string")
+    medians = {r.k: r.m for r in sketches.approx_median_by_key(df, "k", "v", "m", accuracy=1000).collect()}
+    for k, m in medians.items():
+        vals = [v for kk, v, _ in rows if kk == k]
+        assert sum(v < m for v in vals) <= 0.51 * len(vals) + 1
+        assert sum(v > m for v in vals) <= 0.51 * len(vals) + 1
+    distinct = {r.k: r.d for r in sketches.approx_distinct_by_key(df, "k", "v", "d").collect()}
+    for k, d in distinct.items():
+        exact = len({v for kk, v, _ in rows if kk == k})
+        assert abs(d - exact) <= 0.05 * exact + 1
+    total = len(rows)
+    counts = {}
+    for _, _, w in rows:
+        counts[w] = counts.get(w, 0) + 1
+    hitters = {r.item: r.n for r in sketches.heavy_hitters(df.repartition(7), "w", 0.01, 0.005).collect()}
+    for w, c in counts.items():
+        if c >= 0.01 * total:
+            assert w in hitters
+        if c < 0.005 * total:
+            assert w not in hitters
+    for w, n in hitters.items():
+        assert abs(n - counts[w]) <= 0.005 * total
