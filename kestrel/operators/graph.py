@@ -216,7 +216,7 @@ def degrees_of_separation(g: Graph, source: int, target: int) -> DataFrame:
     return ask.join(hit, "target", "left").select("source", "target", "distance")
 
 
-def connected_components(g: Graph, max_rounds: int = 1000) -> DataFrame:
+def connected_components(g: Graph, max_rounds: int = 1000, broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``(id, component)``: the smallest vertex id of each vertex's component.
 
     Rounds of min-label propagation along the arcs, each followed by one pointer jump
@@ -227,10 +227,14 @@ def connected_components(g: Graph, max_rounds: int = 1000) -> DataFrame:
     work = new_work_dir(spark, "components")
     g = written(g, work)
     arcs = arcs_both_ways(g)
+    # one label per vertex: broadcast the labels when the vertex count is small enough,
+    # so the arcs (a hub's many arcs included) are never shuffled to meet them
+    small = g.vertices.count() <= broadcast_rows
     labels = _materialize(spark, g.vertices.select("id", F.col("id").alias("label")), f"{work}/round=0")
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     for r in range(1, max_rounds + 1):
-        sent = arcs.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
+        side = labels.withColumnRenamed("id", "src")
+        sent = arcs.join(F.broadcast(side) if small else side, "src").select(F.col("dst").alias("id"), "label")
         low = labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label"))
         jump = low.join(low.select(F.col("id").alias("label"), F.col("label").alias("_up")), "label", "left")
         nxt = jump.select("id", F.least("label", F.coalesce("_up", "label")).alias("label"))
