@@ -6,7 +6,10 @@ again with the same ``work_dir`` resumes from the checkpoint.  Each returns its
 result as a DataFrame read from what it has written.
 
 * Running counts, sums and per-key values live in Spark's state store (update mode) and
-  every micro-batch writes the keys it changed; the result is each key's latest value.
+  every micro-batch writes the keys it changed; the result is each key's latest value,
+  read from a periodic snapshot plus the batches after it.
+* ``files_per_batch`` bounds how many arriving files one micro-batch takes (all that
+  have arrived when unset).
 * The late-row rule of the daily counts depends on the exact order of the log, so that
   job computes it per micro-batch from the greatest time seen in earlier batches (kept
   per batch in the work folder) and the rows before it in the same batch.
@@ -44,7 +47,7 @@ def _updates_job(spark, stream: DataFrame, work_dir: str, keys, values, schema:
     return merged_result(spark, work_dir, schema, lambda rows: latest_per_key(rows, keys, values))
 
 
-def ingest_rating_stream(spark: SparkSession, input_dir: str, work_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def ingest_rating_stream(spark: SparkSession, input_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Validate arriving rating rows; append valid rows to ``clean`` and invalid rows'
     ``(seq, reason)`` to ``quarantine``; return the clean table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -59,14 +62,14 @@ def ingest_rating_stream(spark: SparkSession, input_dir: str, work_dir: str, fil
     return clean.select(*RATING_COLUMNS)
 
 
-def rating_histogram_stream(spark: SparkSession, input_dir: str, work_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def rating_histogram_stream(spark: SparkSession, input_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Running rows per rating value (NULL one value of its own)."""
     counts = file_stream(spark, input_dir, RATINGS, files_per_batch).groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
     return _updates_job(spark, counts, work_dir, ["rating"], ["n"], "rating int, n long")
 
 
 def movie_popularity_stream(
-    spark: SparkSession, input_dir: str, work_dir: str, movies: DataFrame, files_per_batch: int | None = 1
+    spark: SparkSession, input_dir: str, work_dir: str, movies: DataFrame, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running rows per movie, with the title from the static ``movies`` lookup."""
     counts = file_stream(spark, input_dir, RATINGS, files_per_batch).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
@@ -76,7 +79,7 @@ def movie_popularity_stream(
 
 
 def daily_rating_stream(
-    spark: SparkSession, input_dir: str, work_dir: str, files_per_batch: int | None = 1,
+    spark: SparkSession, input_dir: str, work_dir: str, files_per_batch: int | None = None,
     allowance_seconds: int = LATE_ALLOWANCE_SECONDS,
 ) -> DataFrame:
     """Rows per UTC day of rating time, dropping rows more than the allowance older than
@@ -104,7 +107,7 @@ def daily_rating_stream(
     )
 
 
-def customer_spend_stream(spark: SparkSession, input_dir: str, work_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def customer_spend_stream(spark: SparkSession, input_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Running exact spend per customer, rounded half to even to cents when read."""
     fields = order_fields_of(file_stream(spark, input_dir, LINES, files_per_batch)).where("parsed")
     sums = fields.groupBy("customer").agg(F.sum(parse_decimal("amount_text", AMOUNT_TYPE)).alias("total"))
@@ -113,7 +116,7 @@ def customer_spend_stream(spark: SparkSession, input_dir: str, work_dir: str, fi
 
 
 def station_minimum_stream(
-    spark: SparkSession, input_dir: str, work_dir: str, kind: str = "TMIN", files_per_batch: int | None = 1
+    spark: SparkSession, input_dir: str, work_dir: str, kind: str = "TMIN", files_per_batch: int | None = None
 ) -> DataFrame:
     """Running lowest ``kind`` reading per station; lines that do not parse are written
     to the quarantine with their ``line_no``."""
@@ -133,7 +136,7 @@ def station_minimum_stream(
     )
 
 
-def word_count_stream(spark: SparkSession, input_dir: str, work_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def word_count_stream(spark: SparkSession, input_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Running counts of lower-cased word pieces, empty pieces included."""
     words = tokenize_words(file_stream(spark, input_dir, LINES, files_per_batch), "value")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))

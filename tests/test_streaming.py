@@ -30,11 +30,11 @@ def test_ingest_and_histogram_survive_restart(spark, scratch):
     second = [(4, 2, 12, 7, 200), (5, 3, 10, 3, None), (6, 3, 11, 1, 300)]
     base = time.time() - 1000
     arrive(spark, first, RATINGS, log, base)
-    jobs.ingest_rating_stream(spark, log, os.path.join(scratch, "ingest"))
-    jobs.rating_histogram_stream(spark, log, os.path.join(scratch, "hist"))
+    jobs.ingest_rating_stream(spark, log, os.path.join(scratch, "ingest"), files_per_batch=1)
+    jobs.rating_histogram_stream(spark, log, os.path.join(scratch, "hist"), files_per_batch=1)
     arrive(spark, second, RATINGS, log, base + 1)
-    clean = jobs.ingest_rating_stream(spark, log, os.path.join(scratch, "ingest"))
-    hist = jobs.rating_histogram_stream(spark, log, os.path.join(scratch, "hist"))
+    clean = jobs.ingest_rating_stream(spark, log, os.path.join(scratch, "ingest"), files_per_batch=1)
+    hist = jobs.rating_histogram_stream(spark, log, os.path.join(scratch, "hist"), files_per_batch=1)
     assert sorted(r.seq for r in clean.collect()) == [1, 2, 6]
     quarantined = spark.read.parquet(os.path.join(scratch, "ingest", "quarantine"))
     assert sorted(r.seq for r in quarantined.collect()) == [3, 4, 5]
@@ -54,9 +54,9 @@ def test_daily_counts_drop_rows_later_than_two_days(spark, scratch):
     ]
     base = time.time() - 1000
     arrive(spark, rows[:3], RATINGS, log, base)
-    jobs.daily_rating_stream(spark, log, os.path.join(scratch, "daily"))
+    jobs.daily_rating_stream(spark, log, os.path.join(scratch, "daily"), files_per_batch=1)
     arrive(spark, rows[3:], RATINGS, log, base + 1)
-    got = jobs.daily_rating_stream(spark, log, os.path.join(scratch, "daily"))
+    got = jobs.daily_rating_stream(spark, log, os.path.join(scratch, "daily"), files_per_batch=1)
     counts = {r.day.toordinal(): r.n for r in got.collect()}
     epoch = 719163  # date(1970, 1, 1).toordinal()
     assert counts == {epoch + 10: 1, epoch + 9: 1, epoch + 8: 1, epoch + 12: 1}
@@ -67,9 +67,9 @@ def test_spend_minimum_and_words_streams(spark, scratch):
     base = time.time() - 1000
     orders = os.path.join(scratch, "orders")
     arrive(spark, [(1, "7,x,0.10"), (2, "07,y,5.00"), (3, "")], lines, orders, base)
-    jobs.customer_spend_stream(spark, orders, os.path.join(scratch, "spend"))
+    jobs.customer_spend_stream(spark, orders, os.path.join(scratch, "spend"), files_per_batch=1)
     arrive(spark, [(4, "7,z,0.205"), (5, "8,w,bad")], lines, orders, base + 1)
-    spend = jobs.customer_spend_stream(spark, orders, os.path.join(scratch, "spend"))
+    spend = jobs.customer_spend_stream(spark, orders, os.path.join(scratch, "spend"), files_per_batch=1)
     assert {r.customer: r.total for r in spend.collect()} == {"7": 0.30, "07": 5.0}
 
     weather = os.path.join(scratch, "weather")
@@ -83,9 +83,9 @@ def test_spend_minimum_and_words_streams(spark, scratch):
     book = os.path.join(scratch, "book")
     arrive(spark, [(1, "The cat"), (2, "")], lines, book, base)
     words = os.path.join(scratch, "words")
-    jobs.word_count_stream(spark, book, words)
+    jobs.word_count_stream(spark, book, words, files_per_batch=1)
     arrive(spark, [(3, "the CAT's")], lines, book, base + 1)
-    got = {r.word: r.n for r in jobs.word_count_stream(spark, book, words).collect()}
+    got = {r.word: r.n for r in jobs.word_count_stream(spark, book, words, files_per_batch=1).collect()}
     assert got == {"the": 2, "cat": 2, "": 1, "s": 1}
 
 
