@@ -236,7 +236,9 @@ def connected_components(g: Graph, max_rounds: int = 1000, broadcast_rows: int =
         side = labels.withColumnRenamed("id", "src")
         sent = arcs.join(F.broadcast(side) if small else side, "src").select(F.col("dst").alias("id"), "label")
         low = labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label"))
-        jump = low.join(low.select(F.col("id").alias("label"), F.col("label").alias("_up")), "label", "left")
+        low = _materialize(spark, low, f"{work}/low={r}")
+        up = low.select(F.col("id").alias("label"), F.col("label").alias("_up"))
+        jump = low.join(F.broadcast(up) if small else up, "label", "left")
         nxt = jump.select("id", F.least("label", F.coalesce("_up", "label")).alias("label"))
         labels = _materialize(spark, nxt, f"{work}/round={r}")
         new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
