@@ -1,8 +1,8 @@
 """Joins with broadcast sides of checked size.
 
-A side is broadcast only after a bounded probe proves it has at most ``max_rows``
-rows; otherwise the join is left to the optimizer, which shuffles both sides and can
-still switch to a broadcast at run time (adaptive execution) once it has measured them.
+A side is broadcast only after a count proves it has at most ``max_rows`` rows;
+otherwise the join is left to the optimizer, which shuffles both sides and can still
+switch to a broadcast at run time (adaptive execution) once it has measured them.
 """
 
 from __future__ import annotations
@@ -17,9 +17,14 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.  Reads at most ``max_rows + 1``
-    rows per partition, so the probe is cheap on a large input."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    A plain count: each task counts its own rows and only the per-task counts meet, and
+    on a Parquet table the count comes from the file footers, so probing a raw
+    dimension table reads no column data.  (A ``limit`` would instead send up to
+    ``max_rows`` rows from every task into a single one.)
+    """
+    return df.count() <= max_rows
 
 
 def broadcast_if_bounded(
