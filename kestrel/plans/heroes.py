@@ -193,3 +193,18 @@ ORDER BY rank LIMIT {k}
 
 MOST_POPULAR_HEROES_SQL = _ranked_heroes_sql("DESC", 10)
 MOST_OBSCURE_HEROES_SQL = _ranked_heroes_sql("ASC", 25)
+
+
+HERO_COMPONENTS_SQL = """
+WITH RECURSIVE p AS (SELECT list_filter(string_split(value, ' '), lambda x: x <> '') AS f FROM hero_graph_lines),
+arcs AS (SELECT CAST(f[1] AS BIGINT) AS src, CAST(unnest(f[2:]) AS BIGINT) AS dst FROM p WHERE len(f) > 1),
+v AS (SELECT CAST(f[1] AS BIGINT) AS id FROM p WHERE len(f) > 0 UNION SELECT dst FROM arcs),
+e AS (SELECT src, dst FROM arcs WHERE src <> dst UNION SELECT dst, src FROM arcs WHERE src <> dst),
+reach(id, member) AS (SELECT id, id FROM v UNION SELECT e.dst, reach.member FROM reach JOIN e ON e.src = reach.id)
+SELECT id, min(member) AS component FROM reach GROUP BY id
+"""
+
+HERO_COMPONENT_SIZES_SQL = f"""
+SELECT component, count(*) AS heroes FROM ({HERO_COMPONENTS_SQL}) GROUP BY component
+ORDER BY heroes DESC, component
+"""

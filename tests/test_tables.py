@@ -67,6 +67,8 @@ CASES = [
     (heroes.hero_adjacency_lists, heroes.HERO_ADJACENCY_LISTS_SQL),
     (heroes.hero_bfs_distances, heroes.HERO_BFS_DISTANCES_SQL),
     (heroes.degrees_of_separation, heroes.DEGREES_OF_SEPARATION_SQL),
+    (heroes.hero_components, heroes.HERO_COMPONENTS_SQL),
+    (heroes.hero_component_sizes, heroes.HERO_COMPONENT_SIZES_SQL),
 ]
 
 
