@@ -58,13 +58,21 @@ def adjacency_degree(lines: DataFrame, col: str = "value") -> DataFrame:
     )
 
 
-def graph_from_adjacency(lines: DataFrame, col: str = "value") -> Graph:
+def graph_from_adjacency(lines: DataFrame, col: str = "value", parsed_dir: str | None = None) -> Graph:
     """The undirected simple graph of adjacency lines: every id appearing anywhere is a
-    vertex; each listed pair of different ids is an edge; repeats collapse."""
+    vertex; each listed pair of different ids is an edge; repeats collapse.
+
+    With ``parsed_dir`` the lines are parsed once into ``(src, dst)`` rows (``dst`` NULL
+    for a line listing no neighbour) written there, and both the vertex and the edge
+    table are derived from that table instead of parsing the text twice.
+    """
     pieces = adjacency_pieces(lines, col)
-    arcs = pieces.select(F.col("id").alias("src"), F.explode("neighbors").alias("dst"))
-    vertices = pieces.select("id").unionByName(arcs.select(F.col("dst").alias("id"))).distinct()
-    return Graph(vertices, canonical_edges(arcs, "src", "dst"))
+    arcs = pieces.select(F.col("id").alias("src"), F.explode_outer("neighbors").alias("dst"))
+    if parsed_dir is not None:
+        arcs = _materialize(lines.sparkSession, arcs, parsed_dir)
+    listed = arcs.where(F.col("dst").isNotNull())
+    vertices = arcs.select(F.col("src").alias("id")).unionByName(listed.select(F.col("dst").alias("id"))).distinct()
+    return Graph(vertices, canonical_edges(listed, "src", "dst"))
 
 
 def canonical_edges(pairs: DataFrame, x: str, y: str) -> DataFrame:

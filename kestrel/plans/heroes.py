@@ -13,6 +13,7 @@ from kestrel.functions.fields import field_count
 from kestrel.operators import analyses, graph
 from kestrel.operators.graph import Graph
 from kestrel.sources.tables import read_table
+from kestrel.sources.workspace import new_work_dir
 
 DEFAULT_SOURCE = 1
 
@@ -21,9 +22,13 @@ def _graph_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hero_graph_lines")
 
 
-def hero_graph(spark: SparkSession, data_dir: str) -> Graph:
-    """The undirected hero graph: vertices are all ids on any line; self-links dropped."""
-    return graph.graph_from_adjacency(_graph_lines(spark, data_dir))
+def hero_graph(spark: SparkSession, data_dir: str, parse_once: bool = False) -> Graph:
+    """The undirected hero graph: vertices are all ids on any line; self-links dropped.
+
+    Traversals read the graph many times, so they ask for the lines to be parsed once
+    into a written arc table (``parse_once``)."""
+    parsed = new_work_dir(spark, "hero-arcs") if parse_once else None
+    return graph.graph_from_adjacency(_graph_lines(spark, data_dir), parsed_dir=parsed)
 
 
 def parse_names(lines: DataFrame) -> DataFrame:
@@ -127,12 +132,12 @@ FROM v LEFT JOIN e ON v.id = e.src GROUP BY v.id
 
 def hero_bfs_distances(spark: SparkSession, data_dir: str, source: int = DEFAULT_SOURCE) -> DataFrame:
     """Hops from ``source`` to every hero, NULL when unreachable; fails if not a vertex."""
-    return graph.bfs_distances(hero_graph(spark, data_dir), source)
+    return graph.bfs_distances(hero_graph(spark, data_dir, parse_once=True), source)
 
 
 def degrees_of_separation(spark: SparkSession, data_dir: str, source: int = DEFAULT_SOURCE, target: int | None = None) -> DataFrame:
     """Hops between two heroes (default target: the greatest vertex id), NULL if apart."""
-    g = hero_graph(spark, data_dir)
+    g = hero_graph(spark, data_dir, parse_once=True)
     if target is None:
         target = g.vertices.agg(F.max("id")).first()[0]
     return graph.degrees_of_separation(g, source, target)
@@ -140,7 +145,7 @@ def degrees_of_separation(spark: SparkSession, data_dir: str, source: int = DEFA
 
 def hero_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hero's connected component, labelled by its smallest member id."""
-    return graph.connected_components(hero_graph(spark, data_dir))
+    return graph.connected_components(hero_graph(spark, data_dir, parse_once=True))
 
 
 HERO_BFS_DISTANCES_SQL = """
@@ -163,7 +168,7 @@ DEGREES_OF_SEPARATION_SQL = HERO_BFS_DISTANCES_SQL.replace(
 def hero_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each connected component of the hero graph (labelled by its smallest member id)
     with its number of heroes, largest first, ties by label."""
-    components = graph.connected_components(hero_graph(spark, data_dir))
+    components = graph.connected_components(hero_graph(spark, data_dir, parse_once=True))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("heroes"))
     return sizes.orderBy(F.col("heroes").desc(), F.col("component").asc())
 
