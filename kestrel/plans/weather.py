@@ -107,10 +107,15 @@ SELECT count(DISTINCT station) AS stations, count(*) AS readings,
 def station_precipitation_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum and count of PRCP readings per station."""
     r = _readings(spark, data_dir).where(F.col("kind") == "PRCP")
-    return r.groupBy("station").agg(F.sum("reading").alias("total"), F.count(F.lit(1)).alias("n"))
+    # summed as exact decimals, so the total does not depend on the order of the rows
+    exact = F.col("reading").cast("decimal(38,12)")
+    return r.groupBy("station").agg(F.sum(exact).cast("double").alias("total"), F.count(F.lit(1)).alias("n"))
 
 
-STATION_PRECIPITATION_TOTAL_SQL = _PARSED_SQL + "SELECT station, sum(reading) AS total, count(*) AS n FROM r WHERE kind = 'PRCP' GROUP BY station"
+STATION_PRECIPITATION_TOTAL_SQL = _PARSED_SQL + """
+SELECT station, CAST(sum(CAST(reading AS DECIMAL(38, 12))) AS DOUBLE) AS total, count(*) AS n
+FROM r WHERE kind = 'PRCP' GROUP BY station
+"""
 
 
 def weather_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
