@@ -27,6 +27,7 @@ SAMPLE_PER_LABEL = 2_000
 #: Standard deviations by which a word's document frequency must differ between the labels.
 LEAST_DEVIATIONS = 4.0
 GRADES = 3
+STRETCH_WORDS = 200
 TOXIC_FROM = 0.5
 
 
@@ -57,35 +58,37 @@ def severity_grades(toxic: np.ndarray, density: np.ndarray, grades: int = GRADES
 
 def fit_ordinal(
     rows: np.ndarray, features: np.ndarray, values: np.ndarray, grades: np.ndarray,
-    n_features: int = FEATURES, steps: int = 300, rate: float = 0.3, penalty: float = 1e-4,
+    importance: np.ndarray, n_features: int = FEATURES, steps: int = 400, rate: float = 0.1, penalty: float = 1e-3,
 ) -> OrdinalModel:
-    """Maximum likelihood by gradient steps with per-weight step sizes.
+    """Penalised maximum likelihood by gradient steps with momentum.
 
     ``(rows, features, values)`` are the non-zero entries of the feature matrix, ``grades``
-    the grade of each row.  Grades that no row has get no probability mass of their own.
+    the grade of each row and ``importance`` its share of the whole.
     """
-    top, n = max(1, int(grades.max(initial=0))), max(1, len(grades))
-    weights, moment = np.zeros(n_features), np.full(n_features, 1e-8)
-    first, gaps, cut_moment = 1.0, np.zeros(top - 1), np.full(top, 1e-8)
-    class_weight = n / np.maximum(1, np.bincount(grades, minlength=top + 1))[grades] / (top + 1)
-    for step in range(steps):
-        cuts = first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))])
-        score = np.bincount(rows, values * weights[features], minlength=len(grades))
-        padded = np.concatenate([[-np.inf], cuts, [np.inf]])
-        upper, lower = padded[grades + 1] - score, padded[grades] - score
-        sig = lambda z: 1 / (1 + np.exp(-np.clip(z, -50, 50)))
-        up, low = np.where(np.isinf(upper), 1.0, sig(upper)), np.where(np.isinf(lower), 0.0, sig(lower))
-        mass = np.maximum(up - low, 1e-12)
-        d_up, d_low = up * (1 - up) / mass * class_weight, low * (1 - low) / mass * class_weight
-        gradient = np.bincount(features, values * (d_up - d_low)[rows], minlength=n_features) / n + penalty * weights
-        moment += gradient**2
-        weights -= rate * gradient / np.sqrt(moment)
-        by_cut = np.array([d_low[grades == k + 1].sum() - d_up[grades == k].sum() for k in range(top)]) / n
-        cut_gradient = np.cumsum(by_cut[::-1])[::-1] * np.concatenate([[1.0], np.exp(gaps)])
-        cut_moment += cut_gradient**2
-        move = rate * cut_gradient / np.sqrt(cut_moment)
-        first, gaps = first - move[0], gaps - move[1:]
-    return OrdinalModel(weights.astype(np.float32), first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))]))
+    top = max(1, int(grades.max(initial=0)))
+    used, column = np.unique(features, return_inverse=True)
+    # the first threshold, the logarithms of the gaps to the next ones, then the weights
+    state = np.concatenate([[1.0], np.zeros(top - 1), np.zeros(len(used))])
+    speed, scale = np.zeros_like(state), np.zeros_like(state)
+    sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -50, 50)))
+    for step in range(1, steps + 1):
+        gaps, weights = np.exp(state[1:top]), state[top:]
+        cuts = np.concatenate([[-np.inf], state[0] + np.concatenate([[0.0], np.cumsum(gaps)]), [np.inf]])
+        score = np.bincount(rows, values * weights[column], minlength=len(grades))
+        upper, lower = sigmoid(cuts[grades + 1] - score), sigmoid(cuts[grades] - score)
+        mass = np.maximum(upper - lower, 1e-12)
+        slope_upper, slope_lower = upper * (1 - upper) / mass * importance, lower * (1 - lower) / mass * importance
+        by_cut = np.array([slope_lower[grades == k + 1].sum() - slope_upper[grades == k].sum() for k in range(top)])
+        beyond = np.cumsum(by_cut[::-1])[::-1]
+        gradient = np.concatenate([
+            beyond[:1], beyond[1:] * gaps,
+            np.bincount(column, values * (slope_upper - slope_lower)[rows], minlength=len(used)) + penalty * weights,
+        ])
+        speed, scale = 0.9 * speed + 0.1 * gradient, 0.999 * scale + 0.001 * gradient**2
+        state = state - rate * (speed / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.999**step)) + 1e-8)
+    weights = np.zeros(n_features, np.float32)
+    weights[used] = state[top:]
+    return OrdinalModel(weights, state[0] + np.concatenate([[0.0], np.cumsum(np.exp(state[1:top]))]))
 
 
 def _word_features(column: pa.Array, n_features: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +146,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_per_label: int = SAM
     mean = (in_toxic * n_toxic + in_clean * n_clean) / len(toxic)
     deviation = np.sqrt(np.maximum(mean * (1 - mean), 1e-12) * (1 / n_toxic + 1 / n_clean))
     telling = (np.abs(in_toxic - in_clean) > LEAST_DEVIATIONS * deviation)[features]
-    return fit_ordinal(owner[telling], features[telling], shares[telling], severity_grades(toxic, density))
+    counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    importance = np.where(toxic, counts[1] / n_toxic, counts[0] / n_clean) / (counts[0] + counts[1])
+    return fit_ordinal(owner[telling], features[telling], shares[telling], severity_grades(toxic, density), importance)
+
+
+def worst_stretch(word_scores: np.ndarray, first: np.ndarray, stretch: int = STRETCH_WORDS) -> np.ndarray:
+    """Score per hundred words of each document's worst run of ``stretch`` words.
+
+    A document with fewer words is one run, so an insult in a long text weighs as much as
+    one in a short text.
+    """
+    words = np.diff(first)
+    sums = np.concatenate([[0.0], np.cumsum(word_scores)])
+    end = np.minimum(np.arange(len(word_scores)) + stretch, np.repeat(first[1:], words))
+    runs, worst, filled = sums[end] - sums[:-1], np.zeros(len(words)), words > 0
+    if filled.any():
+        worst[filled] = np.maximum.reduceat(runs, first[:-1][filled])
+    return 100 * worst / np.clip(words, 1, stretch)
 
 
 def score_toxicity(docs: DataFrame, model: OrdinalModel | None, keep: list[str] | None = None) -> DataFrame:
@@ -163,9 +183,8 @@ def score_toxicity(docs: DataFrame, model: OrdinalModel | None, keep: list[str]
             grade, expected = np.zeros(n, np.int32), np.zeros(n)
             if fitted is not None and n:
                 features, first = _word_features(batch.column("_text"), len(fitted.weights))
-                sums = np.concatenate([[0.0], np.cumsum(fitted.weights[features].sum(axis=0, dtype=np.float64))])
                 words = np.diff(first)
-                chances = fitted.grade_probabilities(100 * (sums[first[1:]] - sums[first[:-1]]) / np.maximum(1, words))
+                chances = fitted.grade_probabilities(worst_stretch(fitted.weights[features].sum(axis=0, dtype=np.float64), first))
                 chances[words == 0] = np.eye(chances.shape[1])[0]
                 grade = chances.argmax(axis=1).astype(np.int32)
                 expected = chances @ np.arange(chances.shape[1])
