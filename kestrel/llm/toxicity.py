@@ -28,7 +28,8 @@ SAMPLE_PER_LABEL = 2_000
 LEAST_DEVIATIONS = 4.0
 GRADES = 3
 STRETCH_WORDS = 200
-TOXIC_FROM = 0.5
+#: Expected severity from which a document counts as toxic.
+TOXIC_FROM = 0.3
 
 
 @dataclass
