@@ -224,33 +224,46 @@ def degrees_of_separation(g: Graph, source: int, target: int) -> DataFrame:
     return ask.join(hit, "target", "left").select("source", "target", "distance")
 
 
-def connected_components(g: Graph, max_rounds: int = 1000, broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``(id, component)``: the smallest vertex id of each vertex's component.
-
-    Rounds of min-label propagation along the arcs, each followed by one pointer jump
-    (a vertex takes its label's label), until the sum of labels stops falling; labels
-    only fall and are always member ids, so the fixed point is each component's minimum.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` of every vertex that has an edge in ``edges(a, b)``: the smallest id connected to it.
+
+    Alternates two steps until the edges stay the same.  The large star links each vertex's
+    larger neighbours to the smallest vertex it knows; the small star does so for the vertex
+    itself and its smaller neighbours.  Both keep components connected and flatten them into
+    stars around their smallest ids, in a number of rounds that grows with the logarithm of
+    the size and not with the length of a path.  Self-loops and nulls are ignored.
     """
-    spark = g.vertices.sparkSession
+    spark = edges.sparkSession
     work = new_work_dir(spark, "components")
-    g = written(g, work)
-    arcs = arcs_both_ways(g)
-    # one label per vertex: broadcast the labels when the vertex count is small enough,
-    # so the arcs (a hub's many arcs included) are never shuffled to meet them
-    small = g.vertices.count() <= broadcast_rows
-    labels = _materialize(spark, g.vertices.select("id", F.col("id").alias("label")), f"{work}/round=0")
-    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    for r in range(1, max_rounds + 1):
-        side = labels.withColumnRenamed("id", "src")
-        sent = arcs.join(F.broadcast(side) if small else side, "src").select(F.col("dst").alias("id"), "label")
-        low = labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label"))
-        low = _materialize(spark, low, f"{work}/low={r}")
-        up = low.select(F.col("id").alias("label"), F.col("label").alias("_up"))
-        jump = low.join(F.broadcast(up) if small else up, "label", "left")
-        nxt = jump.select("id", F.least("label", F.coalesce("_up", "label")).alias("label"))
-        labels = _materialize(spark, nxt, f"{work}/round={r}")
-        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        if new_total == total:
-            break
-        total = new_total
-    return labels.select("id", F.col("label").alias("component"))
+    star = _materialize(
+        spark,
+        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+        f"{work}/round=0",
+    )
+    state, rounds = None, 0
+    while state != (state := star.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()):
+        rounds += 1
+        arcs = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        # a vertex that is smaller than all its neighbours keeps them, so only the others are looked up
+        least = arcs.groupBy("a").agg(F.min("b").alias("least")).where("least < a")
+        large = _materialize(
+            spark,
+            star.select(F.col("b").alias("a"), F.col("a").alias("v")).join(least, "a", "left")
+            .select(F.col("v").alias("a"), F.coalesce("least", "a").alias("b")).distinct(),
+            f"{work}/large={rounds}",
+        )
+        least = large.groupBy("a").agg(F.min("b").alias("least"))
+        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
+        star = _materialize(
+            spark, small.unionByName(least.select("a", F.col("least").alias("b"))).distinct(), f"{work}/round={rounds}"
+        )
+    roots = star.select(F.col("b").alias("id")).distinct()
+    return star.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
+        roots.select("id", F.col("id").alias("component"))
+    )
+
+
+def connected_components(g: Graph) -> DataFrame:
+    """``(id, component)``: the smallest vertex id of each vertex's component; isolated vertices are their own."""
+    labels = component_labels(g.edges)
+    return g.vertices.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
