@@ -1 +1,66 @@
-"""Prepare the documents table for language-model training, one stage after another."""
+"""Prepare the documents table for language-model training, one stage after another.
+
+Each stage takes ``(spark, docs, sf_dir)``, works on everything that the stage before it kept
+and returns the documents that remain, in the columns of ``documents``.  The last stage
+returns the shard and slot of each row.  ``run`` writes every stage's result to the shared
+work folder and reads it back, so a lost executor costs one stage at most.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kestrel.llm.decontamination import drop_contaminated
+from kestrel.llm.jaccard import link_near_duplicates
+from kestrel.llm.mixing import mix_sources
+from kestrel.llm.sharding import shard_documents
+from kestrel.llm.toxicity import fit_toxicity, score_toxicity
+from kestrel.sources.tables import read_table
+from kestrel.sources.workspace import materialize
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without toxic language."""
+    model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return score_toxicity(docs, model, docs.columns).where("NOT toxic").select(*docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The document with the smallest id of each group of near duplicates."""
+    copies = link_near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+
+
+def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Each document as often as the mix of sources takes it: not at all, once or twice."""
+    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.col("source").alias("_source"), "copies")
+    taken = docs.join(copies, F.col("source").eqNullSafe(F.col("_source")) & docs["doc_id"].eqNullSafe(copies["doc_id"])).drop(copies["doc_id"])
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+
+
+def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Shard and slot of every row, copies of a text together where they fit."""
+    return shard_documents(docs)
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark leaks", drop_benchmark_leaks),
+    ("source mix", mix_to_weights),
+    ("shards", assign_shards),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents table."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs
