@@ -82,12 +82,3 @@ def extract_tail_fields(df: DataFrame, col: str, sep: str, fields: Mapping[str,
         {name: F.try_element_at(F.col("_parts"), F.lit(-n)) for name, n in fields.items()}
     ).drop("_parts")
 
-
-def project(df: DataFrame, **exprs: Column | str) -> DataFrame:
-    """Keep, reorder, rename and derive columns in one projection: ``name=expression``."""
-    return df.select(*[_col(e).alias(name) for name, e in exprs.items()])
-
-
-def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    """Rows whose column equals ``value`` exactly (case-sensitive, no trimming)."""
-    return df.where(F.col(col) == F.lit(value))

@@ -185,9 +185,8 @@ def bfs_levels(
         ):
             break
         side = F.broadcast(frontier) if size <= broadcast_rows else frontier
-        reached = levels[0].select("id")
-        for lv in levels[1:]:
-            reached = reached.unionByName(lv.select("id"))
+        # edges go both ways, so a neighbour of this level lies in it, in the one before or in the next
+        reached = frontier if depth == 0 else frontier.unionByName(levels[-2].select("id"))
         step = (
             arcs.join(side.withColumnRenamed("id", "src"), "src")
             .select(F.col("dst").alias("id"))

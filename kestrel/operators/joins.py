@@ -69,9 +69,7 @@ def lookup_join(
     side = dim.select(key, *values).withColumn(hit, F.lit(True))
     joined = df.join(broadcast_if_bounded(side, max_rows, bound_by), on=key, how="left")
     if on_missing == "error":
-        message = F.concat(F.lit(f"no lookup row for {key} = "), F.col(key).cast("string"))
-        first = values[0]
-        joined = joined.withColumn(
-            first, F.when(F.col(hit).isNull(), F.raise_error(message)).otherwise(F.col(first))
-        )
+        message = F.concat(F.lit(f"no lookup row for {key} = "), F.coalesce(F.col(key).cast("string"), F.lit("NULL")))
+        # a filter, because the optimizer drops a check in a column that nobody reads
+        joined = joined.where(F.when(F.col(hit).isNull(), F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
     return joined.drop(hit)

@@ -1,12 +1,10 @@
 """Approximate aggregates with stated error bounds.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
+* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``); per key they use
+  HLL sketches, which stay as small as the key's values while these are few.
 * Medians use Spark's Greenwald-Khanna percentile summary (``percentile_approx``),
   whose rank error is ``1 / accuracy`` of the group size.
-* Frequent items use mergeable Misra-Gries summaries (Agarwal et al., "Mergeable
-  Summaries", 2012): every task keeps at most ``k`` counters over its rows, the
-  summaries are merged by adding counters and subtracting the (k+1)-th largest, and
-  each estimate then undercounts by at most ``T / (k + 1)`` for ``T`` items in all.
+* Frequent items use Spark's mergeable frequent-items summary (``approx_top_k``).
 """
 
 from __future__ import annotations
@@ -24,7 +22,8 @@ def approx_distinct(df: DataFrame, col: str, out: str, rsd: float = 0.01) -> Dat
 
 def approx_distinct_by_key(df: DataFrame, key: str, col: str, out: str, rsd: float = 0.01) -> DataFrame:
     """Per key, the estimated number of distinct non-NULL ``col`` values."""
-    return df.groupBy(key).agg(F.approx_count_distinct(col, rsd).alias(out))
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    return df.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, registers)).alias(out))
 
 
 def approx_median_by_key(
@@ -37,48 +36,24 @@ def approx_median_by_key(
     return df.groupBy(key).agg(*aggs)
 
 
-def _summariser(col: str, k: int):
-    """The per-task summary function.  It is self-contained (only pandas outside it), so
-    Python workers can run it without importing this package."""
-
-    def run(batches):
-        import pandas as pd
-
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[col]
-            total += len(values)
-            counts = counts.add(values.value_counts(dropna=False), fill_value=0).astype("int64")
-            if len(counts) > k:  # Misra-Gries reduction to at most k counters
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        out = pd.DataFrame({"item": counts.index.astype(object), "n": counts.values.astype("int64"), "total": 0})
-        yield pd.concat([out, pd.DataFrame({"item": [None], "n": [0], "total": [total]})], ignore_index=True)
-
-    return run
-
-
 def heavy_hitters(
     df: DataFrame, col: str, report_share: float = 0.001, floor_share: float = 0.0005
 ) -> DataFrame:
     """``(item, n, total)``: items whose estimated count reaches the midpoint between
     ``floor_share`` and ``report_share`` of all items, with estimated counts.
 
-    The summaries keep ``k = ceil(2 / (report_share - floor_share))`` counters, so the
-    undercount is below ``(report_share - floor_share) / 2`` of the total: every item with
-    at least ``report_share`` of the total is reported, none below ``floor_share`` is, and
-    each estimate is within ``(report_share - floor_share) / 2`` of the total.
-    ``col`` must be a string column; NULL items are not counted as items.
+    The summary tracks so many items that an estimate is off by less than half the distance
+    between the two shares: every item with at least ``report_share`` of the total is
+    reported and none below ``floor_share`` is.  NULL items are not counted as items.
     """
-    k = math.ceil(2 / (report_share - floor_share))
-    summaries = df.select(col).mapInPandas(_summariser(col, k), "item string, n long, total long")
-    merged = summaries.groupBy("item").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    total = merged.agg(F.sum("total").alias("t")).first()["t"] or 0
-    counters = merged.where(F.col("item").isNotNull() | (F.col("n") > 0))
-    kth = counters.orderBy(F.col("n").desc()).limit(k + 1).collect()
-    cut = kth[-1]["n"] if len(kth) > k else 0
-    threshold = (report_share + floor_share) / 2 * total
-    return counters.select(
-        F.col("item"), (F.col("n") - F.lit(cut)).alias("n"), F.lit(total).cast("long").alias("total")
-    ).where(F.col("n") >= F.lit(threshold))
+    slack = (report_share - floor_share) / 2
+    # an estimate is off by at most 3.5 / (size of the summary's table) of the total
+    tracked = min(1_000_000, math.ceil(3.5 / slack))
+    most = min(tracked, math.ceil(1 / floor_share))
+    summary = df.select(F.col(col).alias("_item")).agg(
+        F.expr(f"approx_top_k(_item, {most}, {tracked})").alias("top"), F.count("*").alias("total")
+    )
+    return (
+        summary.select(F.explode("top").alias("t"), "total").select("t.item", F.col("t.count").alias("n"), "total")
+        .where(F.col("item").isNotNull() & (F.col("n") >= F.lit(report_share - slack) * F.col("total")))
+    )

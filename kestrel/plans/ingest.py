@@ -4,24 +4,23 @@
   others aside in a quarantine with their ``seq`` and the reason.
 * ``upsert_latest_ratings`` merges the log into a table keyed by (user, movie) in
   batches of log order; a newer rating (by time, then ``seq``) replaces the stored one.
-  The table is a base plus per-batch deltas that are compacted now and then; a
-  restarted job continues after the last written batch, and because the merge keeps
-  the maximum it is idempotent and order-independent, so a replayed batch can neither
-  be lost nor counted twice.
+  The table is a base plus deltas that are compacted now and then; each commit records
+  the last merged ``seq``, a restarted job continues there, and because the merge keeps
+  the maximum it does not depend on how the log was cut into batches.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.latest import merge_latest
-from kestrel.operators.positions import plan_buckets, values_at_positions
 from kestrel.operators.ratings import rating_problem, valid_rating
 from kestrel.sources.schemas import RATINGS
 from kestrel.sources.sinks import write_table
-from kestrel.sources.tables import table_path
+from kestrel.sources.tables import read_if_exists, table_path
 from kestrel.sources.workspace import new_work_dir
 
 RATING_COLUMNS = [f.name for f in RATINGS.fields]
@@ -57,11 +56,22 @@ ORDER = ["rated_at", "seq"]
 VALUES = ["rating"]
 
 
-def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+COMMITS = "kind string, through long, version long, path string"
+
+
+def _commit(spark: SparkSession, target_dir: str, kind: str, through: int, version: int, path: str) -> None:
+    """Add one row to the table's commits; a folder counts only once it is listed there."""
+    spark.createDataFrame([(kind, through, version, path)], COMMITS).coalesce(1).write.mode("append").parquet(f"{target_dir}/commits")
+
+
+def _current_parts(spark: SparkSession, target_dir: str) -> list:
+    """The latest base and the deltas committed after it, oldest first."""
+    commits = read_if_exists(spark, f"{target_dir}/commits")
+    if commits is None:
+        return []
+    base = commits.where("kind = 'base'").agg(F.max("version")).first()[0]
+    # compaction keeps this to a handful of rows
+    return commits.where(F.col("version") >= F.lit(base or 0)).orderBy("version").collect()
 
 
 def upsert_latest_ratings(
@@ -71,52 +81,47 @@ def upsert_latest_ratings(
     batches: int = 4,
     compact_every: int = 4,
 ) -> DataFrame:
-    """Merge the valid, timed rows of the log into the latest-rating table in ``batches``
-    consecutive ranges of ``seq``; return the current table.
-
-    The table is a compacted base plus per-batch deltas (merge on read): merging a batch
-    writes only that batch's winners (``delta/batch=<b>``), so its cost follows the batch,
-    not the table; every ``compact_every`` batches, and at the end, the deltas are merged
-    into a new base (``base/version=<b>``).  A restarted job skips the batches whose delta
-    is written and the merge, being a maximum, makes a replayed batch harmless.
+    """Merge the valid, timed rows of the log into the latest-rating table and return it.
+
+    Rows up to the greatest merged ``seq`` are done; the rows after it are merged in
+    ``batches`` ranges of ``seq``.  The table is a compacted base plus deltas (merge on
+    read): a batch writes only its own winners, so its cost follows the batch and not the
+    table.  Each part goes to a folder of its own and becomes part of the table with the
+    commit that records how far it reaches.  A run that stops part-way leaves at most an
+    unlisted folder, and the next run continues after the last commit, whatever its number
+    of batches and however much the log has grown.
     """
     ratings = spark.read.schema(RATINGS).parquet(table_path(data_dir, "ratings"))
-    rows = ratings.where(valid_rating() & F.col("rated_at").isNotNull()).select(*KEYS, *VALUES, *ORDER)
-    buckets = plan_buckets(ratings, "seq")
-    n = buckets.rows
-    cuts = values_at_positions(ratings, "seq", [n * i // batches + 1 for i in range(1, batches)], buckets=buckets)
-    starts = [buckets.lo] + [cuts[p] for p in sorted(cuts)] + [buckets.hi + 1]
-    total = len(starts) - 1
     target_dir = target_dir or new_work_dir(spark, "latest-ratings")
-
-    base, base_version = None, 0
-    for v in range(total, 0, -1):
-        found = _try_read(spark, f"{target_dir}/base/version={v}")
-        if found is not None:
-            base, base_version = found, v
-            break
-
-    def compact(upto: int):
-        deltas = [spark.read.parquet(f"{target_dir}/delta/batch={b}") for b in range(base_version, upto)]
-        merged = base
-        for d in deltas:
-            merged = d if merged is None else merged.unionByName(d)
-        merged = merge_latest(None, merged, KEYS, ORDER, VALUES)
-        write_table(merged, f"{target_dir}/base/version={upto}")
-        return spark.read.parquet(f"{target_dir}/base/version={upto}"), upto
-
-    for b in range(base_version, total):
-        path = f"{target_dir}/delta/batch={b}"
-        if _try_read(spark, path) is None:
-            batch = rows.where((F.col("seq") >= starts[b]) & (F.col("seq") < starts[b + 1]))
-            write_table(merge_latest(None, batch, KEYS, ORDER, VALUES), path)
-        if b + 1 - base_version >= compact_every:
-            base, base_version = compact(b + 1)
-    if base_version < total:
-        base, base_version = compact(total)
-    if base is None:
+    parts = _current_parts(spark, target_dir)
+    version = parts[-1].version if parts else 0
+
+    def add(kind: str, rows: DataFrame, through: int) -> None:
+        nonlocal version, parts
+        version += 1
+        path = f"{target_dir}/parts/{kind}-{version}-{uuid.uuid4().hex[:12]}"
+        write_table(merge_latest(None, rows, KEYS, ORDER, VALUES), path)
+        _commit(spark, target_dir, kind, through, version, path)
+        parts = [*([] if kind == "base" else parts), Row(kind=kind, through=through, version=version, path=path)]
+
+    def stored() -> DataFrame:
+        return spark.read.parquet(*[p.path for p in parts]).select(*KEYS, *VALUES, *ORDER)
+
+    new = ratings if not parts else ratings.where(F.col("seq") > F.lit(parts[-1].through))
+    low, high = new.agg(F.min("seq"), F.max("seq")).first()
+    if low is not None:
+        rows = new.where(valid_rating() & F.col("rated_at").isNotNull()).select(*KEYS, *VALUES, *ORDER)
+        width = (high - low) // batches + 1
+        for start in range(low, high + 1, width):
+            end = min(start + width - 1, high)
+            add("delta", rows.where(F.col("seq").between(start, end)), end)
+            if len(parts) > compact_every:
+                add("base", stored(), end)
+    if len(parts) > 1:
+        add("base", stored(), parts[-1].through)
+    if not parts:
         return spark.createDataFrame([], "user_id long, movie_id long, rating int, rated_at long, seq long")
-    return base.select(*KEYS, *VALUES, *ORDER)
+    return stored()
 
 
 UPSERT_LATEST_RATINGS_SQL = """

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.fields import AMOUNT_TYPE, is_decimal_text, parse_decimal, split_on
-from kestrel.functions.numbers import round_amount
+from kestrel.functions.exact import exact_sums, rounded_total, total_order
+from kestrel.functions.fields import is_decimal_text, split_on
 from kestrel.sources.tables import read_table
 
 
@@ -31,9 +31,9 @@ def spend_by_customer(lines: DataFrame) -> DataFrame:
     """``(customer, total)`` largest unrounded total first, ties by customer; ``total``
     rounded half to even to cents after the exact sum."""
     fields = order_fields_of(lines).where("parsed")
-    sums = fields.groupBy("customer").agg(F.sum(parse_decimal("amount_text", AMOUNT_TYPE)).alias("_sum"))
-    ordered = sums.orderBy(F.col("_sum").desc(), F.col("customer").asc())
-    return ordered.select("customer", round_amount("_sum", 2).cast("double").alias("total"))
+    sums = fields.groupBy("customer").agg(*exact_sums("amount_text"))
+    ordered = sums.orderBy(*[c.desc() for c in total_order()], F.col("customer").asc())
+    return ordered.select("customer", rounded_total().alias("total"))
 
 
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:

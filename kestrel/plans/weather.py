@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.fields import is_decimal_text, split_on
+from kestrel.functions.exact import exact_sums, nearest_double
+from kestrel.functions.fields import field, is_decimal_text, split_on
 from kestrel.operators.aggregate import max_by_key
 from kestrel.operators.analyses import station_minimum
 from kestrel.sources.sinks import write_table
@@ -106,10 +107,10 @@ SELECT count(DISTINCT station) AS stations, count(*) AS readings,
 
 def station_precipitation_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum and count of PRCP readings per station."""
-    r = _readings(spark, data_dir).where(F.col("kind") == "PRCP")
-    # summed as exact decimals, so the total does not depend on the order of the rows
-    exact = F.col("reading").cast("decimal(38,12)")
-    return r.groupBy("station").agg(F.sum(exact).cast("double").alias("total"), F.count(F.lit(1)).alias("n"))
+    lines = parse_weather(read_table(spark, data_dir, "weather_lines")).where("parsed AND kind = 'PRCP'")
+    # summed exactly from the text, so the total does not depend on the order of the rows
+    sums = lines.groupBy("station").agg(*exact_sums(field("value", ",", 3)), F.count(F.lit(1)).alias("n"))
+    return sums.select("station", nearest_double().alias("total"), "n")
 
 
 STATION_PRECIPITATION_TOTAL_SQL = _PARSED_SQL + """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,3 +43,16 @@ def read_table(
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when there is no such path.
+
+    Any other failure, such as a damaged or unreadable folder, is raised.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

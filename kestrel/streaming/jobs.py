@@ -20,8 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.fields import AMOUNT_TYPE, parse_decimal
-from kestrel.functions.numbers import round_amount
+from kestrel.functions.exact import GROUPS, exact_sums, rounded_total
 from kestrel.functions.text import tokenize_words
 from kestrel.operators.joins import lookup_join
 from kestrel.operators.positions import running_max_before
@@ -30,6 +29,7 @@ from kestrel.plans.ingest import split_valid
 from kestrel.plans.orders import order_fields_of
 from kestrel.plans.weather import parse_weather, skip_reason
 from kestrel.sources.schemas import LINES, RATINGS
+from kestrel.sources.tables import read_if_exists
 from kestrel.streaming.state import (
     file_stream, latest_per_key, merged_result, read_batches, run_until_caught_up, write_batch,
 )
@@ -87,8 +87,9 @@ def daily_rating_stream(
     frontier_root = f"{work_dir}/frontier"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, frontier_root, "seen long")
-        carried = earlier.where(F.col("batch") < batch_id).agg(F.max("seen")).first()[0]
+        # each batch stores the greatest time up to its end, so the last one tells all
+        before_this = read_if_exists(spark, f"{frontier_root}/batch={batch_id - 1}")
+        carried = before_this.first()["seen"] if before_this is not None else None
         timed = batch.select("seq", "rated_at").where(F.col("rated_at").isNotNull()).persist()
         marked = running_max_before(timed, "seq", "rated_at", "_before")
         before = F.greatest(F.col("_before"), F.lit(carried)) if carried is not None else F.col("_before")
@@ -110,9 +111,10 @@ def daily_rating_stream(
 def customer_spend_stream(spark: SparkSession, input_dir: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Running exact spend per customer, rounded half to even to cents when read."""
     fields = order_fields_of(file_stream(spark, input_dir, LINES, files_per_batch)).where("parsed")
-    sums = fields.groupBy("customer").agg(F.sum(parse_decimal("amount_text", AMOUNT_TYPE)).alias("total"))
-    latest = _updates_job(spark, sums, work_dir, ["customer"], ["total"], "customer string, total decimal(38,12)")
-    return latest.select("customer", round_amount("total", 2).cast("double").alias("total"))
+    sums = fields.groupBy("customer").agg(*exact_sums("amount_text"))
+    kinds = ", ".join(f"{name} decimal(38,0)" for name in GROUPS)
+    latest = _updates_job(spark, sums, work_dir, ["customer"], GROUPS, f"customer string, {kinds}")
+    return latest.select("customer", rounded_total().alias("total"))
 
 
 def station_minimum_stream(

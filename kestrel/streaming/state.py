@@ -10,13 +10,15 @@ merging the batch folders with an associative merge (latest value, sum or minimu
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from kestrel.sources.tables import read_if_exists
+
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files arriving in ``path``, oldest first."""
@@ -33,10 +35,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All batch folders under ``root`` with a ``batch`` column; empty when none yet."""
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, batch long")
+    found = read_if_exists(spark, root)
+    return found if found is not None else spark.createDataFrame([], f"{schema}, batch long")
 
 
 def latest_per_key(updates: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -45,19 +45,6 @@ def latest_per_key(updates: DataFrame, keys: Sequence[str], values: Sequence[str
     return updates.groupBy(*keys).agg(win).select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values])
 
 
-def _folder_values(df: DataFrame | None, name: str) -> set[int]:
-    """Values of a ``<name>=<value>`` folder level among the files behind ``df``, read
-    from the file listing without running a job."""
-    if df is None:
-        return set()
-    found = set()
-    for path in df.inputFiles():
-        for part in path.split("/"):
-            if part.startswith(name + "="):
-                found.add(int(part[len(name) + 1:]))
-    return found
-
-
 def merged_result(
     spark: SparkSession,
     root: str,
@@ -70,27 +57,25 @@ def merged_result(
     sum or minimum).
 
     Once ``compact_every`` batches have arrived since the last snapshot, the merged
-    result is written as ``<root>/snapshot/upto=<batch>``; later reads merge that
-    snapshot with newer batches only, so reading stays proportional to the state rather
-    than to the stream's whole history.
+    result is written as ``<root>/snapshot/upto=<batch>`` and noted in ``<root>/snapshots``;
+    later reads open that snapshot and the batches after it only, so reading stays
+    proportional to the state rather than to the stream's whole history.
     """
-    updates = read_batches(spark, f"{root}/updates", schema)
-    try:
-        snapshots = spark.read.parquet(f"{root}/snapshot")
-    except AnalysisException:
-        snapshots = None
-    uptos = _folder_values(snapshots, "upto")
-    last = max(uptos) if uptos else None
-    newer_ids = {b for b in _folder_values(updates, "batch") if last is None or b > last}
-    newer = updates if last is None else updates.where(F.col("batch") > F.lit(last))
-    parts = newer
-    if last is not None:
-        base = snapshots.where(F.col("upto") == F.lit(last)).drop("upto").withColumn("batch", F.lit(last).cast("long"))
-        parts = base.unionByName(newer)
-    result = merge(parts)
-    if len(newer_ids) >= compact_every:
-        path = f"{root}/snapshot/upto={max(newer_ids)}"
+    noted = read_if_exists(spark, f"{root}/snapshots")
+    last = noted.agg(F.max("upto")).first()[0] if noted is not None else None
+    parts = [] if last is None else [spark.read.parquet(f"{root}/snapshot/upto={last}").withColumn("batch", F.lit(last).cast("long"))]
+    # micro-batches are numbered without gaps
+    newest = -1 if last is None else last
+    while (batch := read_if_exists(spark, f"{root}/updates/batch={newest + 1}")) is not None:
+        newest += 1
+        parts.append(batch.withColumn("batch", F.lit(newest).cast("long")))
+    if not parts:
+        return merge(spark.createDataFrame([], f"{schema}, batch long"))
+    result = merge(reduce(DataFrame.unionByName, parts))
+    if newest - (-1 if last is None else last) >= compact_every:
+        path = f"{root}/snapshot/upto={newest}"
         result.write.mode("overwrite").parquet(path)
+        spark.createDataFrame([(newest,)], "upto long").coalesce(1).write.mode("append").parquet(f"{root}/snapshots")
         return spark.read.parquet(path)
     return result
 

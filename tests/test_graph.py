@@ -3,6 +3,7 @@
 Every row and line in this file is made up for the tests.
 """
 
+import random
 
 from kestrel.operators import graph
 
@@ -70,3 +71,15 @@ def test_components(spark):
     g = graph.Graph(vertices, graph.canonical_edges(pairs, "src", "dst"))
     got = {r.id: r.component for r in graph.connected_components(g).collect()}
     assert got == {1: 1, 2: 2, 7: 2, 8: 2, 9: 2, 3: 3, 10: 3, 4: 4, 5: 5, 6: 5}
+
+
+def test_components_of_a_long_shuffled_path_take_few_rounds(spark, monkeypatch):
+    n, writes = 5_000, []
+    write = graph._materialize
+    monkeypatch.setattr(graph, "_materialize", lambda spark, df, path: writes.append(path) or write(spark, df, path))
+    ids = list(range(n))
+    random.Random(1).shuffle(ids)
+    edges = spark.createDataFrame([*zip(ids, ids[1:]), (ids[3], ids[3]), (n + 5, n + 9)], "a long, b long")
+    labels = {r.id: r.component for r in graph.component_labels(edges).collect()}
+    assert labels == {**{i: 0 for i in ids}, n + 5: n + 5, n + 9: n + 5}
+    assert sum("/round=" in path for path in writes) <= 24

@@ -29,8 +29,9 @@ def test_latin1_lookup_last_line_wins(spark, scratch):
     named = ranking.sort_by_measure(lookup_join(facts, lookup, "id", ["title"]), "count", True, ["id"])
     assert [tuple(r) for r in named.collect()] == [(2, 1, '"Q" z'), (1, 2, "Café")]
     missing = spark.createDataFrame([(9,)], "id long")
-    with pytest.raises(Exception):
-        lookup_join(missing, lookup, "id", ["title"]).collect()
+    for act in (lambda df: df.collect(), lambda df: df.count(), lambda df: df.select("id").collect()):
+        with pytest.raises(Exception, match="no lookup row for id = 9"):
+            act(lookup_join(missing, lookup, "id", ["title"]))
     assert lookup_join(missing, lookup, "id", ["title"], on_missing="null").first().title is None
 
 

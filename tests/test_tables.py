@@ -101,13 +101,49 @@ def test_job_matches_sql(spark, tables, job, sql):
     assert _bag(got.collect()) == _bag(want.fetchall())
 
 
-def test_upsert_resumes_without_doubling(spark, tables, scratch):
-    folder, con = tables
-    target = os.path.join(scratch, "latest")
-    first = ingest.upsert_latest_ratings(spark, folder, target, batches=3)
-    again = ingest.upsert_latest_ratings(spark, folder, target, batches=3)
-    want = _bag(con.execute(ingest.UPSERT_LATEST_RATINGS_SQL).fetchall())
-    assert _bag(first.collect()) == want and _bag(again.collect()) == want
+def _log(spark, folder, rows):
+    """Write made-up ratings as a log folder."""
+    df = spark.createDataFrame(rows, "seq long, user_id long, movie_id long, rating int, rated_at long")
+    df.write.mode("overwrite").parquet(os.path.join(folder, "ratings.parquet"))
+
+
+def _latest(rows):
+    best = {}
+    for seq, user, movie, rating, at in rows:
+        if at is not None and rating is not None and 1 <= rating <= 5:
+            best[user, movie] = max(best.get((user, movie), (-1,)), (at, seq, rating))
+    return {k: (v[2], v[0], v[1]) for k, v in best.items()}
+
+
+def test_upsert_merges_a_growing_log_and_survives_a_stop(spark, scratch, monkeypatch):
+    rows = [(i * 3, i % 7, i % 5, i % 7, None if i % 11 == 0 else 1000 - i * (i % 3)) for i in range(160)]
+    folder, target = os.path.join(scratch, "log"), os.path.join(scratch, "latest")
+
+    def check(upto, batches):
+        _log(spark, folder, rows[:upto])
+        got = ingest.upsert_latest_ratings(spark, folder, target, batches=batches, compact_every=2)
+        assert {(r.user_id, r.movie_id): (r.rating, r.rated_at, r.seq) for r in got.collect()} == _latest(rows[:upto])
+
+    check(40, 3)
+    check(80, 5)
+    check(80, 2)
+
+    # stop after a part is written and before it is committed
+    commit, calls = ingest._commit, []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        commit(*args)
+
+    _log(spark, folder, rows[:120])
+    monkeypatch.setattr(ingest, "_commit", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.upsert_latest_ratings(spark, folder, target, batches=4, compact_every=2)
+    monkeypatch.setattr(ingest, "_commit", commit)
+    check(160, 3)
+
 
 
 def test_sorted_results_keep_their_order(spark, tables):

@@ -3,10 +3,13 @@
 Every row and line in this file is made up for the tests.
 """
 
+from decimal import ROUND_HALF_EVEN, Decimal, localcontext
+
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.functions import fields
+from kestrel.functions.exact import exact_sums, nearest_double, rounded_total
 from kestrel.functions.numbers import format_label, round_amount
 from kestrel.functions.text import tokenize_literal, tokenize_words
 from kestrel.plans.orders import spend_by_customer
@@ -115,3 +118,22 @@ def test_small_aggregates_and_joins(spark):
     spend = spark.createDataFrame([("7", "0.105"), ("7", "0.100"), ("07", "5")], "c string, a string").select(
         "c", F.col("a").cast("decimal(10,3)").alias("a"))
     assert [(r.c, float(r.total)) for r in analyses.customer_spend(spend, "c", "a").collect()] == [("07", 5.0), ("7", 0.2)]
+
+
+def test_sums_of_long_decimals_are_exact(spark):
+    amounts = ["0.0050000000000001", "123456789012345678901234567", "-0.005", "0.015", "0.025", "-0.025", "1.5", "-7", "007.10",
+               "-123456789012345678.999999999999999999999", "0." + "0" * 35 + "1"]
+    rows = [(i % k, a) for k in (1, 3, 11) for i, a in enumerate(amounts)]
+    rows = [(f"{k}", a) for k, a in rows]
+    want = {}
+    with localcontext() as exact:
+        exact.prec = 90
+        for k, a in rows:
+            want[k] = want.get(k, Decimal(0)) + Decimal(a)
+        rounded = {k: float(v.quantize(Decimal("0.01"), ROUND_HALF_EVEN)) for k, v in want.items()}
+    sums = spark.createDataFrame(rows, "k string, a string").groupBy("k").agg(*exact_sums("a"))
+    got = sums.select("k", rounded_total().alias("r"), nearest_double().alias("d")).collect()
+    assert {r.k: r.r for r in got} == rounded
+    assert {r.k: r.d for r in got} == {k: float(v) for k, v in want.items()}
+    with pytest.raises(Exception, match="too many digits"):
+        spark.createDataFrame([("1" * 40,)], "a string").agg(*exact_sums("a")).collect()
