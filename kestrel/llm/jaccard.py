@@ -5,7 +5,8 @@ similar enough must agree within short prefixes of that order.  Rare shingles in
 are indexed one by one.  Frequent shingles would bring together everything that shares a
 common passage, so they are dealt into classes, the prefix is extended, and only pairs of
 shingles of one class are indexed: similar sets still share such a pair.  Pairs of documents
-that meet in the index are verified on their full texts.
+that meet in the index are first held against small profiles of their sets, which show how
+much the two can share at most, and what remains is verified on the full texts.
 
 Documents with equal sets are one node from the start.  Each index entry is first compared
 with one central member, and afterwards only members of different components are compared
@@ -32,6 +33,8 @@ SIMILARITY = 75
 #: A shingle is frequent when about this share of the documents hold it, and at least LEAST_FREQUENT.
 FREQUENT_SHARE = 0.001
 LEAST_FREQUENT = 30
+#: Up to so many ids of verified documents are sent to the tasks that read the texts; more are joined.
+BROADCAST_IDS = 1_000_000
 _SLICE_BYTES = 1 << 22
 
 
@@ -52,8 +55,20 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
+def profile(shingles: np.ndarray) -> bytes | None:
+    """How many shingles fall into each of 2, 4, 8 ... hash classes, about three to a class."""
+    counts = np.bincount((shingles & np.uint64((1 << (len(shingles) // 4).bit_length()) - 1)).astype(np.int64), minlength=1 << (len(shingles) // 4).bit_length())
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
+
+
+def most_shared(a: bytes, b: bytes) -> int:
+    """The most shingles that two sets with these profiles can have in common."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    return int(np.minimum(x, y.reshape(-1, len(x)).sum(axis=0)).sum())
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size and key of each document; the first row of a slice also carries its common shingles."""
+    """Size, key and profile of each document's set; a slice's first row also carries its common shingles."""
     for batch in batches:
         ids = batch.column("doc_id")
         for at, sets in _documents(batch.column("text")):
@@ -64,9 +79,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nothing = [None] * (len(sets) - 1)
             yield pa.RecordBatch.from_arrays([
                 ids.slice(at, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()),
+                pa.array([profile(s) if len(s) else None for s in sets], pa.binary()),
                 pa.array([values[common].view(np.int64), *nothing], pa.list_(pa.int64())),
                 pa.array([counts[common], *nothing], pa.list_(pa.int64())),
-            ], names=["doc_id", "n_shingles", "key", "common", "counts"])
+            ], names=["doc_id", "n_shingles", "key", "profile", "common", "counts"])
 
 
 def signatures(shingles: np.ndarray, frequent: np.ndarray, similarity: int = SIMILARITY) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,8 +160,28 @@ def _possible(a: str, b: str) -> Column:
     return (100 + SIMILARITY) * left >= SIMILARITY * (F.col(f"{a}.n").cast("long") + F.col(f"{b}.n"))
 
 
-def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _plausible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` of set keys whose profiles do not rule out that they are similar."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, x, y, sizes = (batch.column(c).to_pylist() for c in ("a", "b", "profile_a", "profile_b", "sizes"))
+            fits = [p is None or q is None or (100 + SIMILARITY) * most_shared(p, q) >= SIMILARITY * n for p, q, n in zip(x, y, sizes)]
+            yield pa.RecordBatch.from_pydict({"a": a, "b": b}, pa.schema([("a", pa.int64()), ("b", pa.int64())])).filter(pa.array(fits, pa.bool_()))
+
+    side = lambda c: nodes.select(F.col("key").alias(c), F.col("profile").alias(f"profile_{c}"), F.col("n_shingles").alias(f"n_{c}"))
+    return (
+        pairs.join(side("a"), "a").join(side("b"), "b").withColumn("sizes", F.col("n_a") + F.col("n_b"))
+        .select("a", "b", "profile_a", "profile_b", "sizes").mapInArrow(compare, "a bigint, b bigint")
+    )
+
+
+def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of set keys whose shingle sets are similar enough."""
+    pairs = materialize(_plausible(pairs, nodes), "plausible-pairs")
+    used = materialize(pairs.select("a").unionAll(pairs.select("b")).distinct().join(nodes.withColumnRenamed("key", "a"), "a").select(F.col("a").alias("key"), "doc_id"), "verified-ids")
+    texts = docs.select("doc_id", "text").join(F.broadcast(used) if used.count() <= BROADCAST_IDS else used, "doc_id")
+    texts = materialize(texts.select("key", "text").dropDuplicates(["key"]), "verified-texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,7 +211,7 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     described = materialize(
         docs.select("doc_id", "text").mapInArrow(
-            _describe, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, key bigint, common array<bigint>, counts array<bigint>"
+            _describe, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, key bigint, profile binary, common array<bigint>, counts array<bigint>"
         ),
         "shingle-sets",
     )
@@ -186,7 +222,6 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     )
     entries = _index(docs, frequent["common"].to_numpy().view(np.uint64))
     # most rare shingles occur in one set only; what is left after this is small
-    key = F.col("key")
     rare = (
         entries.where("NOT is_pair").selectExpr("signature", "key", "n", "position")
         .withColumns({"low": F.expr("min(key) OVER (PARTITION BY signature)"), "high": F.expr("max(key) OVER (PARTITION BY signature)")})
@@ -195,9 +230,8 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     shared = materialize(
         rare.unionByName(entries.where("is_pair").select(*rare.columns)).dropDuplicates(["signature", "key"]), "shared-entries"
     )
-    nodes = described.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    used = shared.select("key").distinct().join(nodes, "key")
-    texts = materialize(docs.select("doc_id", "text").join(used, "doc_id").select("key", "text").dropDuplicates(["key"]), "candidate-texts")
+    first = described.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    nodes = materialize(described.join(first, ["key", "doc_id"]).select("key", "doc_id", "n_shingles", "profile").dropDuplicates(["key"]), "distinct-sets")
 
     # the member with the fewest shingles before the entry is closest to what the others share
     center = shared.groupBy("signature").agg(F.min(F.struct("position", "n", "key")).alias("c")).select("signature", "c.*")
@@ -206,13 +240,13 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
         .select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")).distinct(),
         "central-pairs",
     )
-    links = materialize(_verify(tried, texts), "central-links")
+    links = materialize(_verify(tried, nodes, docs), "central-links")
     rest = materialize(_pairs_between(shared, component_labels(links)).join(tried, ["a", "b"], "left_anti"), "other-pairs")
-    links = materialize(links.unionByName(_verify(rest, texts)), "links")
+    links = materialize(links.unionByName(_verify(rest, nodes, docs)), "links")
 
     labels = component_labels(links).withColumnRenamed("id", "key")
     degrees = links.select("a").unionAll(links.select("b")).groupBy(F.col("a").alias("key")).agg(F.count("*").alias("links"))
-    members = nodes.join(labels, "key", "left").select("key", "doc_id", F.coalesce("component", "key").alias("component"))
+    members = nodes.select("key", "doc_id").join(labels, "key", "left").select("key", "doc_id", F.coalesce("component", "key").alias("component"))
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     classes = members.join(smallest, "component").join(degrees, "key", "left").select("key", "component_id", "links")
     return described.join(classes, "key", "left").select(

@@ -167,38 +167,46 @@ def worst_stretch(word_scores: np.ndarray, first: np.ndarray, stretch: int = STR
     return 100 * worst / np.clip(words, 1, stretch)
 
 
-def score_toxicity(docs: DataFrame, model: OrdinalModel | None, keep: list[str] | None = None) -> DataFrame:
-    """``severity`` (most likely grade), ``expected_severity`` and ``toxic`` for every row.
+def _severity(column: pa.Array, model: OrdinalModel | None) -> tuple[np.ndarray, np.ndarray]:
+    """Most likely grade and expected severity of each text."""
+    if model is None or not len(column):
+        return np.zeros(len(column), np.int32), np.zeros(len(column))
+    features, first = _word_features(column, len(model.weights))
+    chances = model.grade_probabilities(worst_stretch(model.weights[features].sum(axis=0, dtype=np.float64), first))
+    chances[np.diff(first) == 0] = np.eye(chances.shape[1])[0]
+    return chances.argmax(axis=1).astype(np.int32), chances @ np.arange(chances.shape[1])
 
-    ``keep`` names the input columns to carry along (default ``doc_id``).  The whole text
-    counts.  Null and empty texts, and all rows without a model, have severity 0.
+
+def score_toxicity(docs: DataFrame, model: OrdinalModel | None) -> DataFrame:
+    """``doc_id, severity, expected_severity, toxic`` for every row of ``docs`` (``doc_id, text``).
+
+    ``severity`` is the most likely grade.  The whole text counts.  Null and empty texts, and
+    all rows without a model, have severity 0.
     """
-    keep = keep or ["doc_id"]
     # proven size: one float for each of the FEATURES weights
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = shared.value
         for batch in batches:
-            n = batch.num_rows
-            grade, expected = np.zeros(n, np.int32), np.zeros(n)
-            if fitted is not None and n:
-                features, first = _word_features(batch.column("_text"), len(fitted.weights))
-                words = np.diff(first)
-                chances = fitted.grade_probabilities(worst_stretch(fitted.weights[features].sum(axis=0, dtype=np.float64), first))
-                chances[words == 0] = np.eye(chances.shape[1])[0]
-                grade = chances.argmax(axis=1).astype(np.int32)
-                expected = chances @ np.arange(chances.shape[1])
-            columns = [batch.column(i) for i in range(len(keep))]
+            grade, expected = _severity(batch.column("text"), shared.value)
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(grade), pa.array(expected), pa.array(expected >= TOXIC_FROM)],
-                names=[*keep, "severity", "expected_severity", "toxic"],
+                [batch.column("doc_id"), pa.array(grade), pa.array(expected), pa.array(expected >= TOXIC_FROM)],
+                names=["doc_id", "severity", "expected_severity", "toxic"],
             )
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
-    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(
-        score, f"{fields}, severity int, expected_severity double, toxic boolean"
-    )
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, severity int, expected_severity double, toxic boolean")
+
+
+def drop_toxic(docs: DataFrame, model: OrdinalModel | None) -> DataFrame:
+    """``docs`` without toxic rows; all columns stay and nothing is shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_severity(batch.column("text"), shared.value)[1] < TOXIC_FROM))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
