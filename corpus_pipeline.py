@@ -11,19 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm import toxicity
 from kestrel.llm.decontamination import drop_contaminated
 from kestrel.llm.jaccard import link_near_duplicates
 from kestrel.llm.mixing import mix_sources
 from kestrel.llm.sharding import shard_documents
-from kestrel.llm.toxicity import fit_toxicity, score_toxicity
 from kestrel.sources.tables import read_table
 from kestrel.sources.workspace import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without toxic language."""
-    model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model, docs.columns).where("NOT toxic").select(*docs.columns)
+    labels = read_table(spark, sf_dir, "labels")
+    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(read_table(spark, sf_dir, "documents"), labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +39,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it: not at all, once or twice."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.col("source").alias("_source"), "copies")
-    taken = docs.join(copies, F.col("source").eqNullSafe(F.col("_source")) & docs["doc_id"].eqNullSafe(copies["doc_id"])).drop(copies["doc_id"])
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    copies = mix_sources(docs).where("copies > 0").select("doc_id", "source", "copies")
+    same = docs["source"].eqNullSafe(copies["source"]) & docs["doc_id"].eqNullSafe(copies["doc_id"])
+    own = [docs[c] for c in docs.columns]
+    return docs.join(copies, same).select(*own, F.explode(F.array_repeat(F.lit(1), copies["copies"])).alias("_copy")).select(*own)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ need not sit in one task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -223,6 +224,34 @@ def degrees_of_separation(g: Graph, source: int, target: int) -> DataFrame:
     return ask.join(hit, "target", "left").select("source", "target", "distance")
 
 
+def pair_distances(g: Graph, pairs: DataFrame) -> DataFrame:
+    """``pairs`` with ``distance``: hops between ``source`` and ``target``.
+
+    All sources are searched at once, a level at a time; each level is written and compared
+    with the two before it only.  NULL for unconnected pairs, and for NULLs and ids that are
+    no vertices.
+    """
+    spark = g.vertices.sparkSession
+    work = new_work_dir(spark, "pair-distances")
+    g = written(g, work)
+    arcs = arcs_both_ways(g)
+    sources = pairs.select(F.col("source").alias("id")).distinct().join(g.vertices, "id")
+    last = _materialize(spark, sources.select(F.col("id").alias("source"), "id"), f"{work}/level=0")
+    before, depth = last.limit(0), 0
+    asked = pairs.select("source", F.col("target").alias("id")).distinct()
+    found = [asked.join(last, ["source", "id"]).withColumn("distance", F.lit(0))]
+    while last.limit(1).count():
+        depth += 1
+        step = (
+            last.withColumnRenamed("id", "src").join(arcs, "src").select("source", F.col("dst").alias("id")).distinct()
+            .join(last.unionByName(before), ["source", "id"], "left_anti")
+        )
+        before, last = last, _materialize(spark, step, f"{work}/level={depth}")
+        found.append(asked.join(last, ["source", "id"]).withColumn("distance", F.lit(depth)))
+    known = reduce(DataFrame.unionByName, found).withColumnRenamed("id", "target")
+    return pairs.join(known, ["source", "target"], "left").select(*pairs.columns, F.col("distance").cast("int").alias("distance"))
+
+
 def component_labels(edges: DataFrame) -> DataFrame:
     """``(id, component)`` of every vertex that has an edge in ``edges(a, b)``: the smallest id connected to it.
 

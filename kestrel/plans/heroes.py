@@ -213,3 +213,9 @@ HERO_COMPONENT_SIZES_SQL = f"""
 SELECT component, count(*) AS heroes FROM ({HERO_COMPONENTS_SQL}) GROUP BY component
 ORDER BY heroes DESC, component
 """
+
+
+def hero_degree_of_separation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hops between the heroes of each requested pair, NULL when apart, unknown or missing."""
+    pairs = read_table(spark, data_dir, "hero_pairs")
+    return graph.pair_distances(hero_graph(spark, data_dir, parse_once=True), pairs)

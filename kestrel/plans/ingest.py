@@ -16,11 +16,12 @@ import uuid
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.latest import merge_latest
+from kestrel.functions.fields import split_on
+from kestrel.operators.latest import first_occurrences, merge_latest
 from kestrel.operators.ratings import rating_problem, valid_rating
 from kestrel.sources.schemas import RATINGS
 from kestrel.sources.sinks import write_table
-from kestrel.sources.tables import read_if_exists, table_path
+from kestrel.sources.tables import read_if_exists, read_table, table_path
 from kestrel.sources.workspace import new_work_dir
 
 RATING_COLUMNS = [f.name for f in RATINGS.fields]
@@ -129,3 +130,49 @@ SELECT user_id, movie_id, arg_max(rating, (rated_at, seq)) AS rating, max(rated_
        arg_max(seq, (rated_at, seq)) AS seq
 FROM ratings WHERE rating BETWEEN 1 AND 5 AND rated_at IS NOT NULL GROUP BY user_id, movie_id
 """
+
+
+LINE_FIELDS = {"user_id": "bigint", "movie_id": "bigint", "rating": "bigint", "rated_at": "bigint"}
+
+
+def parse_rating_lines(lines: DataFrame) -> DataFrame:
+    """``line_no, value, reason`` and the typed fields of tab-separated rating lines;
+    ``reason`` is NULL for good lines."""
+    parts = F.col("_parts")
+    number = lambda i: F.when(F.get(parts, i).rlike(r"\A-?[0-9]+\z"), F.get(parts, i).try_cast("bigint"))
+    typed = lines.withColumn("_parts", split_on(F.regexp_replace("value", r"\r\z", ""), "\t")).withColumns(
+        {name: number(i) for i, name in enumerate(LINE_FIELDS)}
+    )
+    missing = F.lit(False)
+    for name in LINE_FIELDS:
+        missing = missing | F.col(name).isNull()
+    reason = (
+        F.when(F.size(parts) != len(LINE_FIELDS), "not four fields")
+        .when(missing, "a field is not an integer")
+        .when(~F.col("rating").between(1, 5), "rating is not from 1 to 5")
+    )
+    return typed.withColumn("reason", reason).drop("_parts")
+
+
+def load_rating_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load a raw tab-separated rating log: good lines without repeats become the typed
+    table ``clean``, all others go to ``quarantine`` with their text and the reason."""
+    parsed = parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
+    out_dir = out_dir or new_work_dir(spark, "rating-lines")
+    write_table(parsed.where("reason IS NOT NULL").select("line_no", "value", "reason"), f"{out_dir}/quarantine")
+    good = parsed.where("reason IS NULL").select("line_no", *LINE_FIELDS)
+    first = first_occurrences(good, list(LINE_FIELDS), "line_no").withColumn("rating", F.col("rating").cast("int"))
+    write_table(first, f"{out_dir}/clean")
+    return spark.read.parquet(f"{out_dir}/clean")
+
+
+LOAD_RATING_LINES_SQL = r"""
+WITH p AS (SELECT line_no, string_split(regexp_replace(value, '\r$', ''), chr(9)) AS f FROM rating_lines),
+n AS (SELECT line_no, TRY_CAST(f[1] AS BIGINT) AS user_id, TRY_CAST(f[2] AS BIGINT) AS movie_id,
+             TRY_CAST(f[3] AS BIGINT) AS rating, TRY_CAST(f[4] AS BIGINT) AS rated_at
+      FROM p WHERE len(f) = 4 AND regexp_full_match(f[1], '-?[0-9]+') AND regexp_full_match(f[2], '-?[0-9]+')
+        AND regexp_full_match(f[3], '-?[0-9]+') AND regexp_full_match(f[4], '-?[0-9]+'))
+SELECT min(line_no) AS line_no, user_id, movie_id, CAST(rating AS INTEGER) AS rating, rated_at FROM n
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rated_at IS NOT NULL AND rating BETWEEN 1 AND 5
+GROUP BY user_id, movie_id, rating, rated_at
+"""

@@ -7,7 +7,7 @@ SQL over tables of the same names, for checking the jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import aggregate, analyses, ranking, sketches
@@ -442,3 +442,27 @@ FROM ratings r JOIN cur c ON r.movie_id = c.movie_id, range(1, 20) t(i)
 WHERE r.rating BETWEEN 1 AND 5 AND c.flags[i] = 1
 GROUP BY r.user_id, i
 """
+
+
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month in which users first rated (cohort) and months since then: how many of
+    those users rated, of how many."""
+    timed = _ratings(spark, data_dir, "user_id", "rated_at").where(F.col("rated_at").isNotNull())
+    # one row per user and active month; a bulk account shrinks to its months before the shuffle
+    months = timed.select("user_id", utc_month("rated_at").alias("month")).distinct()
+    cohorts = months.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    after = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    active = cohorts.groupBy("cohort", after.cast("int").alias("months_after")).agg(F.count("*").alias("users"))
+    size = F.max(F.when(F.col("months_after") == 0, F.col("users"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_size", size).withColumn("share", F.col("users") / F.col("cohort_size"))
+
+
+RATER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', CAST(to_timestamp(rated_at) AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month
+           FROM ratings WHERE rated_at IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort FROM m GROUP BY user_id),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT cohort, CAST(datediff('month', cohort, month) AS INTEGER) AS months_after, count(*) AS users, cohort_size,
+       count(*) / cohort_size AS share
+FROM m JOIN c USING (user_id) JOIN s USING (cohort) GROUP BY cohort, months_after, cohort_size
+"""

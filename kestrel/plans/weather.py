@@ -8,11 +8,12 @@ Readings stay in the units stored (tenths), unscaled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.exact import exact_sums, nearest_double
 from kestrel.functions.fields import field, is_decimal_text, split_on
+from kestrel.functions.numbers import format_label
 from kestrel.operators.aggregate import max_by_key
 from kestrel.operators.analyses import station_minimum
 from kestrel.sources.sinks import write_table
@@ -164,3 +165,33 @@ SELECT station, substr(day, 1, 6) AS month,
        max(reading) FILTER (WHERE kind = 'TMAX') AS tmax, count(*) FILTER (WHERE kind = 'TMAX') AS tmax_n
 FROM r WHERE kind IN ('TMAX', 'TMIN') GROUP BY 1, 2
 """
+
+
+def station_temperature_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a station went above all its earlier TMAX or below all its earlier
+    TMIN readings, with a printable label (station, reading as written, unit)."""
+    text = field("value", ",", 3)
+    rows = parse_weather(read_table(spark, data_dir, "weather_lines")).where("parsed AND kind IN ('TMAX', 'TMIN')")
+    # cold records are heat records of the negated readings; of equal readings the first line counts
+    sign = F.when(F.col("kind") == "TMAX", 1.0).otherwise(-1.0)
+    best = F.max(F.struct((F.col("reading") * sign).alias("height"), (-F.col("line_no")).alias("line"), "reading", text.alias("text")))
+    days = rows.groupBy("station", "kind", "day").agg(best.alias("d")).select("station", "kind", "day", "d.*")
+    before = F.max("height").over(
+        Window.partitionBy("station", "kind").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        days.withColumn("before", before).where("before IS NULL OR height > before")
+        .select("station", "kind", "day", "reading", format_label(F.col("station"), " ", F.col("text"), "ºC").alias("label"))
+    )
+
+
+STATION_TEMPERATURE_RECORDS_SQL = _PARSED_SQL.replace("CAST(f[4] AS DOUBLE) AS reading", "CAST(f[4] AS DOUBLE) AS reading, f[4] AS written") + """,
+d AS (SELECT station, kind, day,
+             CASE kind WHEN 'TMAX' THEN max(reading) ELSE min(reading) END AS reading,
+             CASE kind WHEN 'TMAX' THEN arg_min(written, (-reading, line_no)) ELSE arg_min(written, (reading, line_no)) END AS written
+      FROM r WHERE kind IN ('TMAX', 'TMIN') GROUP BY station, kind, day),
+b AS (SELECT *, max(reading) OVER w AS high, min(reading) OVER w AS low FROM d
+      WINDOW w AS (PARTITION BY station, kind ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT station, kind, day, reading, station || ' ' || written || 'ºC' AS label
+FROM b WHERE high IS NULL OR (kind = 'TMAX' AND reading > high) OR (kind = 'TMIN' AND reading < low)
+"""

@@ -20,6 +20,7 @@ DECLARED = {
     "book_lines": schemas.LINES,
     "hero_name_lines": schemas.LINES,
     "hero_graph_lines": schemas.LINES,
+    "rating_lines": schemas.LINES,
 }
 
 

@@ -83,3 +83,11 @@ def test_components_of_a_long_shuffled_path_take_few_rounds(spark, monkeypatch):
     labels = {r.id: r.component for r in graph.component_labels(edges).collect()}
     assert labels == {**{i: 0 for i in ids}, n + 5: n + 5, n + 9: n + 5}
     assert sum("/round=" in path for path in writes) <= 24
+
+
+def test_distances_of_many_pairs(spark):
+    g = graph.graph_from_adjacency(lines(spark, "1 2 3 ", "2 4 ", "4 5 ", "8 9 ", "7 "))
+    asked = [(0, 1, 5), (1, 5, 1), (2, 1, 5), (3, 1, 1), (4, 1, 9), (5, None, 2), (6, 2, None), (7, 77, 77), (8, 1, 77), (9, 8, 9), (10, 7, 7)]
+    got = graph.pair_distances(g, spark.createDataFrame(asked, "pair_id long, source long, target long"))
+    assert {r.pair_id: r.distance for r in got.collect()} == {0: 3, 1: 3, 2: 3, 3: 0, 4: None, 5: None, 6: None, 7: None, 8: None, 9: 1, 10: 0}
+    assert got.columns == ["pair_id", "source", "target", "distance"]

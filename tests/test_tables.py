@@ -36,6 +36,9 @@ CASES = [
     (ratings.user_genre_profile, ratings.USER_GENRE_PROFILE_SQL),
     (ingest.ingest_ratings, ingest.INGEST_RATINGS_SQL),
     (ingest.upsert_latest_ratings, ingest.UPSERT_LATEST_RATINGS_SQL),
+    (ingest.load_rating_lines, ingest.LOAD_RATING_LINES_SQL),
+    (ratings.rater_retention, ratings.RATER_RETENTION_SQL),
+    (weather.station_temperature_records, weather.STATION_TEMPERATURE_RECORDS_SQL),
     (splits.holdout_split_ua, splits.HOLDOUT_SPLIT_UA_SQL),
     (splits.holdout_split_ub, splits.HOLDOUT_SPLIT_UB_SQL),
     (splits.capped_holdout_split, splits.CAPPED_HOLDOUT_SPLIT_SQL),
