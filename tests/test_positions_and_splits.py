@@ -6,6 +6,7 @@ Every row and line in this file is made up for the tests.
 
 import random
 
+from pyspark.sql import functions as F
 
 from kestrel.operators import positions, splits
 from kestrel.operators.latest import first_occurrences, merge_latest, repeated_rows
@@ -153,3 +154,24 @@ def test_sketches_within_their_bounds(spark):
             assert w not in hitters
     for w, n in hitters.items():
         assert abs(n - counts[w]) <= 0.005 * total
+
+
+def test_buckets_hold_few_rows_wherever_values_crowd(spark):
+    crowded = [*range(1_000), 10**15, *range(5_000_000, 5_000_400)]
+    early = [*range(700), *range(10_000, 1_000_000, 9_000)]
+    for values in (crowded, early, [5], [1, 2**62]):
+        df = spark.createDataFrame([(v, v % 3) for v in values], "seq long, k long")
+        buckets = positions.plan_buckets(df, "seq", 50)
+        sizes = df.groupBy(buckets.of("seq").alias("b")).agg(F.count("*").alias("n"), F.max("seq").alias("last")).collect()
+        assert max(r.n for r in sizes) <= 50
+        assert all(r.last <= buckets.end(r.b) for r in sizes)
+        place = {v: i + 1 for i, v in enumerate(sorted(values))}
+        assert {r.seq: r.pos for r in positions.global_position(df, "seq", rows_per_bucket=50).collect()} == place
+        wanted = [1, len(values) // 2, len(values)]
+        found = positions.values_at_positions(df, "seq", wanted, rows_per_bucket=50)
+        assert found == {place[v]: v for v in values if place[v] in wanted}
+        per_key = {}
+        for v in sorted(values):
+            per_key.setdefault(v % 3, []).append(v)
+        got = positions.ordinal_by_key(df, "k", "seq", rows_per_bucket=50).collect()
+        assert all(per_key[r.k][r.ordinal - 1] == r.seq for r in got) and len(got) == len(values)
