@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.words import text_buffer
+from kestrel.operators.joins import broadcast_if_bounded
 from kestrel.sources.tables import read_table
 from kestrel.sources.workspace import materialize
 
@@ -142,7 +143,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     Documents without text are not kept.  Without trusted documents there is no limit and
     every document with text is kept.  Rows that repeat an id are judged each.
     """
-    ids = trusted.select("doc_id").distinct()
+    # sent to the tasks that read the texts while it is known to be small, else joined
+    ids = broadcast_if_bounded(trusted.select("doc_id").distinct())
     counts = materialize(count_sequences(docs.select("doc_id", "text").join(ids, "doc_id")), "sequence-counts")
     scores = materialize(score_perplexity(docs, sequence_probabilities(counts)), "perplexities")
     middle, high = (F.percentile_approx(F.log("perplexity"), q, 10_000) for q in (0.5, QUANTILE))
@@ -150,7 +152,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     known = scores.join(ids, "doc_id").where("perplexity IS NOT NULL")
     overall = known.agg(limit).first()["limit"]
     return (
-        scores.join(known.where("lang IS NOT NULL").groupBy("lang").agg(limit), "lang", "left")
+        scores.join(broadcast_if_bounded(known.where("lang IS NOT NULL").groupBy("lang").agg(limit)), "lang", "left")
         .withColumn("limit", F.coalesce("limit", F.lit(overall).cast("double"), F.lit(float("inf"))))
         .select("doc_id", "lang", "perplexity", "limit", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False)).alias("keep"))
     )
