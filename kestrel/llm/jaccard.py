@@ -8,9 +8,10 @@ shingles of one class are indexed: similar sets still share such a pair.  Pairs
 that meet in the index are first held against small profiles of their sets, which show how
 much the two can share at most, and what remains is verified on the full texts.
 
-Documents with equal sets are one node from the start.  Each index entry is first compared
-with one central member, and afterwards only members of different components are compared
-with each other, so a large group of near copies costs its size and not its square.
+Documents with equal sets are one node from the start.  Signatures with few members give all
+their pairs.  The members of others are first compared with one central member, and afterwards
+only members of different components are compared with each other, so a large group of near
+copies costs its size and not its square.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ SIMILARITY = 75
 #: A shingle is frequent when about this share of the documents hold it, and at least LEAST_FREQUENT.
 FREQUENT_SHARE = 0.001
 LEAST_FREQUENT = 30
+#: Signatures with more members than this go by their central member.
+FEW_MEMBERS = 12
 #: Up to so many ids of verified documents are sent to the tasks that read the texts; more are joined.
 BROADCAST_IDS = 1_000_000
 _SLICE_BYTES = 1 << 22
@@ -225,23 +228,23 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     rare = (
         entries.where("NOT is_pair").selectExpr("signature", "key", "n", "position")
         .withColumns({"low": F.expr("min(key) OVER (PARTITION BY signature)"), "high": F.expr("max(key) OVER (PARTITION BY signature)")})
+        .withColumn("members", F.expr("count(*) OVER (PARTITION BY signature)"))
         .where("low <> high").drop("low", "high")
     )
-    shared = materialize(
-        rare.unionByName(entries.where("is_pair").select(*rare.columns)).dropDuplicates(["signature", "key"]), "shared-entries"
-    )
+    often = entries.where("is_pair").selectExpr("signature", "key", "n", "position", f"{FEW_MEMBERS + 1}L AS members")
+    shared = materialize(rare.unionByName(often).dropDuplicates(["signature", "key"]), "shared-entries")
+    few, many = shared.where(F.col("members") <= FEW_MEMBERS).drop("members"), shared.where(F.col("members") > FEW_MEMBERS).drop("members")
     first = described.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     nodes = materialize(described.join(first, ["key", "doc_id"]).select("key", "doc_id", "n_shingles", "profile").dropDuplicates(["key"]), "distinct-sets")
 
     # the member with the fewest shingles before the entry is closest to what the others share
-    center = shared.groupBy("signature").agg(F.min(F.struct("position", "n", "key")).alias("c")).select("signature", "c.*")
-    tried = materialize(
-        shared.alias("a").join(center.alias("b"), "signature").where((F.col("a.key") != F.col("b.key")) & _possible("a", "b"))
-        .select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")).distinct(),
-        "central-pairs",
-    )
+    center = many.groupBy("signature").agg(F.min(F.struct("position", "n", "key")).alias("c")).select("signature", "c.*")
+    central = many.alias("a").join(center.alias("b"), "signature").where((F.col("a.key") != F.col("b.key")) & _possible("a", "b"))
+    every = few.alias("a").join(few.alias("b"), "signature").where((F.col("a.key") < F.col("b.key")) & _possible("a", "b"))
+    pair = [F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")]
+    tried = materialize(central.select(*pair).unionAll(every.select(*pair)).distinct(), "central-pairs")
     links = materialize(_verify(tried, nodes, docs), "central-links")
-    rest = materialize(_pairs_between(shared, component_labels(links)).join(tried, ["a", "b"], "left_anti"), "other-pairs")
+    rest = materialize(_pairs_between(many, component_labels(links)).join(tried, ["a", "b"], "left_anti"), "other-pairs")
     links = materialize(links.unionByName(_verify(rest, nodes, docs)), "links")
 
     labels = component_labels(links).withColumnRenamed("id", "key")
