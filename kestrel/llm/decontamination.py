@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.words import PUNCTUATION, hash_words, shingle, text_buffer
+from kestrel.llm.words import PUNCTUATION, hash_words, row_slices, shingle, text_buffer
 from kestrel.sources.tables import read_table
 
 LEAST_TILE = 4
@@ -101,6 +101,14 @@ def _matches(
     column: pa.Array, block: BenchmarkBlock, least: int, coverage: float
 ) -> Iterator[tuple[int, int, float, int]]:
     """``(row, item, share of the item covered, longest tile)`` of contaminated rows."""
+    for at, rows in row_slices(column):
+        for row, *match in _matches_in(rows, block, least, coverage):
+            yield at + row, *match
+
+
+def _matches_in(
+    column: pa.Array, block: BenchmarkBlock, least: int, coverage: float
+) -> Iterator[tuple[int, int, float, int]]:
     words, first = hash_words(*text_buffer(column), PUNCTUATION)
     seeds, bounds = shingle(words, first, least)
     if not len(seeds) or not len(block.seeds):

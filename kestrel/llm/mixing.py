@@ -121,20 +121,24 @@ def _take_in_order(ranked: DataFrame, buckets: int) -> DataFrame:
     """Add ``extra`` (0 or 1): the documents taken in rank order up to each source's words.
 
     Bucket sums show in which bucket of ranks a source reaches its words; only that bucket
-    is summed row by row.  Then single further documents whose sizes come closest to what
+    is summed row by row.  Documents larger than what their source lacks are passed over, so
+    that one huge text does not end the draw.  Then single further documents whose sizes come closest to what
     is still missing close the gap.
     """
-    dealt = ranked.withColumn("_bucket", F.floor(F.col("rank") * buckets).cast("int"))
+    lacking = ranked.groupBy("source").agg((F.first("target") - F.sum(F.col("certain") * F.col("size"))).alias("_wanted"))
+    fitting = F.when(F.col("size") <= F.col("_wanted"), F.col("rank"))
+    dealt = (
+        ranked.join(lacking.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+        .withColumn("rank", fitting).withColumn("_bucket", F.floor(F.col("rank") * buckets).cast("int"))
+    )
     sums = dealt.groupBy("source", "_bucket").agg(
         F.sum(F.when(F.col("rank").isNotNull(), F.col("size")).otherwise(0)).alias("_sum"),
-        F.sum(F.col("certain") * F.col("size")).alias("_certain"), F.first("target").alias("_target"),
     )
     source = Window.partitionBy("source")
     upto = source.orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     cuts = (
-        sums.withColumn("_wanted", F.col("_target") - F.sum("_certain").over(source))
-        .withColumn("_before", F.coalesce(F.sum("_sum").over(upto), F.lit(0)))
-        .select(F.col("source").alias("_source"), F.col("_bucket").alias("_at"), "_wanted", "_before", "_sum")
+        sums.withColumn("_before", F.coalesce(F.sum("_sum").over(upto), F.lit(0)))
+        .select(F.col("source").alias("_source"), F.col("_bucket").alias("_at"), "_before", "_sum")
     )
     placed = dealt.join(cuts, F.col("source").eqNullSafe(F.col("_source")) & F.col("_bucket").eqNullSafe(F.col("_at")))
     whole = F.col("_before") + F.col("_sum") <= F.col("_wanted")

@@ -19,7 +19,7 @@ from kestrel.sources.tables import read_table
 from kestrel.sources.workspace import materialize
 
 SHARDS = 8
-ROUNDS = 5
+ROUNDS = 10
 
 
 def shard_documents(

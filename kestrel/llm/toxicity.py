@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.words import PUNCTUATION, hash_words, text_buffer
+from kestrel.llm.words import PUNCTUATION, hash_words, row_slices, text_buffer
 from kestrel.sources.tables import read_table
 
 FEATURES = 1 << 18
@@ -171,9 +171,13 @@ def _severity(column: pa.Array, model: OrdinalModel | None) -> tuple[np.ndarray,
     """Most likely grade and expected severity of each text."""
     if model is None or not len(column):
         return np.zeros(len(column), np.int32), np.zeros(len(column))
-    features, first = _word_features(column, len(model.weights))
-    chances = model.grade_probabilities(worst_stretch(model.weights[features].sum(axis=0, dtype=np.float64), first))
-    chances[np.diff(first) == 0] = np.eye(chances.shape[1])[0]
+    found = []
+    for _, rows in row_slices(column):
+        features, first = _word_features(rows, len(model.weights))
+        chances = model.grade_probabilities(worst_stretch(model.weights[features].sum(axis=0, dtype=np.float64), first))
+        chances[np.diff(first) == 0] = np.eye(chances.shape[1])[0]
+        found.append(chances)
+    chances = np.concatenate(found)
     return chances.argmax(axis=1).astype(np.int32), chances @ np.arange(chances.shape[1])
 
 

@@ -7,6 +7,7 @@ words have equal 64-bit hashes in every process.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -50,6 +51,16 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def row_slices(column: pa.Array, most_bytes: int = 2 * PIECE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """``(first row, rows)`` in slices with a bounded amount of text, or one row each."""
+    _, bounds = text_buffer(column)
+    at = 0
+    while at < len(column):
+        end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + most_bytes, "right")) - 1)
+        yield at, column.slice(at, end - at)
+        at = end
+
+
 def hash_words(
     raw: np.ndarray, bounds: np.ndarray, separators: np.ndarray = WHITE_SPACE, stem: int | None = None
 ) -> tuple[np.ndarray, np.ndarray]:

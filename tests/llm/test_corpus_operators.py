@@ -114,7 +114,7 @@ def test_similar_sets_share_a_signature(share):
         b = np.unique(np.concatenate([b, rng.integers(0, 1 << 62, int(rng.integers(0, 1 + n // 8))).astype(np.uint64)]))
         both = len(np.intersect1d(a, b))
         if len(b) and 100 * both >= 75 * (len(a) + len(b) - both) and both < max(len(a), len(b)):
-            often = lambda s: words.mix(s) < np.uint64(int(share * ((1 << 64) - 1)))
+            often = lambda s: words.mix(s) / 2.0**64 < share
             assert np.intersect1d(jaccard.signatures(a, often(a))[0], jaccard.signatures(b, often(b))[0]).size
 
 
