@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +14,7 @@ def write_splits(
     sort_by: Sequence[str],
     columns: Sequence[str] | None = None,
     mode: str = "overwrite",
+    label: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Write one tab-separated output per value of ``split_cols`` (``<path>/<col>=<value>/``),
     each sorted by ``sort_by``.
@@ -23,11 +24,14 @@ def write_splits(
     files of an output, in name order, hold consecutive key ranges.  A key holding many
     rows is spread over several ranges by the later sort columns.  ``mode="overwrite"``
     replaces output that an earlier run left in ``path``.
+
+    ``label`` adds the split columns, or copies of rows for several splits, after the rows
+    have been partitioned, so that the copies are not shuffled.
     """
     cols = list(columns or [c for c in df.columns if c not in split_cols])
+    placed = df.repartitionByRange(*sort_by)
     (
-        df.select(*cols, *split_cols)
-        .repartitionByRange(*sort_by)
+        (label(placed) if label else placed).select(*cols, *split_cols)
         .sortWithinPartitions(*split_cols, *sort_by)
         .write.mode(mode)
         .partitionBy(*split_cols)

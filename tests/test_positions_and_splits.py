@@ -112,7 +112,7 @@ def test_capped_holdout_operator_keeps_ordinals(spark):
     out = splits.capped_holdout_split(df, "key", "pos", 2, 3, 3)
     got = {r.pos: (r.ordinal, r.split) for r in out.collect()}
     assert {p for p, (_, s) in got.items() if s == "test"} == {3, 4, 5}
-    assert got[3][0] == 2 and got[1][0] is None
+    assert {p: o for p, (o, _) in got.items()} == {1: 1, 2: 1, 3: 2, 4: 3, 5: 2, 6: 1, 7: 3}
 
 
 def test_ordinals_with_a_hot_null_key(spark):
