@@ -25,7 +25,7 @@ from kestrel.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: White space that the split pattern cannot work off in one piece.
-_LONG_GAP = re.compile("[\t-\r \x85\xa0  -     　]{20000,}")
+_LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{20000,}")
 
 
 class ByteTokenizer:
