@@ -92,19 +92,14 @@ def arcs_both_ways(g: Graph) -> DataFrame:
     )
 
 
-def adjacency_lists(g: Graph, spread: int = 16) -> DataFrame:
+def adjacency_lists(g: Graph) -> DataFrame:
     """``(id, neighbors)``: each vertex's neighbours ascending, empty when isolated.
 
-    A hub's neighbours are first gathered and sorted in ``spread`` pieces by the
-    neighbour's hash, then the sorted pieces are merged, so sorting a hub's list is
-    spread over tasks; the final list of a vertex is by definition one row.
+    A vertex's list is one row, so one task gathers and sorts it; tasks that read the arcs
+    send it partial lists.
     """
-    arcs = arcs_both_ways(g)
-    pieces = arcs.groupBy("src", (F.abs(F.hash("dst")) % spread).alias("_s")).agg(
-        F.collect_list("dst").alias("_l")
-    )
-    lists = pieces.groupBy("src").agg(F.array_sort(F.flatten(F.collect_list("_l"))).alias("neighbors"))
-    out = g.vertices.join(lists.withColumnRenamed("src", "id"), "id", "left")
+    lists = arcs_both_ways(g).groupBy(F.col("src").alias("id")).agg(F.array_sort(F.collect_list("dst")).alias("neighbors"))
+    out = g.vertices.join(lists, "id", "left")
     return out.select("id", F.coalesce("neighbors", F.array().cast("array<bigint>")).alias("neighbors"))
 
 
