@@ -10,8 +10,9 @@ much the two can share at most, and what remains is verified on the full texts.
 
 Documents with equal sets are one node from the start.  Signatures with few members give all
 their pairs.  The members of others are first compared with one central member, and afterwards
-only members of different components are compared with each other, so a large group of near
-copies costs its size and not its square.
+only members of different components are compared with each other, which finds the components
+without comparing all members of a large group of near copies.  Similar sets always lie in one
+component, so the links inside such a group are then counted block by block of its members.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ FREQUENT_SHARE = 0.001
 LEAST_FREQUENT = 30
 #: Signatures with more members than this go by their central member.
 FEW_MEMBERS = 12
+#: Members of a component are compared in blocks of about so many sets and shingles.
+BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 20
 #: Up to so many ids of verified documents are sent to the tasks that read the texts; more are joined.
 BROADCAST_IDS = 1_000_000
 _SLICE_BYTES = 1 << 22
@@ -207,8 +210,8 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Two documents are linked when their sets of ``WORDS``-word shingles are similar by
     ``SIMILARITY``; ``component_id`` is the smallest id that links reach, the document's own
-    included.  ``links`` counts the similar sets found for the document's set, without those
-    already known to be in its component.  Words are runs without ASCII white space, A-Z
+    included.  ``links`` counts all other sets that are similar to the document's set; documents
+    with equal sets count as one.  Words are runs without ASCII white space, A-Z
     lower-cased; a text with fewer words is one shingle.  Null texts and texts without words
     have no shingles and no links.  Rows that repeat an id are linked by their texts.
     """
@@ -248,7 +251,9 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     links = materialize(links.unionByName(_verify(rest, nodes, docs)), "links")
 
     labels = component_labels(links).withColumnRenamed("id", "key")
-    degrees = links.select("a").unionAll(links.select("b")).groupBy(F.col("a").alias("key")).agg(F.count("*").alias("links"))
+    found = links.select("a").unionAll(links.select("b")).groupBy(F.col("a").alias("key")).agg(F.count("*").alias("found"))
+    counted = materialize(_count_links(_partly_compared(many, labels), labels, nodes, docs), "counted-links")
+    degrees = found.join(counted, "key", "left").select("key", F.coalesce("links", "found").alias("links"))
     members = nodes.select("key", "doc_id").join(labels, "key", "left").select("key", "doc_id", F.coalesce("component", "key").alias("component"))
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     classes = members.join(smallest, "component").join(degrees, "key", "left").select("key", "component_id", "links")
@@ -257,6 +262,56 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def _partly_compared(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Components with members that meet in the index of large signatures, where not all pairs were compared."""
+    met = shared.join(labels.withColumnRenamed("id", "key"), "key").groupBy("signature", "component").agg(F.count("*").alias("n"))
+    return met.where("n > 1").select("component").distinct()
+
+
+def similar_sets(sets: list[np.ndarray]) -> np.ndarray:
+    """A square matrix that tells which of the sets are similar enough."""
+    sizes = np.array([len(s) for s in sets])
+    owner, values = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+    _, column, holders = np.unique(values, return_inverse=True, return_counts=True)
+    column = np.where(holders > 1, np.cumsum(holders > 1) - 1, -1)[column]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both, width = np.zeros((len(sets), len(sets)), np.int64), 1 << 13
+    for start in range(0, int(column[-1]) + 1, width):
+        a, b = np.searchsorted(column, [start, start + width])
+        held = np.zeros((len(sets), width), np.float32)
+        held[owner[a:b], column[a:b] - start] = 1
+        both += (held @ held.T).astype(np.int64)
+    return 100 * both >= SIMILARITY * (sizes[:, None] + sizes - both)
+
+
+def _count_links(components: DataFrame, labels: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(key, links)``: the number of similar sets of every set in ``components`` of three sets or more.
+
+    The sets of a component are dealt into blocks, and each task compares two of them.
+    """
+    placed = labels.withColumnRenamed("id", "key").join(components, "component").join(nodes, "key")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    sizes = placed.groupBy("component").agg(F.count("*").alias("sets"), blocks).where("sets > 2").drop("sets")
+    dealt = materialize(
+        placed.join(sizes, "component").select("key", "doc_id", "component", "blocks", F.expr("pmod(xxhash64(key), blocks)").cast("int").alias("block")), "counted-sets"
+    )
+    texts = docs.select("doc_id", "text").join(F.broadcast(dealt) if dealt.count() <= BROADCAST_IDS else dealt, "doc_id").dropDuplicates(["key"])
+    pairs = texts.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
+        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "key", "text"
+    )
+
+    def count(group: pa.Table) -> pa.Table:
+        similar = similar_sets([s for _, found in _documents(group["text"]) for s in found])
+        block, one = group["block"].to_numpy(), group["low"][0] == group["high"][0]
+        np.fill_diagonal(similar, False)
+        if not one:
+            similar &= block[:, None] != block
+        return pa.table({"key": group["key"], "links": pa.array(similar.sum(axis=1), pa.int64())})
+
+    return pairs.groupBy("component", "low", "high").applyInArrow(count, "key bigint, links bigint").groupBy("key").agg(F.sum("links").alias("links"))
+
+
 def _pairs_between(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs that meet in the index and lie in different components.
 

@@ -104,6 +104,21 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert jaccard.link_near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_links_count_all_similar_sets_of_a_large_group(spark, monkeypatch):
+    # made-up near copies: each replaces other words of one base text
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 16)
+    base, texts = prose(7, 200).split(), [prose(9, 50), prose(9, 50)]
+    for i in range(70):
+        copy = list(base)
+        for at in range(i % 5):
+            copy[(i * 13 + at * 41) % 200] = f"new{i}x{at}"
+        texts.append(" ".join(copy))
+    sets = [frozenset(zip(*(lower(t).split()[i:] for i in range(5)))) for t in texts]
+    want = {i: sum(100 * len(a & b) >= 75 * len(a | b) for b in set(sets) if b != a) for i, a in enumerate(sets)}
+    assert max(want.values()) > 40
+    assert {r.doc_id: r.links for r in jaccard.link_near_duplicates(documents(spark, texts)).collect()} == want
+
+
 @pytest.mark.parametrize("share", [0.0, 0.3, 0.7, 1.0])
 def test_similar_sets_share_a_signature(share):
     rng = np.random.default_rng(int(share * 10))
