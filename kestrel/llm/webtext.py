@@ -1,8 +1,8 @@
 """Extract the main text of web pages with container paths that the pages of a host agree on.
 
 Pages of one host share a template, and single pages mislead.  So every page first votes for
-the container that holds most of its running text, named by its generalised path of tags and
-classes.  Spark counts the votes per host, and each page is then extracted again from the
+the container that holds most of its running text, widened to the article around it and named
+by its generalised path of tags and classes.  Spark counts the votes per host, and each page is then extracted again from the
 containers with the winning path.
 """
 
@@ -28,6 +28,10 @@ _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements that divide a page into regions and name a path.
 CONTAINERS = frozenset("article blockquote body center div main section table tbody td tr".split())
+#: Containers that mark a whole text, with its title, lead, quotes and tables.
+WHOLE = frozenset("article main".split())
+#: Blocks with so many words outside links are running text.
+RUNNING_WORDS = 10
 #: Elements that never hold main text.
 DROPPED = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object select svg template".split())
 #: Elements whose content is not markup.
@@ -107,8 +111,31 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         yield from block()
 
 
+def widen(path: tuple[str, ...], blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]:
+    """The path of the whole text that the containers with ``path`` are a part of.
+
+    That is the outermost article or main container around them.  Without one it is the
+    highest container up to which all text beside the inner containers is mostly running text.
+    """
+    for depth, name in enumerate(path, 1):
+        if name.split(".")[0] in WHOLE:
+            return path[:depth]
+    widest = path
+    for depth in range(len(path) - 1, 0, -1):
+        own = [(text, linked) for where, text, linked in blocks if where == path[:depth]]
+        running = sum(len(text) for text, linked in own if 2 * linked < len(text) and len(text.split()) >= RUNNING_WORDS)
+        if 2 * running < sum(len(text) for text, _ in own):
+            break
+        if own:
+            widest = path[:depth]
+    return widest
+
+
 def best_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, float] | None:
-    """The path whose containers hold most running text, and its score; half counts for the parent."""
+    """The path of the text around the containers that hold most running text, and their score.
+
+    Half of a container's text counts for its parent.
+    """
     scores: dict[tuple[str, ...], float] = {}
     for path, text, linked in blocks:
         value = float(len(text) - 2 * linked)
@@ -118,7 +145,7 @@ def best_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, floa
     if not scores:
         return None
     path, score = max(scores.items(), key=lambda s: (s[1], s[0]))
-    return ">".join(path), score
+    return ">".join(widen(path, blocks)), score
 
 
 def main_text(page: str, path: str | None) -> str:

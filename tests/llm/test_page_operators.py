@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import os
+import re
 
 import numpy as np
 import pytest
@@ -97,6 +98,22 @@ def test_page_text_follows_the_host(spark):
     assert webtext.extract_text(pages(spark, rows).limit(0)).count() == 0
 
 
+LONG = "This sentence of the page has more than ten words in it. " * 9
+
+
+@pytest.mark.parametrize("body", [
+    f"<article><h1>Title</h1><p>Lead</p><div class='body'><p>{LONG}</p></div><p>End</p></article>",
+    f"<article><p>Lead</p><blockquote>{LONG}</blockquote><p>End</p></article>",
+    f"<main><section><p>Lead</p><table><tr><td>{LONG}</td></tr></table></section><p>End</p></main>",
+    f"<div class='post'><h1>Title</h1><p>{LONG[:58]}</p><div><div class='body'>{LONG}</div></div><p>End</p></div>",
+])
+def test_text_around_a_nested_body_is_kept(spark, body):
+    around = "<body><nav><a href='/'>Home</a></nav><div class='teaser'><a href='/x'>Read on</a></div>%s<p>Imprint</p></body>"
+    rows = [(i, f"http://h.example/{i}", around % body) for i in range(3)]
+    want = " ".join(re.sub("<[^>]*>", " ", body).split())
+    assert {r.text for r in webtext.extract_text(pages(spark, rows)).collect()} == {want}
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY)
