@@ -31,7 +31,6 @@ SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest
 RECORDS_PER_FILE = 256
 _GZIP = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
-_HEADER_BYTES = 1 << 16
 
 
 def gzip_member(data: bytes, level: int = 6) -> bytes:
@@ -114,8 +113,9 @@ def _parse(data: bytes, at: int = 0) -> tuple[Record, int]:
     """The record at ``at`` of plain bytes and the offset after it; ValueError if a check fails."""
     if not _VERSION_LINE.match(data, at):
         raise ValueError("no version line")
-    head = data.find(b"\r\n\r\n", at, at + _HEADER_BYTES)
-    if head < 0:
+    head = data.find(b"\r\n\r\n", at)
+    # a header may be of any length, but the next record's version line is not part of it
+    if head < 0 or _VERSION_LINE.search(data, at + len(VERSION), head):
         raise ValueError("header without end")
     lines = data[at:head].decode("utf-8", "replace").split("\r\n")[1:]
     headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}

@@ -49,6 +49,14 @@ def test_archives_round_trip(spark, scratch):
     archives.write_archives(pages(spark, ROWS).limit(0), path + "-empty")
 
 
+@pytest.mark.parametrize("packed", [True, False])
+def test_records_with_long_urls_are_read_back(packed):
+    url = "http://a.example/" + "x" * 200_000
+    records = [archives.warc_record(i, u, b"page", "2020-01-01T00:00:00Z") for i, u in enumerate(["u", url, "v"])]
+    found = list(archives.salvage(b"".join(archives.gzip_member(r) if packed else r for r in records)))
+    assert [(r.problem, r.headers.get("warc-target-uri")) for r in found] == [(None, "u"), (None, url), (None, "v")]
+
+
 @pytest.mark.parametrize("packed", [True, False])
 def test_salvage_recovers_records_around_damage(packed):
     # deliberately corrupted archives, made up for the test
