@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 128
-RADIUS = 3
+#: Texts that share three quarters of their five-word shingles mostly differ in up to so many
+#: bits (nine tenths of such pairs), unrelated texts in more than 40.
+RADIUS = 17
 _WORD_BREAK = r"[\x20\x09-\x0D]+"
 #: Votes that are counted in one row: fewer than four 16-bit counters in a 64-bit number can hold.
 _PIECE = 1 << 15
@@ -86,7 +88,7 @@ def likeness(a: Column, b: Column) -> Column:
     return F.lit(1.0) - distance(a, b) / F.lit(float(BITS))
 
 
-def near_pairs(fingerprints: DataFrame, radius: int = RADIUS, equal_blocks: int = 1) -> DataFrame:
+def near_pairs(fingerprints: DataFrame, radius: int = 3, equal_blocks: int = 1) -> DataFrame:
     """``(a, b, bits)``: all pairs of different fingerprints that differ in at most ``radius`` bits.
 
     Fingerprints (column ``fingerprint``) are cut into ``radius + equal_blocks`` blocks, so
@@ -110,3 +112,39 @@ def near_pairs(fingerprints: DataFrame, radius: int = RADIUS, equal_blocks: int
         a.join(b, "key").where((F.col("a") < F.col("b")) & (distance(F.col("a"), F.col("b")) <= radius))
         .select("a", "b").distinct().withColumn("bits", distance(F.col("a"), F.col("b")))
     )
+
+
+def similar_pairs(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """``(a, b, bits)`` like ``near_pairs``, for radii at which tables of equal blocks would be too many.
+
+    With more than ``radius / 3`` blocks, two fingerprints within the radius differ in at most
+    two bits of some block.  Each is listed under every block's value and under all values
+    that differ from it in one bit, so the two meet.  They count only where they meet first.
+    """
+    # at least two blocks in each half, so that a block's number and value fit into one long
+    each = max(2, -(-(radius // 3 + 1) // (BITS // 64)))
+    blocks = [(half, 64 * i // each, 64 * (i + 1) // each - 64 * i // each) for half in _HALVES for i in range(each)]
+    assert radius >= 0 and min(width for *_, width in blocks) > 8, "the radius is too large to search by blocks"
+
+    def value(side: str, half: int, start: int, width: int) -> Column:
+        return F.shiftrightunsigned(F.col(side)[half], start).bitwiseAND(F.lit(_signed((1 << width) - 1)))
+
+    def key(block: int, found: Column) -> Column:
+        return found.bitwiseOR(F.lit(block << 32).cast("long"))
+
+    def meeting(block: int) -> Column:
+        mine, other = value("a", *blocks[block]), value("b", *blocks[block])
+        differ = mine.bitwiseXOR(other)
+        lowest = F.when(F.bit_count(differ) == 2, differ.bitwiseAND(F.negate(differ))).otherwise(F.lit(0).cast("long"))
+        return F.when(F.bit_count(differ) <= 2, key(block, mine.bitwiseXOR(lowest)))
+
+    known = fingerprints.select("fingerprint").where("fingerprint IS NOT NULL").distinct()
+    keys = F.array(*[
+        key(i, value("fingerprint", *block).bitwiseXOR(F.lit(change).cast("long")))
+        for i, block in enumerate(blocks) for change in [0, *(1 << bit for bit in range(block[2]))]
+    ])
+    keyed = known.select("fingerprint", F.explode(keys).alias("key"))
+    a, b = keyed.withColumnRenamed("fingerprint", "a"), keyed.withColumnRenamed("fingerprint", "b")
+    bits = distance(F.col("a"), F.col("b"))
+    first = F.coalesce(*[meeting(i) for i in range(len(blocks))])
+    return a.join(b, "key").where((F.col("a") < F.col("b")) & (bits <= radius) & (first == F.col("key"))).select("a", "b", bits.alias("bits"))

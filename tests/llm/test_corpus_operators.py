@@ -159,6 +159,28 @@ def test_near_pairs_equal_brute_force(spark, equal_blocks):
     assert {(tuple(r.a), tuple(r.b)) for r in fingerprints.near_pairs(df, 3, equal_blocks).collect()} == want
 
 
+@pytest.mark.parametrize("radius", [5, 17])
+def test_similar_pairs_equal_brute_force(spark, radius):
+    rng = np.random.default_rng(5)
+    prints = [sum(1 << int(b) for b in rng.choice(128, 60, replace=False)) for _ in range(30)]
+    prints += [p ^ sum(1 << int(b) for b in rng.choice(128, i % 22, replace=False)) for i, p in enumerate(prints * 5)]
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    halves = {(signed(p & (1 << 64) - 1), signed(p >> 64)): p for p in prints}
+    want = sorted((a, b, (p ^ q).bit_count()) for a, p in halves.items() for b, q in halves.items() if a < b and (p ^ q).bit_count() <= radius)
+    df = spark.createDataFrame([(list(h),) for h in halves] * 2 + [(None,)], "fingerprint array<long>")
+    assert sorted((tuple(r.a), tuple(r.b), r.bits) for r in fingerprints.similar_pairs(df, radius).collect()) == want
+
+
+def test_near_copies_have_similar_fingerprints(spark):
+    # made-up near copies: every 100th word of a text is replaced
+    texts = [prose(i, 400) for i in range(10)]
+    copies = [" ".join(f"new{at}" if at % 100 == 7 else w for at, w in enumerate(t.split())) for t in texts]
+    prints = fingerprints.fingerprint_texts(documents(spark, texts + copies))
+    number = {tuple(r.fingerprint): r.doc_id for r in prints.collect()}
+    found = {tuple(sorted((number[tuple(r.a)], number[tuple(r.b)]))) for r in fingerprints.similar_pairs(prints).collect()}
+    assert found == {(i, i + 10) for i in range(10)}
+
+
 def tile_slowly(a, b, least):
     """Greedy string tiling without hashes."""
     a, b, tiles = list(a), list(b), []
