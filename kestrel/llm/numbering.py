@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.sources.workspace import materialize
+
 ROWS_PER_BUCKET = 5_000
 
 
@@ -47,3 +49,22 @@ def number_rows(
         .withColumn(name, F.col("_offset") + F.col("_within") - 1)
         .drop("_bucket", "_within", "_offset")
     )
+
+
+def number_in_order(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: 0, 1, 2 ... over all rows in ascending ``order``, nulls first.
+
+    Rows are dealt to ranges and sorted in their own tasks; the sizes of the ranges, one small
+    row for each task, shift the numbers.  The result is a written table.
+    """
+    ranges = materialize(
+        df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()), "ordered-rows"
+    )
+    part = F.shiftright("_at", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy(part.alias("_part")).agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    within = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    # at most one row for each shuffle partition
+    return ranges.withColumn("_part", part).join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + within).drop("_at", "_part", "_offset")
