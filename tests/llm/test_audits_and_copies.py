@@ -60,7 +60,7 @@ def test_copy_index_follows_inserts_and_deletes(spark):
     left = [r for r in first if r[0] not in gone] + second
     assert Counter(tuple(r) for r in copies.copy_groups(index).collect()) == expected_copies(left)
     live = {k for r in index.filters.collect() for k in np.frombuffer(r.stored, np.int64)}
-    assert len(live) == len({re.sub(r"\s", "", r[1] or "") if " " not in (r[1] or "") else r[1] for r in left})
+    assert len(live) == len({re.sub(r"[\x20\x09-\x0D]", "", r[1] or "") for r in left})
 
 
 def test_cuckoo_filter_keeps_live_keys_only():
