@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.fields import field_count
-from kestrel.operators import analyses, graph
+from kestrel.operators import analyses, graph, graph_measures, pairs
 from kestrel.operators.graph import Graph
 from kestrel.sources.tables import read_table
-from kestrel.sources.workspace import new_work_dir
+from kestrel.sources.workspace import materialize, new_work_dir
 
 DEFAULT_SOURCE = 1
 
@@ -219,3 +219,54 @@ def hero_degree_of_separation_pairs(spark: SparkSession, data_dir: str) -> DataF
     """Hops between the heroes of each requested pair, NULL when apart, unknown or missing."""
     pairs = read_table(spark, data_dir, "hero_pairs")
     return graph.pair_distances(hero_graph(spark, data_dir, parse_once=True), pairs)
+
+
+def hero_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tight-knit each hero's circle is: the share of its neighbours' pairs that are linked."""
+    return graph_measures.clustering(hero_graph(spark, data_dir, parse_once=True))
+
+
+_UNDIRECTED_SQL = """
+WITH p AS (SELECT list_filter(string_split(value, ' '), lambda x: x <> '') AS f FROM hero_graph_lines),
+arcs AS (SELECT CAST(f[1] AS BIGINT) AS src, CAST(unnest(f[2:]) AS BIGINT) AS dst FROM p WHERE len(f) > 1),
+v AS (SELECT CAST(f[1] AS BIGINT) AS id FROM p WHERE len(f) > 0 UNION SELECT dst FROM arcs),
+e AS (SELECT src, dst FROM arcs WHERE src <> dst UNION SELECT dst, src FROM arcs WHERE src <> dst)"""
+
+HERO_CLUSTERING_SQL = f"""{_UNDIRECTED_SQL},
+d AS (SELECT src AS id, count(*) AS degree FROM e GROUP BY 1),
+t AS (SELECT x.src AS id, count(*) AS triangles FROM e x JOIN e y ON x.src = y.src AND x.dst < y.dst JOIN e z ON z.src = x.dst AND z.dst = y.dst GROUP BY 1)
+SELECT v.id, coalesce(degree, 0) AS degree, coalesce(triangles, 0) AS triangles,
+       CASE WHEN degree > 1 THEN coalesce(triangles, 0) / (degree * (degree - 1) / 2) END AS clustering
+FROM v LEFT JOIN d ON v.id = d.id LEFT JOIN t ON v.id = t.id
+"""
+
+
+def hero_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each hero sits in the tightly linked core of the graph."""
+    return graph_measures.core_numbers(hero_graph(spark, data_dir, parse_once=True))
+
+
+def hero_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heroes ranked by who lists them: being listed by influential heroes counts for more."""
+    arcs = materialize(
+        graph.adjacency_pieces(_graph_lines(spark, data_dir)).select(F.col("id").alias("src"), F.explode_outer("neighbors").alias("dst")).distinct(), "hero-arcs"
+    )
+    listed = arcs.where("dst IS NOT NULL")
+    vertices = materialize(arcs.select(F.col("src").alias("id")).unionByName(listed.select(F.col("dst").alias("id"))).distinct(), "heroes")
+    return graph_measures.influence(vertices, listed.where("src <> dst"))
+
+
+def hero_link_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k heroes that each hero is not linked to but shares the most neighbours with."""
+    g = hero_graph(spark, data_dir, parse_once=True)
+    edges = materialize(g.edges, "hero-edges")
+    members = graph.arcs_both_ways(Graph(g.vertices, edges)).select(F.col("src").alias("shared_neighbor"), F.col("dst").alias("id"))
+    return pairs.most_shared(members, "shared_neighbor", "id", edges, k)
+
+
+HERO_LINK_SUGGESTIONS_SQL = f"""{_UNDIRECTED_SQL},
+s AS (SELECT x.dst AS id, y.dst AS suggested, count(*) AS shared FROM e x JOIN e y ON x.src = y.src AND x.dst <> y.dst GROUP BY ALL),
+r AS (SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY shared DESC, suggested) AS INTEGER) AS rank, suggested, shared
+      FROM s WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.src = s.id AND e.dst = s.suggested))
+SELECT * FROM r WHERE rank <= 10
+"""

@@ -2,18 +2,16 @@
 
 * ``ingest_ratings`` validates every row, writes the valid rows unchanged and sets the
   others aside in a quarantine with their ``seq`` and the reason.
-* ``upsert_latest_ratings`` merges the log into a table keyed by (user, movie) in
-  batches of log order; a newer rating (by time, then ``seq``) replaces the stored one.
-  The table is a base plus deltas that are compacted now and then; each commit records
-  the last merged ``seq``, a restarted job continues there, and because the merge keeps
-  the maximum it does not depend on how the log was cut into batches.
+* ``upsert_latest_ratings`` merges the log into a table keyed by (user, movie) batch by
+  batch; a newer rating (by time, then ``seq``) replaces the stored one, in whatever order
+  the batches come, and the table records which batches it holds.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.fields import split_on
@@ -57,72 +55,67 @@ ORDER = ["rated_at", "seq"]
 VALUES = ["rating"]
 
 
-COMMITS = "kind string, through long, version long, path string"
+def _current(spark: SparkSession, target_dir: str) -> tuple[int, str | None, set[str]]:
+    """Number and folder of the table's last complete version, and the batches that it holds."""
+    held = read_if_exists(spark, f"{target_dir}/batches")
+    if held is None:
+        return 0, None, set()
+    last = held.agg(F.max("version")).first()[0]
+    # one row for each batch
+    rows = held.where(F.col("version") == last).collect()
+    return last, rows[0].path, {r.batch for r in rows}
 
 
-def _commit(spark: SparkSession, target_dir: str, kind: str, through: int, version: int, path: str) -> None:
-    """Add one row to the table's commits; a folder counts only once it is listed there."""
-    spark.createDataFrame([(kind, through, version, path)], COMMITS).coalesce(1).write.mode("append").parquet(f"{target_dir}/commits")
+def _complete(spark: SparkSession, target_dir: str, version: int, path: str, batches: set[str]) -> None:
+    """Make a written version the current one, by listing its batches in a single file."""
+    rows = [(version, path, name) for name in sorted(batches)]
+    spark.createDataFrame(rows, "version long, path string, batch string").coalesce(1).write.mode("append").parquet(f"{target_dir}/batches")
 
 
-def _current_parts(spark: SparkSession, target_dir: str) -> list:
-    """The latest base and the deltas committed after it, oldest first."""
-    commits = read_if_exists(spark, f"{target_dir}/commits")
-    if commits is None:
-        return []
-    base = commits.where("kind = 'base'").agg(F.max("version")).first()[0]
-    # compaction keeps this to a handful of rows
-    return commits.where(F.col("version") >= F.lit(base or 0)).orderBy("version").collect()
+def merge_batch(spark: SparkSession, target_dir: str, name: str, rows: DataFrame) -> None:
+    """Merge one batch of ratings into the latest-rating table in ``target_dir``.
 
+    One job takes the newest row of each user and movie from the stored table and the batch,
+    and writes the next version of the table beside the current one.  The batch is then listed
+    as merged, by name, so merging it again changes nothing.  Batches can come in any order.
+    A run that stops leaves the current version as it was.
+    """
+    version, path, merged = _current(spark, target_dir)
+    if name in merged:
+        return
+    stored = spark.read.parquet(path) if path else None
+    timed = rows.where(valid_rating() & F.col("rated_at").isNotNull())
+    path = f"{target_dir}/tables/{version + 1}-{uuid.uuid4().hex[:12]}"
+    merge_latest(stored, timed, KEYS, ORDER, VALUES).write.parquet(path)
+    _complete(spark, target_dir, version + 1, path, merged | {name})
+
+
+def latest_ratings(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The current version of the latest-rating table: one row for each user and movie."""
+    _, path, _ = _current(spark, target_dir)
+    if path is None:
+        return spark.createDataFrame([], "user_id long, movie_id long, rating int, rated_at long, seq long")
+    return spark.read.parquet(path)
 
-def upsert_latest_ratings(
-    spark: SparkSession,
-    data_dir: str,
-    target_dir: str | None = None,
-    batches: int = 4,
-    compact_every: int = 4,
-) -> DataFrame:
-    """Merge the valid, timed rows of the log into the latest-rating table and return it.
 
-    Rows up to the greatest merged ``seq`` are done; the rows after it are merged in
-    ``batches`` ranges of ``seq``.  The table is a compacted base plus deltas (merge on
-    read): a batch writes only its own winners, so its cost follows the batch and not the
-    table.  Each part goes to a folder of its own and becomes part of the table with the
-    commit that records how far it reaches.  A run that stops part-way leaves at most an
-    unlisted folder, and the next run continues after the last commit, whatever its number
-    of batches and however much the log has grown.
+def upsert_latest_ratings(spark: SparkSession, data_dir: str, target_dir: str | None = None, batches: int = 4) -> DataFrame:
+    """Merge the rating log into the latest-rating table in ``batches`` parts and return the table.
+
+    A part is known by its range of ``seq``, its size and a checksum of its rows.  A run that
+    was stopped goes on with the parts that are missing, and a log that has changed anywhere
+    since the last run is merged where it has.
     """
     ratings = spark.read.schema(RATINGS).parquet(table_path(data_dir, "ratings"))
     target_dir = target_dir or new_work_dir(spark, "latest-ratings")
-    parts = _current_parts(spark, target_dir)
-    version = parts[-1].version if parts else 0
-
-    def add(kind: str, rows: DataFrame, through: int) -> None:
-        nonlocal version, parts
-        version += 1
-        path = f"{target_dir}/parts/{kind}-{version}-{uuid.uuid4().hex[:12]}"
-        write_table(merge_latest(None, rows, KEYS, ORDER, VALUES), path)
-        _commit(spark, target_dir, kind, through, version, path)
-        parts = [*([] if kind == "base" else parts), Row(kind=kind, through=through, version=version, path=path)]
-
-    def stored() -> DataFrame:
-        return spark.read.parquet(*[p.path for p in parts]).select(*KEYS, *VALUES, *ORDER)
-
-    new = ratings if not parts else ratings.where(F.col("seq") > F.lit(parts[-1].through))
-    low, high = new.agg(F.min("seq"), F.max("seq")).first()
+    low, high = ratings.agg(F.min("seq"), F.max("seq")).first()
     if low is not None:
-        rows = new.where(valid_rating() & F.col("rated_at").isNotNull()).select(*KEYS, *VALUES, *ORDER)
-        width = (high - low) // batches + 1
-        for start in range(low, high + 1, width):
-            end = min(start + width - 1, high)
-            add("delta", rows.where(F.col("seq").between(start, end)), end)
-            if len(parts) > compact_every:
-                add("base", stored(), end)
-    if len(parts) > 1:
-        add("base", stored(), parts[-1].through)
-    if not parts:
-        return spark.createDataFrame([], "user_id long, movie_id long, rating int, rated_at long, seq long")
-    return stored()
+        part = F.floor((F.col("seq") - low) / ((high - low) // batches + 1))
+        found = ratings.groupBy(part.alias("part")).agg(
+            F.min("seq").alias("first"), F.max("seq").alias("last"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*RATING_COLUMNS)).alias("sum")
+        )
+        for r in found.orderBy("part").collect():
+            merge_batch(spark, target_dir, f"{r.first}-{r.last} {r.n} {r.sum}", ratings.where(F.col("seq").between(r.first, r.last)))
+    return latest_ratings(spark, target_dir)
 
 
 UPSERT_LATEST_RATINGS_SQL = """
@@ -140,7 +133,9 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is NULL for good lines."""
     parts = F.col("_parts")
     number = lambda i: F.when(F.get(parts, i).rlike(r"\A-?[0-9]+\z"), F.get(parts, i).try_cast("bigint"))
-    typed = lines.withColumn("_parts", split_on(F.regexp_replace("value", r"\r\z", ""), "\t")).withColumns(
+    # a generator ends the projection, so the optimizer cannot repeat the split for each field
+    parted = lines.withColumn("_parts", F.explode(F.array(split_on(F.regexp_replace("value", r"\r\z", ""), "\t"))))
+    typed = parted.withColumns(
         {name: number(i) for i, name in enumerate(LINE_FIELDS)}
     )
     missing = F.lit(False)

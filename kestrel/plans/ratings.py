@@ -16,6 +16,7 @@ from kestrel.operators.latest import first_and_last_by_key, first_occurrences, r
 from kestrel.operators.positions import ordinal_by_key, running_max_before
 from kestrel.operators.ratings import current_movies, current_titles, utc_day, utc_month, valid_rating
 from kestrel.sources.tables import read_table
+from kestrel.sources.text import read_tsv_typed
 
 RATING_COLUMNS = ["seq", "user_id", "movie_id", "rating", "rated_at"]
 LINE_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -65,6 +66,22 @@ ORDER BY n, r.movie_id
 """
 
 
+def movie_popularity_from_file(spark: SparkSession, path: str) -> DataFrame:
+    """``(movie_id, n)``: rating lines per movie of a tab-separated log file, least rated first.
+
+    The file has user, movie, rating and time without a header; only the movie counts here.
+    """
+    log = read_tsv_typed(spark, path, "user_id bigint, movie_id bigint, rating int, rated_at bigint")
+    counts = aggregate.count_by_key(log.where("movie_id IS NOT NULL"), "movie_id")
+    return ranking.sort_by_measure(counts, "n", True, ["movie_id"])
+
+
+MOVIE_POPULARITY_FROM_FILE_SQL = """
+SELECT movie_id, count(*) AS n FROM (SELECT TRY_CAST(string_split(value, chr(9))[2] AS BIGINT) AS movie_id FROM rating_lines)
+WHERE movie_id IS NOT NULL GROUP BY movie_id ORDER BY n, movie_id
+"""
+
+
 def most_rated_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k movies with the most rating rows, ties by movie id, ranked 1..k, with titles."""
     counts = aggregate.count_by_key(_ratings(spark, data_dir, "movie_id"), "movie_id")

@@ -118,35 +118,37 @@ def _latest(rows):
     return {k: (v[2], v[0], v[1]) for k, v in best.items()}
 
 
-def test_upsert_merges_a_growing_log_and_survives_a_stop(spark, scratch, monkeypatch):
+def test_upsert_merges_batches_in_any_order_and_survives_a_stop(spark, scratch, monkeypatch):
     rows = [(i * 3, i % 7, i % 5, i % 7, None if i % 11 == 0 else 1000 - i * (i % 3)) for i in range(160)]
     folder, target = os.path.join(scratch, "log"), os.path.join(scratch, "latest")
 
-    def check(upto, batches):
-        _log(spark, folder, rows[:upto])
-        got = ingest.upsert_latest_ratings(spark, folder, target, batches=batches, compact_every=2)
-        assert {(r.user_id, r.movie_id): (r.rating, r.rated_at, r.seq) for r in got.collect()} == _latest(rows[:upto])
+    def check(part, known, batches):
+        _log(spark, folder, part)
+        got = ingest.upsert_latest_ratings(spark, folder, target, batches=batches)
+        assert {(r.user_id, r.movie_id): (r.rating, r.rated_at, r.seq) for r in got.collect()} == _latest(known)
 
-    check(40, 3)
-    check(80, 5)
-    check(80, 2)
+    check(rows[80:120], rows[80:120], 3)
+    check(rows[:40], rows[:40] + rows[80:120], 2)  # a late batch of lower positions
+    check(rows[:41:40] + rows[1:40], rows[:41] + rows[80:120], 2)  # one row more
+    versions = len(os.listdir(os.path.join(target, "tables")))
+    check(rows[:41:40] + rows[1:40], rows[:41] + rows[80:120], 2)
+    assert len(os.listdir(os.path.join(target, "tables"))) == versions  # nothing is merged twice
 
-    # stop after a part is written and before it is committed
-    commit, calls = ingest._commit, []
+    # stop after a version is written and before its batches are listed
+    complete, calls = ingest._complete, []
 
     def stopping(*args):
         calls.append(args)
         if len(calls) == 2:
             raise RuntimeError("stopped")
-        commit(*args)
+        complete(*args)
 
-    _log(spark, folder, rows[:120])
-    monkeypatch.setattr(ingest, "_commit", stopping)
+    _log(spark, folder, rows)
+    monkeypatch.setattr(ingest, "_complete", stopping)
     with pytest.raises(RuntimeError, match="stopped"):
-        ingest.upsert_latest_ratings(spark, folder, target, batches=4, compact_every=2)
-    monkeypatch.setattr(ingest, "_commit", commit)
-    check(160, 3)
-
+        ingest.upsert_latest_ratings(spark, folder, target, batches=4)
+    monkeypatch.setattr(ingest, "_complete", complete)
+    check(rows, rows, 4)
 
 
 def test_sorted_results_keep_their_order(spark, tables):
