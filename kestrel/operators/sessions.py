@@ -34,7 +34,13 @@ def session_starts(events: DataFrame, user: str, time: str, pause: int, stretch:
     return marked.join(open_since, [user, "_stretch"]).withColumn("started_at", F.coalesce("_begun", "_open")).drop("_stretch", "_gap", "_begun", "_open")
 
 
-def sessions(events: DataFrame, user: str, time: str, item: str, pause: int, items: str, stretch: int = STRETCH) -> DataFrame:
-    """``user, started_at, ended_at, n`` and the number of distinct ``item`` values, as ``items``, of every session."""
-    each = session_starts(events.select(user, time, item), user, time, pause, stretch).groupBy(user, "started_at", item).agg(F.max(time).alias("last"), F.count(F.lit(1)).alias("n"))
+def sessions(
+    events: DataFrame, user: str, time: str, item: str, pause: int, items: str, stretch: int = STRETCH, times: str | None = None
+) -> DataFrame:
+    """``user, started_at, ended_at, n`` and the number of distinct ``item`` values, as ``items``, of every session.
+
+    A row stands for as many events as the column ``times`` says, by default for one.
+    """
+    counted = events.select(user, time, item, (F.col(times) if times else F.lit(1)).alias("times"))
+    each = session_starts(counted, user, time, pause, stretch).groupBy(user, "started_at", item).agg(F.max(time).alias("last"), F.sum("times").alias("n"))
     return each.groupBy(user, "started_at").agg(F.max("last").alias("ended_at"), F.sum("n").alias("n"), F.count(item).alias(items))

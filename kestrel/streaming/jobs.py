@@ -25,6 +25,8 @@ from kestrel.functions.text import tokenize_words
 from kestrel.operators.joins import lookup_join
 from kestrel.operators.positions import running_max_before
 from kestrel.operators.ratings import SECONDS_PER_DAY, current_titles, utc_day
+from kestrel.operators.sessions import sessions
+from kestrel.plans.behaviour import PAUSE
 from kestrel.plans.ingest import split_valid
 from kestrel.plans.orders import order_fields_of
 from kestrel.plans.weather import parse_weather, skip_reason
@@ -143,3 +145,20 @@ def word_count_stream(spark: SparkSession, input_dir: str, work_dir: str, files_
     words = tokenize_words(file_stream(spark, input_dir, LINES, files_per_batch), "value")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return _updates_job(spark, counts, work_dir, ["word"], ["n"], "word string, n long")
+
+
+def rating_session_stream(spark: SparkSession, input_dir: str, work_dir: str, pause: int = PAUSE, files_per_batch: int | None = None) -> DataFrame:
+    """Each user's rating sessions so far, however late a rating arrives.
+
+    A late rating can lengthen, start or join sessions, so what is kept is how often each
+    user rated each movie at each time.  These counts add up over batches in any order.
+    """
+    keys = ["user_id", "rated_at", "movie_id"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.where("rated_at IS NOT NULL").groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), f"{work_dir}/updates", batch_id)
+
+    run_until_caught_up(file_stream(spark, input_dir, RATINGS, files_per_batch), f"{work_dir}/checkpoint", handle)
+    add = lambda rows: rows.groupBy(*keys).agg(F.sum("n").alias("n"))
+    known = merged_result(spark, work_dir, "user_id long, rated_at long, movie_id long, n long", add)
+    return sessions(known, "user_id", "rated_at", "movie_id", pause, "movies", times="n")

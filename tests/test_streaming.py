@@ -127,3 +127,15 @@ def test_results_compact_into_snapshots(spark, scratch):
         write_batch(spark.createDataFrame(rows, schema), f"{sums}/updates", i)
         got = {r.k: r.n for r in merged_result(spark, sums, schema, total, compact_every=2).collect()}
     assert got == {"a": 6, "b": 8, "c": 11}
+
+
+def test_late_ratings_join_sessions_once(spark, scratch):
+    log, work = os.path.join(scratch, "log"), os.path.join(scratch, "sessions")
+    base = time.time() - 1000
+    arrive(spark, [(1, 1, 10, 5, 0), (2, 1, 11, 5, 3600), (3, 2, 10, None, 50), (4, 2, 10, 3, None)], RATINGS, log, base)
+    first = jobs.rating_session_stream(spark, log, work, files_per_batch=1)
+    assert sorted(map(tuple, first.collect())) == [(1, 0, 0, 1, 1), (1, 3600, 3600, 1, 1), (2, 50, 50, 1, 1)]
+    arrive(spark, [(5, 1, 10, 4, 1800), (6, 1, 10, 4, 1800), (7, 1, 12, 1, 5401)], RATINGS, log, base + 1)
+    for _ in range(2):  # the second run finds nothing new
+        got = jobs.rating_session_stream(spark, log, work, files_per_batch=1)
+        assert sorted(map(tuple, got.collect())) == [(1, 0, 3600, 4, 2), (1, 5401, 5401, 1, 1), (2, 50, 50, 1, 1)]
