@@ -7,17 +7,23 @@ texts share most votes and so most bits.  All work is done by Spark's own expres
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import combinations
 from math import comb
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.graph import component_labels
+from kestrel.sources.workspace import materialize
+
 BITS = 128
 #: Texts that share three quarters of their five-word shingles mostly differ in up to so many
 #: bits (nine tenths of such pairs), unrelated texts in more than 40.
 RADIUS = 17
+#: Where more fingerprints than this meet, they are compared with one of them first.
+FEW_MEMBERS = 12
 _WORD_BREAK = r"[\x20\x09-\x0D]+"
 #: Votes that are counted in one row: fewer than four 16-bit counters in a 64-bit number can hold.
 _PIECE = 1 << 15
@@ -114,12 +120,12 @@ def near_pairs(fingerprints: DataFrame, radius: int = 3, equal_blocks: int = 1)
     )
 
 
-def similar_pairs(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """``(a, b, bits)`` like ``near_pairs``, for radii at which tables of equal blocks would be too many.
+def _listings(fingerprints: DataFrame, radius: int) -> tuple[DataFrame, Callable[[str, str], Column]]:
+    """``fingerprints`` once for every ``key`` that it is listed under, and where two listings meet first.
 
     With more than ``radius / 3`` blocks, two fingerprints within the radius differ in at most
     two bits of some block.  Each is listed under every block's value and under all values
-    that differ from it in one bit, so the two meet.  They count only where they meet first.
+    that differ from it in one bit, so the two meet.
     """
     # at least two blocks in each half, so that a block's number and value fit into one long
     each = max(2, -(-(radius // 3 + 1) // (BITS // 64)))
@@ -132,19 +138,60 @@ def similar_pairs(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     def key(block: int, found: Column) -> Column:
         return found.bitwiseOR(F.lit(block << 32).cast("long"))
 
-    def meeting(block: int) -> Column:
-        mine, other = value("a", *blocks[block]), value("b", *blocks[block])
+    def meeting(block: int, a: str, b: str) -> Column:
+        mine, other = value(a, *blocks[block]), value(b, *blocks[block])
         differ = mine.bitwiseXOR(other)
         lowest = F.when(F.bit_count(differ) == 2, differ.bitwiseAND(F.negate(differ))).otherwise(F.lit(0).cast("long"))
         return F.when(F.bit_count(differ) <= 2, key(block, mine.bitwiseXOR(lowest)))
 
-    known = fingerprints.select("fingerprint").where("fingerprint IS NOT NULL").distinct()
     keys = F.array(*[
         key(i, value("fingerprint", *block).bitwiseXOR(F.lit(change).cast("long")))
         for i, block in enumerate(blocks) for change in [0, *(1 << bit for bit in range(block[2]))]
     ])
-    keyed = known.select("fingerprint", F.explode(keys).alias("key"))
+    return fingerprints.withColumn("key", F.explode(keys)), lambda a, b: F.coalesce(*[meeting(i, a, b) for i in range(len(blocks))])
+
+
+def similar_pairs(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """``(a, b, bits)`` like ``near_pairs``, for radii at which tables of equal blocks would be too many.
+
+    Pairs count only where they meet first.
+    """
+    known = fingerprints.select("fingerprint").where("fingerprint IS NOT NULL").distinct()
+    keyed, first = _listings(known, radius)
     a, b = keyed.withColumnRenamed("fingerprint", "a"), keyed.withColumnRenamed("fingerprint", "b")
     bits = distance(F.col("a"), F.col("b"))
-    first = F.coalesce(*[meeting(i) for i in range(len(blocks))])
-    return a.join(b, "key").where((F.col("a") < F.col("b")) & (bits <= radius) & (first == F.col("key"))).select("a", "b", bits.alias("bits"))
+    return a.join(b, "key").where((F.col("a") < F.col("b")) & (bits <= radius) & (first("a", "b") == F.col("key"))).select("a", "b", bits.alias("bits"))
+
+
+def near_classes(prints: DataFrame, radius: int = RADIUS, name: str = "doc_id") -> DataFrame:
+    """``(fingerprint, class_id)``: the smallest ``name`` that steps of at most ``radius`` bits lead to.
+
+    No two fingerprints within the radius end up in different classes.  Where few meet under a
+    key, all of them are compared.  Where many meet they are mostly copies of one text, so
+    they are compared with one of them first, and then only with those that are still in
+    other classes.  A group of near copies thus costs its size and not its pairs.
+    """
+    nodes = materialize(prints.where("fingerprint IS NOT NULL").groupBy("fingerprint").agg(F.min(name).alias("node")), "fingerprint-nodes")
+    keyed, first = _listings(nodes, radius)
+    met = Window.partitionBy("key")
+    placed = keyed.withColumns({"members": F.count(F.lit(1)).over(met), "center": F.min(F.struct("node", "fingerprint")).over(met)})
+    few, many = placed.where(F.col("members").between(2, FEW_MEMBERS)), placed.where(F.col("members") > FEW_MEMBERS)
+    a, b = (few.select("key", F.col("fingerprint").alias(side), F.col("node").alias(f"node_{side}")) for side in "ab")
+    close = distance(F.col("a"), F.col("b")) <= radius
+    every = a.join(b, "key").where((F.col("node_a") < F.col("node_b")) & close & (first("a", "b") == F.col("key"))).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    central = many.where((F.col("node") > F.col("center.node")) & (distance(F.col("fingerprint"), F.col("center.fingerprint")) <= radius))
+    links = materialize(every.unionByName(central.select(F.col("center.node").alias("a"), F.col("node").alias("b")).distinct()), "near-links")
+
+    labels = component_labels(links).withColumnsRenamed({"id": "node", "component": "class"})
+    crowded = materialize(many.select("key", "fingerprint", "node"), "crowded-keys").join(labels, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    sizes = crowded.groupBy("key", "class").agg(F.count(F.lit(1)).alias("n"))
+    # the largest class of a key is compared with the others only
+    main = sizes.groupBy("key").agg(F.max(F.struct("n", "class"))["class"].alias("main"), F.count(F.lit(1)).alias("classes")).where("classes > 1").drop("classes")
+    mixed = materialize(crowded.join(main, "key"), "mixed-keys")
+    a = mixed.where("class <> main").select("key", F.col("fingerprint").alias("a"), F.col("node").alias("node_a"), F.col("class").alias("class_a"))
+    b = mixed.select("key", F.col("fingerprint").alias("b"), F.col("node").alias("node_b"), F.col("class").alias("class_b"))
+    between = a.join(b, "key").where((F.col("class_a") != F.col("class_b")) & close).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    more = materialize(between, "near-links")
+    if more.head(1):
+        labels = component_labels(links.unionByName(more)).withColumnsRenamed({"id": "node", "component": "class"})
+    return nodes.join(labels, "node", "left").select("fingerprint", F.coalesce("class", "node").alias("class_id"))

@@ -287,3 +287,25 @@ def test_perplexity_separates_noise(spark):
     assert counts.agg({"n": "sum"}).first()[0] == sum(len((t or "").encode()) for t in texts)
     sums = perplexity.sequence_probabilities(counts).selectExpr("sequence div 32 AS c", "p").groupBy("c").sum("p").toPandas()["sum(p)"]
     assert np.allclose(sums, 1)
+
+
+def test_near_classes_lose_no_link(spark):
+    rng = np.random.default_rng(8)
+    flip = lambda halves, bits: [int(np.int64(np.uint64(h & (2**64 - 1)) ^ np.uint64(sum(1 << (b % 64) for b in bits if b // 64 == i)))) for i, h in enumerate(halves)]
+    start = [int(x) for x in rng.integers(-(2**63), 2**63 - 1, 2)]
+    prints = [flip(start, rng.choice(128, rng.integers(0, 10), replace=False)) for _ in range(150)]  # a large group of near copies
+    for _ in range(60):  # chains of small steps that leave their start behind
+        prints.append(flip(prints[rng.integers(len(prints))], rng.choice(128, 16, replace=False)))
+    prints += [[int(x) for x in rng.integers(-(2**63), 2**63 - 1, 2)] for _ in range(150)] + prints[:5]
+    df = spark.createDataFrame([(1000 - i, p) for i, p in enumerate(prints)] + [(5000, None)], "doc_id long, fingerprint array<long>")
+    got = {tuple(r.fingerprint): r.class_id for r in fingerprints.near_classes(df).collect()}
+    bits = np.array([[h >> i & 1 for h in p for i in range(64)] for p in prints])
+    near = (bits[:, None] != bits[None]).sum(axis=2) <= fingerprints.RADIUS
+    label = 1000 - np.arange(len(prints))
+    while True:
+        lower = np.where(near, label, 10**6).min(axis=1)
+        if (lower == label).all():
+            break
+        label = lower
+    assert got == {tuple(p): c for p, c in zip(prints, label)}
+    assert len(set(label)) > 150
