@@ -1,6 +1,6 @@
 """Write web pages as WARC archives and read archives back, damaged ones included.
 
-Each record is its own gzip member, so a reader can start at any of them.  Pages with equal
+Each record is written as its own gzip member, so a reader can start at any of them.  Pages with equal
 payloads are stored once: the page with the smallest id is the response, the others are
 revisit records that refer to it.  The reader verifies every record; after a failed check it
 searches for the next valid member or version line, goes on from there and reports the bytes
@@ -14,6 +14,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -29,6 +30,7 @@ RECORD_PREFIX = "urn:page:"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Archive files end after so many records, which bounds what one reading task holds.
 RECORDS_PER_FILE = 256
+_STEP_BYTES = 1 << 15
 _GZIP = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 
@@ -140,47 +142,71 @@ def _parse(data: bytes, at: int = 0) -> tuple[Record, int]:
     return record, end + 4
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at`` and the offset after it."""
-    reader = zlib.decompressobj(31)
-    try:
-        content = reader.decompress(memoryview(data)[at:])
-    except zlib.error as e:
-        raise ValueError(f"gzip: {e}") from None
-    if not reader.eof:
-        raise ValueError("gzip member is cut")
-    return content, len(data) - len(reader.unused_data)
+def _member(data: bytes, at: int) -> tuple[bytes, int | None, str | None]:
+    """The content of the gzip member at ``at``, the offset after it, and what is wrong with it.
+
+    The file is unpacked in small steps, so reading costs the member and not the rest of the
+    file.  A damaged member gives what comes before the damage, and no offset.
+    """
+    reader, parts = zlib.decompressobj(31), []
+    for start in range(at, len(data), _STEP_BYTES):
+        before = reader.copy()
+        try:
+            parts.append(reader.decompress(data[start : start + _STEP_BYTES]))
+        except zlib.error as e:
+            with suppress(zlib.error):
+                for i in range(start, start + _STEP_BYTES, 64):
+                    parts.append(before.decompress(data[i : i + 64]))
+            return b"".join(parts), None, f"gzip: {e}"
+        if reader.eof:
+            return b"".join(parts), min(len(data), start + _STEP_BYTES) - len(reader.unused_data), None
+    return b"".join(parts), None, "gzip member is cut"
+
+
+def _read_at(data: bytes, at: int) -> tuple[list[Record], int | None, str | None]:
+    """All records that start at ``at``, the offset after them, and what is wrong there."""
+    if not data.startswith(_GZIP, at):
+        try:
+            record, after = _parse(data, at)
+        except ValueError as e:
+            return [], None, str(e)
+        return [record], after, None
+    content, after, problem = _member(data, at)
+    found = list(salvage(content))
+    problem = problem or next((r.problem for r in found if r.problem), None)
+    records = [r for r in found if not r.problem]
+    for r in records:
+        r.offset, r.length = at, (after or len(data)) - at
+    return records, after, problem
 
 
 def salvage(data: bytes) -> Iterator[Record]:
     """Every valid record of an archive file, and a gap for each damaged stretch between them.
 
-    Plain and gzipped archives, also mixed, are read in one pass.  A gap covers all bytes
-    from the first failed check to the next place where a whole record can be read.
+    Plain and gzipped archives, also mixed, are read in one pass, whether a gzip member holds
+    one record or many; its records all have the member's offset and length.  A gap covers all
+    bytes from the first failed check to the next place where a whole record can be read.  What
+    could be read of a damaged member comes before the gap that covers it.
     """
     at, gap, problem = 0, None, None
+    marks = dict.fromkeys((_GZIP, b"WARC/1."), -1)
     while at < len(data):
-        try:
-            if data.startswith(_GZIP, at):
-                content, after = _member(data, at)
-                found = [_parse(content)[0]] if content else []
-                if found and found[0].length != len(content):
-                    raise ValueError("member holds more than its record")
-                for record in found:
-                    record.offset, record.length = at, after - at
-            else:
-                record, after = _parse(data, at)
-                found = [record]
-        except ValueError as e:
-            if gap is None:
-                gap, problem = at, str(e)
-            marks = [m for m in (data.find(_GZIP, at + 1), data.find(b"WARC/1.", at + 1)) if m >= 0]
-            at = min(marks, default=len(data))
-            continue
-        if gap is not None:
+        found, after, wrong = _read_at(data, at)
+        if found and gap is not None:
             yield Record(gap, at - gap, problem)
             gap = None
         yield from found
+        if wrong and gap is None:
+            gap, problem = at, wrong
+        elif not wrong and not found and gap is not None:  # an empty member is sound
+            yield Record(gap, at - gap, problem)
+            gap = None
+        if after is None:
+            for mark, place in marks.items():
+                if place <= at:
+                    next_place = data.find(mark, at + 1)
+                    marks[mark] = next_place if next_place >= 0 else len(data)
+            after = min(marks.values())
         at = after
     if gap is not None:
         yield Record(gap, len(data) - gap, problem)

@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.joins import broadcast_if_bounded
 from kestrel.sources.tables import read_table
+from kestrel.sources.workspace import materialize
 
 # markup: comments, declarations, tags with quoted attributes, and broken tags up to the next >
 _MARKUP = re.compile(
@@ -44,12 +46,21 @@ CLUTTER = re.compile(
     r"social|sponsor(?:ed)?|subscribe|toolbar|widget)s?(?:$|[\s_-])",
     re.I,
 )
+#: Beginnings of class names that tell what a container has or lacks, not what it is.
+_LAYOUT = re.compile(r"(?:has|with|without|no|hide|show)[_-]", re.I)
 _DIGITS = re.compile(r"\d+")
 
 
+def _is_clutter(marks: str, in_article: bool) -> bool:
+    """Whether a class, id or role marks clutter; the header of an article holds its title."""
+    names = [n for n in marks.split() if not _LAYOUT.match(n) and not (in_article and n.lower().endswith("header"))]
+    return bool(CLUTTER.search(" ".join(names)))
+
+
 def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """``(container path, text, characters in links)`` of every block outside clutter, in page order."""
-    stack: list[tuple[str, bool]] = []  # open elements and whether they drop their content
+    # open elements and by how much they deepen the dropped part of the page; main content ends it
+    stack: list[tuple[str, int]] = []
     path: list[str] = []
     text: list[str] = []
     dropped = links = linked = at = 0
@@ -82,7 +93,7 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         if name == "a":
             links = 0 if closing else 1
         if name in INLINE:
-            if not CLUTTER.search(" ".join(filter(None, sum(_CLASS.findall(attributes), ())))) or closing:
+            if closing or not _is_clutter(" ".join(filter(None, sum(_CLASS.findall(attributes), ()))), False):
                 if not any(n == name for n, _ in stack):
                     continue
         elif not dropped:
@@ -100,7 +111,10 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                         break
         elif name in CONTAINERS or name in DROPPED or name == "header" or attributes:
             marks = " ".join(filter(None, sum(_CLASS.findall(attributes), ())))
-            drops = name in DROPPED or (name != "body" and bool(CLUTTER.search(marks))) or (name == "header" and not any(p.startswith("article") for p in path))
+            in_article = any(p.startswith("article") for p in path)
+            drops = int(name in DROPPED or (name != "body" and _is_clutter(marks, in_article)) or (name == "header" and not in_article))
+            if name == "main":
+                drops = -dropped
             if not drops and name not in CONTAINERS:
                 continue
             stack.append((name, drops))
@@ -180,7 +194,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
         _per_row(vote, ["host", "path", "score"], [pa.string(), pa.string(), pa.float64()]), "host string, path string, score double"
     )
     counted = votes.where("path IS NOT NULL").groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("score").alias("score"))
-    return counted.groupBy("host").agg(F.max(F.struct("n", "score", "path"))["path"].alias("path"))
+    return materialize(counted.groupBy("host").agg(F.max(F.struct("n", "score", "path"))["path"].alias("path")), "host-paths")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -196,7 +210,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     kinds = {f.name: f.dataType.simpleString() for f in pages.schema}
     id_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kinds["page_id"]]
     return (
-        hosted.join(host_paths(hosted), "host", "left").select("page_id", "url", "html", "path")
+        # one small row for each host goes to the pages, so that no host's pages are brought together
+        hosted.join(broadcast_if_bounded(host_paths(hosted)), "host", "left").select("page_id", "url", "html", "path")
         .mapInArrow(
             _per_row(extract, ["page_id", "url", "text", "path"], [id_type, pa.string(), pa.string(), pa.string()]),
             f"page_id {kinds['page_id']}, url string, text string, path string",

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -79,6 +80,32 @@ def test_salvage_recovers_records_around_damage(packed):
     assert list(archives.salvage(b"")) == [] and gaps(b"abc") == [(0, 3)]
 
 
+def test_records_packed_together_are_all_read():
+    # archives with several records in one gzip member, some deliberately damaged, made up for the test
+    rng = np.random.default_rng(4)
+    plain = [archives.warc_record(i, "u", rng.bytes(40_000), "2020-01-01T00:00:00Z") for i in range(6)]
+    member = archives.gzip_member(b"".join(plain))
+    found = lambda data: [archives._page(r.headers, "warc-record-id") if not r.problem else "gap" for r in archives.salvage(data)]
+    assert found(member) == list(range(6))
+    assert found(member + archives.gzip_member(plain[0]) + plain[1]) == [*range(6), 0, 1]
+    middle = len(member) // 2 + 5_000
+    assert found(member[:middle]) == [0, 1, 2, "gap"]
+    wrong = b"".join(plain[:2]) + plain[2].replace(b"sha1:", b"sha1:A") + b"".join(plain[3:])
+    assert found(archives.gzip_member(wrong) + archives.gzip_member(plain[5])) == [0, 1, 3, 4, 5, "gap", 5]
+
+
+def test_reading_time_follows_the_size():
+    member = archives.gzip_member(archives.warc_record(1, "u", np.random.default_rng(5).bytes(20_000), "2020-01-01T00:00:00Z"))
+
+    def seconds(n):
+        data, start = member * n, time.process_time()
+        assert sum(1 for _ in archives.salvage(data)) == n
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(4_000) < 8 * max(seconds(1_000), 0.05)
+
+
 def page(body, side="short"):
     return (
         f"<html><head><title>T</title><style>p {{}}</style></head><body><header>Site name</header><nav><a href='/'>Home</a></nav>"
@@ -122,6 +149,20 @@ def test_text_around_a_nested_body_is_kept(spark, body):
     assert {r.text for r in webtext.extract_text(pages(spark, rows)).collect()} == {want}
 
 
+@pytest.mark.parametrize("before,after", [
+    ("<main class='content has-sidebar'>", "</main>"), ("<div class='content-sidebar-wrap'><main>", "</main></div>"),
+    ("<form id='page-form'><main>", "</main></form>"), ("<div class='with-nav no-banner'><div class='text'>", "</div></div>"),
+])
+def test_layout_classes_do_not_hide_the_text(spark, before, after):
+    body = f"<header>Site</header><div class='sidebar'>Aside</div>{before}<p>{LONG}</p><div class='comments'>Nice</div>{after}<footer>Legal</footer>"
+    assert [r.text for r in webtext.extract_text(pages(spark, [(1, "http://h.example", body)])).collect()] == [LONG.strip()]
+
+
+def test_an_article_keeps_its_headline(spark):
+    body = f"<header>Site</header><article><header class='entry-header'><h1>Title</h1></header><p>{LONG}</p><div class='share'>Share</div></article>"
+    assert [r.text for r in webtext.extract_text(pages(spark, [(1, "http://h.example", body)])).collect()] == [f"Title {LONG.strip()}"]
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY)
