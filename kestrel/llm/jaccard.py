@@ -205,13 +205,14 @@ def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def link_near_duplicates(docs: DataFrame) -> DataFrame:
+def link_near_duplicates(docs: DataFrame, count_links: bool = True) -> DataFrame:
     """``doc_id, n_shingles, component_id, links`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Two documents are linked when their sets of ``WORDS``-word shingles are similar by
     ``SIMILARITY``; ``component_id`` is the smallest id that links reach, the document's own
     included.  ``links`` counts all other sets that are similar to the document's set; documents
-    with equal sets count as one.  Words are runs without ASCII white space, A-Z
+    with equal sets count as one.  Counting them costs most in large groups and is left out, with
+    the column, without ``count_links``.  Words are runs without ASCII white space, A-Z
     lower-cased; a text with fewer words is one shingle.  Null texts and texts without words
     have no shingles and no links.  Rows that repeat an id are linked by their texts.
     """
@@ -251,15 +252,15 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     links = materialize(links.unionByName(_verify(rest, nodes, docs)), "links")
 
     labels = component_labels(links).withColumnRenamed("id", "key")
+    members = nodes.select("key", "doc_id").join(labels, "key", "left").select("key", "doc_id", F.coalesce("component", "key").alias("component"))
+    classes = members.join(members.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component").select("key", "component_id")
+    known = described.join(classes, "key", "left").select("key", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    if not count_links:
+        return known.drop("key")
     found = links.select("a").unionAll(links.select("b")).groupBy(F.col("a").alias("key")).agg(F.count("*").alias("found"))
     counted = materialize(_count_links(_partly_compared(many, labels), labels, nodes, docs), "counted-links")
     degrees = found.join(counted, "key", "left").select("key", F.coalesce("links", "found").alias("links"))
-    members = nodes.select("key", "doc_id").join(labels, "key", "left").select("key", "doc_id", F.coalesce("component", "key").alias("component"))
-    smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    classes = members.join(smallest, "component").join(degrees, "key", "left").select("key", "component_id", "links")
-    return described.join(classes, "key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("links", F.lit(0)).alias("links")
-    )
+    return known.join(degrees, "key", "left").select("doc_id", "n_shingles", "component_id", F.coalesce("links", F.lit(0)).alias("links"))
 
 
 def _partly_compared(shared: DataFrame, labels: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from kestrel.sources.workspace import materialize
 
 SHARDS = 8
 ROUNDS = 10
+#: Lots that decide between shards with equally many neighbours.
+TIE_LOTS = 1 << 16
 
 
 def shard_documents(
@@ -29,8 +31,8 @@ def shard_documents(
 
     Shard row counts differ by one at most; slots count from 0 without gaps.  ``hubs`` is an
     array column of the hub values that link a row to others; by default rows with equal
-    texts are linked.  A hub with more members than half a shard is split by hash, since it
-    cannot stay in one shard.  A null text counts as an empty one; null hubs link nothing.
+    texts are linked.  A hub with more members than a shard is split by hash, since it cannot
+    stay in one shard.  A null text counts as an empty one; null hubs link nothing.
     Repeated rows are assigned separately; an empty table gives an empty result.
 
     Returns ``doc_id, size, text_crc32, shard, slot``: the size is the text's UTF-8 bytes
@@ -47,7 +49,7 @@ def shard_documents(
     )
     rows = nodes.count()
     buckets = bucket_count(rows)
-    links = _links(nodes, max(1, rows // (2 * shards)))
+    links = _links(nodes, max(1, rows // shards))
     linked = links.select("row").distinct().withColumn("linked", F.lit(True))
     state = materialize(
         number_rows(nodes.select("row"), [], "row", buckets, "number")
@@ -59,28 +61,33 @@ def shard_documents(
         moved = _propagate(state, links, shards, buckets, turn)
         if moved is None:
             break
-        state = materialize(moved, "shard-state")
+        state = moved if moved is state else materialize(moved, "shard-state")
     return number_rows(state.select("row", "shard"), ["shard"], "row", buckets, "slot").join(nodes, "row").select(
         "doc_id", "size", "text_crc32", "shard", F.col("slot").cast("long").alias("slot")
     )
 
 
 def _links(nodes: DataFrame, most: int) -> DataFrame:
-    """``(row, hub, part)`` for hubs with at least two members; parts hold about ``most`` members."""
+    """``(row, hub, part)`` for hubs with at least two members.
+
+    A hub of up to ``most`` members is one part.  Larger ones are split into parts of about half
+    as many, which find room more easily than full shards.
+    """
     members = nodes.select("row", F.explode("hubs").alias("hub")).where("hub IS NOT NULL")
     hubs = members.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1")
-    part = F.pmod(F.xxhash64("row"), F.ceil(F.col("n") / F.lit(most)).cast("long"))
+    parts = F.when(F.col("n") > most, F.ceil(F.col("n") * 2 / most)).otherwise(1).cast("long")
+    part = F.pmod(F.xxhash64("row"), parts)
     return materialize(members.join(hubs, "hub").select("row", "hub", part.cast("int").alias("part")), "shard-links")
 
 
 def _propagate(state: DataFrame, links: DataFrame, shards: int, buckets: int, turn: int) -> DataFrame | None:
-    """The next state, or None when no linked document wishes to move or can."""
+    """The next state, the same one if no move can be matched, or None when no linked document wishes to move."""
     votes = links.join(state, "row").groupBy("hub", "part").agg(
         *[F.count_if(F.col("shard") == i).alias(f"in_{i}") for i in range(shards)]
     )
-    # equal votes are decided by a rank that differs between hubs, so that no shard draws all ties
-    tie = lambda i: F.pmod(F.xxhash64("hub", "part") + F.lit(i), F.lit(shards))
-    score = [F.sum(F.col(f"in_{i}") * shards + tie(i)).alias(f"in_{i}") for i in range(shards)]
+    # equal votes are decided by lot, anew for each hub and round, so that wishes meet in the end
+    tie = lambda i: F.pmod(F.xxhash64("hub", "part", F.lit(i), F.lit(turn)), F.lit(TIE_LOTS))
+    score = [F.sum(F.col(f"in_{i}") * TIE_LOTS + tie(i)).alias(f"in_{i}") for i in range(shards)]
     scores = F.array(*[F.col(f"in_{i}") for i in range(shards)])
     wanted = links.join(votes, ["hub", "part"]).groupBy("row").agg(*score).select(
         "row", (F.array_position(scores, F.array_max(scores)) - 1).cast("int").alias("wanted")
@@ -95,8 +102,10 @@ def _propagate(state: DataFrame, links: DataFrame, shards: int, buckets: int, tu
     # at most 2 * shards * shards counts
     count = {(r.shard, r.to, r.free): r["count"] for r in wishes.groupBy("shard", "to", "free").count().collect()}
     quota = [_matched(count, a, b) for a in range(shards) for b in range(shards)]
-    if not any(quota):
+    if not any(n for (shard, to, free), n in count.items() if shard != to and not free):
         return None
+    if not any(quota):
+        return state
     movers = number_rows(wishes.where("shard <> to").select("row", "shard", "to", "free"), ["shard", "to"], "row", buckets, "place", first="free")
     allowed = F.element_at(F.array(*[F.lit(q) for q in quota]), F.col("shard") * shards + F.col("to") + 1)
     moves = movers.where(F.col("place") < allowed).select("row", F.col("to").alias("moved"))

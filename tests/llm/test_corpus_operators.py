@@ -309,3 +309,14 @@ def test_near_classes_lose_no_link(spark):
         label = lower
     assert got == {tuple(p): c for p, c in zip(prints, label)}
     assert len(set(label)) > 150
+
+
+@pytest.mark.parametrize("texts,split", [
+    (["same"] * 100 + [f"t{i}" for i in range(900)], 0), (["same"] * 125 + [f"t{i}" for i in range(875)], 0),
+    ([f"p{i // 2}" for i in range(24)], 4),  # eight shards of three: each holds one pair and half of another
+])
+def test_groups_that_fit_stay_in_one_shard(spark, texts, split):
+    shards = defaultdict(set)
+    for r in sharding.shard_documents(documents(spark, texts)).collect():
+        shards[texts[r.doc_id]].add(r.shard)
+    assert sum(len(s) > 1 for s in shards.values()) == split
