@@ -2,8 +2,14 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, works on everything that the stage before it kept
 and returns the documents that remain, in the columns of ``documents``.  The last stage
-returns the shard and slot of each row.  ``run`` writes every stage's result to the shared
-work folder and reads it back, so a lost executor costs one stage at most.
+returns the shard and slot of each row.
+
+Documents without text pass every filter: nothing in them is toxic, a copy or a leak.  Repeated
+rows become one in the second stage.  Further columns, whatever their names, are handed on.
+An empty table gives an empty result.
+
+``run`` writes every stage's result to the shared work folder and reads it back, so a lost
+executor costs one stage at most.
 """
 
 from __future__ import annotations
@@ -27,9 +33,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    copies = link_near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group of near duplicates.
+
+    Of repeated rows of a document one stays.
+    """
+    copies = link_near_duplicates(docs, count_links=False).where("doc_id <> component_id").select("doc_id")
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = materialize(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated-ids")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
