@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.numbering import bucket_count, number_rows
+from kestrel.llm.numbering import bucket_count, number_rows, uniform
 from kestrel.sources.tables import read_table
 from kestrel.sources.workspace import materialize
 
@@ -22,6 +22,8 @@ SHARDS = 8
 ROUNDS = 10
 #: Lots that decide between shards with equally many neighbours.
 TIE_LOTS = 1 << 16
+#: The part of hubs that are not split.
+WHOLE = -1
 
 
 def shard_documents(
@@ -50,11 +52,9 @@ def shard_documents(
     rows = nodes.count()
     buckets = bucket_count(rows)
     links = _links(nodes, max(1, rows // shards))
-    linked = links.select("row").distinct().withColumn("linked", F.lit(True))
     state = materialize(
         number_rows(nodes.select("row"), [], "row", buckets, "number")
-        .select("row", F.pmod("number", F.lit(shards)).cast("int").alias("shard"))
-        .join(linked, "row", "left"),
+        .select("row", F.pmod("number", F.lit(shards)).cast("int").alias("shard")),
         "shard-state",
     )
     for turn in range(rounds):
@@ -70,13 +70,12 @@ def shard_documents(
 def _links(nodes: DataFrame, most: int) -> DataFrame:
     """``(row, hub, part)`` for hubs with at least two members.
 
-    A hub of up to ``most`` members is one part.  Larger ones are split into parts of about half
+    A hub of up to ``most`` members is one part, ``WHOLE``.  Larger ones are split into parts of about half
     as many, which find room more easily than full shards.
     """
     members = nodes.select("row", F.explode("hubs").alias("hub")).where("hub IS NOT NULL")
     hubs = members.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1")
-    parts = F.when(F.col("n") > most, F.ceil(F.col("n") * 2 / most)).otherwise(1).cast("long")
-    part = F.pmod(F.xxhash64("row"), parts)
+    part = F.when(F.col("n") > most, F.pmod(F.xxhash64("row"), F.ceil(F.col("n") * 2 / most).cast("long"))).otherwise(WHOLE)
     return materialize(members.join(hubs, "hub").select("row", "hub", part.cast("int").alias("part")), "shard-links")
 
 
@@ -87,29 +86,44 @@ def _propagate(state: DataFrame, links: DataFrame, shards: int, buckets: int, tu
     )
     # equal votes are decided by lot, anew for each hub and round, so that wishes meet in the end
     tie = lambda i: F.pmod(F.xxhash64("hub", "part", F.lit(i), F.lit(turn)), F.lit(TIE_LOTS))
-    score = [F.sum(F.col(f"in_{i}") * TIE_LOTS + tie(i)).alias(f"in_{i}") for i in range(shards)]
+    # the parts of a hub that must be split go to different shards, where all of them find room
+    home = lambda i: F.when((F.col("part") != WHOLE) & (F.pmod(F.xxhash64("hub") + F.col("part"), F.lit(shards)) == i), TIE_LOTS * sum(F.col(f"in_{j}") for j in range(shards)))
+    score = [F.sum(F.col(f"in_{i}") * TIE_LOTS + tie(i) + F.coalesce(home(i), F.lit(0))).alias(f"in_{i}") for i in range(shards)]
     scores = F.array(*[F.col(f"in_{i}") for i in range(shards)])
     wanted = links.join(votes, ["hub", "part"]).groupBy("row").agg(*score).select(
         "row", (F.array_position(scores, F.array_max(scores)) - 1).cast("int").alias("wanted")
     )
-    volunteer = F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(shards)).cast("int")
-    wishes = materialize(
-        state.join(wanted, "row", "left")
-        .withColumn("to", F.coalesce("wanted", volunteer))
-        .withColumn("free", F.when(F.col("linked"), 0).otherwise(1)),
-        "shard-wishes",
-    )
+    asked = materialize(state.join(wanted, "row", "left"), "shard-wishes")
+    # at most shards * (shards + 1) counts
+    wish = {(r.shard, r.wanted): r["count"] for r in asked.groupBy("shard", "wanted").count().collect()}
+    if not any(shard != to and to is not None for shard, to in wish):
+        return None
+    chances = F.array(*[F.array(*[F.lit(c) for c in _volunteers(wish, i, shards)]) for i in range(shards)])
+    lot = uniform("row", seed=turn)
+    drawn = F.size(F.filter(F.get(chances, F.col("shard")), lambda c: c <= lot))
+    volunteer = F.when(drawn < shards, drawn).otherwise(F.col("shard"))
+    wishes = asked.withColumn("to", F.coalesce("wanted", volunteer)).withColumn("free", F.when(F.col("wanted").isNull(), 1).otherwise(0))
     # at most 2 * shards * shards counts
     count = {(r.shard, r.to, r.free): r["count"] for r in wishes.groupBy("shard", "to", "free").count().collect()}
     quota = [_matched(count, a, b) for a in range(shards) for b in range(shards)]
-    if not any(n for (shard, to, free), n in count.items() if shard != to and not free):
-        return None
     if not any(quota):
         return state
     movers = number_rows(wishes.where("shard <> to").select("row", "shard", "to", "free"), ["shard", "to"], "row", buckets, "place", first="free")
     allowed = F.element_at(F.array(*[F.lit(q) for q in quota]), F.col("shard") * shards + F.col("to") + 1)
     moves = movers.where(F.col("place") < allowed).select("row", F.col("to").alias("moved"))
-    return state.join(moves, "row", "left").select("row", F.coalesce("moved", "shard").alias("shard"), "linked")
+    return state.join(moves, "row", "left").select("row", F.coalesce("moved", "shard").alias("shard"))
+
+
+def _volunteers(wish: dict[tuple[int, int | None], int], shard: int, shards: int) -> list[float]:
+    """Up to which lot an unlinked document of ``shard`` goes to each shard.
+
+    As many are sent as documents come from there and none go back, and a few more, so that
+    the lots hardly ever fall short.
+    """
+    missing = [max(0, wish.get((i, shard), 0) - wish.get((shard, i), 0)) if i != shard else 0 for i in range(shards)]
+    sent = [n + 3 * n**0.5 for n in missing]
+    total = max(sum(sent), wish.get((shard, None), 0), 1)
+    return [sum(sent[: i + 1]) / total for i in range(shards)]
 
 
 def _matched(count: dict[tuple[int, int, int], int], a: int, b: int) -> int:
