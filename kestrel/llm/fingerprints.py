@@ -7,7 +7,6 @@ texts share most votes and so most bits.  All work is done by Spark's own expres
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 from itertools import combinations
 from math import comb
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.graph import component_labels
+from kestrel.operators.joins import broadcast_if_bounded
 from kestrel.sources.workspace import materialize
 
 BITS = 128
@@ -120,8 +120,21 @@ def near_pairs(fingerprints: DataFrame, radius: int = 3, equal_blocks: int = 1)
     )
 
 
-def _listings(fingerprints: DataFrame, radius: int) -> tuple[DataFrame, Callable[[str, str], Column]]:
-    """``fingerprints`` once for every ``key`` that it is listed under, and where two listings meet first.
+def _halves(side: str) -> list[str]:
+    return [f"{side}{half}" for half in _HALVES]
+
+
+def _split(fingerprint: str, side: str) -> list[Column]:
+    """The halves of a fingerprint as columns of their own, which take less room in a shuffle."""
+    return [F.col(fingerprint)[half].alias(name) for half, name in zip(_HALVES, _halves(side))]
+
+
+def _bits_between() -> Column:
+    return sum((F.bit_count(F.col(a).bitwiseXOR(F.col(b))) for a, b in zip(_halves("a"), _halves("b"))), F.lit(0))
+
+
+def _listings(fingerprints: DataFrame, radius: int) -> tuple[DataFrame, Column]:
+    """Every ``key`` and fingerprint (``a0``, ``a1``) listed under it, and where two listings ``a`` and ``b`` meet first.
 
     With more than ``radius / 3`` blocks, two fingerprints within the radius differ in at most
     two bits of some block.  Each is listed under every block's value and under all values
@@ -133,22 +146,29 @@ def _listings(fingerprints: DataFrame, radius: int) -> tuple[DataFrame, Callable
     assert radius >= 0 and min(width for *_, width in blocks) > 8, "the radius is too large to search by blocks"
 
     def value(side: str, half: int, start: int, width: int) -> Column:
-        return F.shiftrightunsigned(F.col(side)[half], start).bitwiseAND(F.lit(_signed((1 << width) - 1)))
+        return F.shiftrightunsigned(f"{side}{half}", start).bitwiseAND(F.lit(_signed((1 << width) - 1)))
 
     def key(block: int, found: Column) -> Column:
         return found.bitwiseOR(F.lit(block << 32).cast("long"))
 
-    def meeting(block: int, a: str, b: str) -> Column:
-        mine, other = value(a, *blocks[block]), value(b, *blocks[block])
+    def meeting(block: int) -> Column:
+        mine, other = value("a", *blocks[block]), value("b", *blocks[block])
         differ = mine.bitwiseXOR(other)
         lowest = F.when(F.bit_count(differ) == 2, differ.bitwiseAND(F.negate(differ))).otherwise(F.lit(0).cast("long"))
         return F.when(F.bit_count(differ) <= 2, key(block, mine.bitwiseXOR(lowest)))
 
     keys = F.array(*[
-        key(i, value("fingerprint", *block).bitwiseXOR(F.lit(change).cast("long")))
+        key(i, value("a", *block).bitwiseXOR(F.lit(change).cast("long")))
         for i, block in enumerate(blocks) for change in [0, *(1 << bit for bit in range(block[2]))]
     ])
-    return fingerprints.withColumn("key", F.explode(keys)), lambda a, b: F.coalesce(*[meeting(i, a, b) for i in range(len(blocks))])
+    return fingerprints.select(*_split("fingerprint", "a")).withColumn("key", F.explode(keys)), F.coalesce(*[meeting(i) for i in range(len(blocks))])
+
+
+def _meet(listed: DataFrame, first: Column, radius: int) -> DataFrame:
+    """All pairs ``a0, a1, b0, b1`` within the radius that are listed under one key, where they meet first."""
+    other = listed.select("key", *[F.col(a).alias(b) for a, b in zip(_halves("a"), _halves("b"))])
+    ordered = F.struct(*_halves("a")) < F.struct(*[F.col(b).alias(a) for a, b in zip(_halves("a"), _halves("b"))])
+    return listed.select("key", *_halves("a")).join(other, "key").where(ordered & (_bits_between() <= radius) & (first == F.col("key")))
 
 
 def similar_pairs(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -156,11 +176,8 @@ def similar_pairs(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
 
     Pairs count only where they meet first.
     """
-    known = fingerprints.select("fingerprint").where("fingerprint IS NOT NULL").distinct()
-    keyed, first = _listings(known, radius)
-    a, b = keyed.withColumnRenamed("fingerprint", "a"), keyed.withColumnRenamed("fingerprint", "b")
-    bits = distance(F.col("a"), F.col("b"))
-    return a.join(b, "key").where((F.col("a") < F.col("b")) & (bits <= radius) & (first("a", "b") == F.col("key"))).select("a", "b", bits.alias("bits"))
+    found = _meet(*_listings(fingerprints.select("fingerprint").where("fingerprint IS NOT NULL").distinct(), radius), radius)
+    return found.select(F.array(*_halves("a")).alias("a"), F.array(*_halves("b")).alias("b"), _bits_between().alias("bits"))
 
 
 def near_classes(prints: DataFrame, radius: int = RADIUS, name: str = "doc_id") -> DataFrame:
@@ -172,26 +189,36 @@ def near_classes(prints: DataFrame, radius: int = RADIUS, name: str = "doc_id")
     other classes.  A group of near copies thus costs its size and not its pairs.
     """
     nodes = materialize(prints.where("fingerprint IS NOT NULL").groupBy("fingerprint").agg(F.min(name).alias("node")), "fingerprint-nodes")
-    keyed, first = _listings(nodes, radius)
-    met = Window.partitionBy("key")
-    placed = keyed.withColumns({"members": F.count(F.lit(1)).over(met), "center": F.min(F.struct("node", "fingerprint")).over(met)})
-    few, many = placed.where(F.col("members").between(2, FEW_MEMBERS)), placed.where(F.col("members") > FEW_MEMBERS)
-    a, b = (few.select("key", F.col("fingerprint").alias(side), F.col("node").alias(f"node_{side}")) for side in "ab")
-    close = distance(F.col("a"), F.col("b")) <= radius
-    every = a.join(b, "key").where((F.col("node_a") < F.col("node_b")) & close & (first("a", "b") == F.col("key"))).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-    central = many.where((F.col("node") > F.col("center.node")) & (distance(F.col("fingerprint"), F.col("center.fingerprint")) <= radius))
-    links = materialize(every.unionByName(central.select(F.col("center.node").alias("a"), F.col("node").alias("b")).distinct()), "near-links")
-
+    listed, first = _listings(nodes, radius)
+    met, mine, other = Window.partitionBy("key"), _halves("a"), _halves("b")
+    counted = listed.withColumn("members", F.count(F.lit(1)).over(met))
+    every = _meet(counted.where(F.col("members").between(2, FEW_MEMBERS)), first, radius).select(F.lit(None).cast("long").alias("key"), *mine, *other)
+    center = F.min(F.struct(*mine)).over(met)
+    many = counted.where(F.col("members") > FEW_MEMBERS).withColumn("center", center).select("key", *mine, *[F.col("center")[a].alias(b) for a, b in zip(mine, other)])
+    # one job for both, since the listings are large and are shuffled once for it
+    found = materialize(every.unionByName(many), "met-fingerprints")
+
+    known = broadcast_if_bounded(nodes.select(F.col("node"), *_split("fingerprint", "n")))
+
+    def named(pairs: DataFrame) -> DataFrame:
+        """Pairs ``(a, b)`` of nodes instead of fingerprints."""
+        for side in "ab":
+            pairs = pairs.join(known.withColumnsRenamed({"node": side} | dict(zip(_halves("n"), _halves(side)))), _halves(side))
+        return pairs.select("a", "b")
+
+    links = materialize(named(found.where((_bits_between() <= radius) & (F.struct(*mine) != F.struct(*[F.col(b).alias(a) for a, b in zip(mine, other)]))).select(*mine, *other).distinct()), "near-links")
     labels = component_labels(links).withColumnsRenamed({"id": "node", "component": "class"})
-    crowded = materialize(many.select("key", "fingerprint", "node"), "crowded-keys").join(labels, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    sizes = crowded.groupBy("key", "class").agg(F.count(F.lit(1)).alias("n"))
+    placed = known.join(labels, "node", "left").select(F.coalesce("class", "node").alias("class"), *[F.col(n).alias(a) for n, a in zip(_halves("n"), mine)])
     # the largest class of a key is compared with the others only
-    main = sizes.groupBy("key").agg(F.max(F.struct("n", "class"))["class"].alias("main"), F.count(F.lit(1)).alias("classes")).where("classes > 1").drop("classes")
-    mixed = materialize(crowded.join(main, "key"), "mixed-keys")
-    a = mixed.where("class <> main").select("key", F.col("fingerprint").alias("a"), F.col("node").alias("node_a"), F.col("class").alias("class_a"))
-    b = mixed.select("key", F.col("fingerprint").alias("b"), F.col("node").alias("node_b"), F.col("class").alias("class_b"))
-    between = a.join(b, "key").where((F.col("class_a") != F.col("class_b")) & close).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    more = materialize(between, "near-links")
+    size = F.count(F.lit(1)).over(Window.partitionBy("key", "class"))
+    crowded = found.where("key IS NOT NULL").select("key", *mine).join(placed, mine).withColumn("size", size)
+    mixed = materialize(
+        crowded.withColumns({"main": F.max(F.struct("size", "class")).over(met)["class"], "least": F.min("class").over(met), "most": F.max("class").over(met)})
+        .where("least <> most").select("key", "class", "main", *mine), "mixed-keys"
+    )
+    theirs = mixed.select("key", F.col("class").alias("other_class"), *[F.col(a).alias(b) for a, b in zip(mine, other)])
+    between = mixed.where("class <> main").join(theirs, "key").where((F.col("class") != F.col("other_class")) & (_bits_between() <= radius))
+    more = materialize(named(between.select(*mine, *other).distinct()), "near-links")
     if more.head(1):
         labels = component_labels(links.unionByName(more)).withColumnsRenamed({"id": "node", "component": "class"})
     return nodes.join(labels, "node", "left").select("fingerprint", F.coalesce("class", "node").alias("class_id"))
