@@ -209,13 +209,11 @@ def near_classes(prints: DataFrame, radius: int = RADIUS, name: str = "doc_id")
     links = materialize(named(found.where((_bits_between() <= radius) & (F.struct(*mine) != F.struct(*[F.col(b).alias(a) for a, b in zip(mine, other)]))).select(*mine, *other).distinct()), "near-links")
     labels = component_labels(links).withColumnsRenamed({"id": "node", "component": "class"})
     placed = known.join(labels, "node", "left").select(F.coalesce("class", "node").alias("class"), *[F.col(n).alias(a) for n, a in zip(_halves("n"), mine)])
+    crowded = found.where("key IS NOT NULL").select("key", *mine).join(placed, mine)
+    sizes = crowded.groupBy("key", "class").agg(F.count(F.lit(1)).alias("n"))
     # the largest class of a key is compared with the others only
-    size = F.count(F.lit(1)).over(Window.partitionBy("key", "class"))
-    crowded = found.where("key IS NOT NULL").select("key", *mine).join(placed, mine).withColumn("size", size)
-    mixed = materialize(
-        crowded.withColumns({"main": F.max(F.struct("size", "class")).over(met)["class"], "least": F.min("class").over(met), "most": F.max("class").over(met)})
-        .where("least <> most").select("key", "class", "main", *mine), "mixed-keys"
-    )
+    main = sizes.groupBy("key").agg(F.max(F.struct("n", "class"))["class"].alias("main"), F.count(F.lit(1)).alias("classes")).where("classes > 1").drop("classes")
+    mixed = materialize(crowded.join(main, "key"), "mixed-keys")
     theirs = mixed.select("key", F.col("class").alias("other_class"), *[F.col(a).alias(b) for a, b in zip(mine, other)])
     between = mixed.where("class <> main").join(theirs, "key").where((F.col("class") != F.col("other_class")) & (_bits_between() <= radius))
     more = materialize(named(between.select(*mine, *other).distinct()), "near-links")
