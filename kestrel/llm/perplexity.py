@@ -1,79 +1,103 @@
 """Judge text quality by its perplexity under a model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of character sequences.  Sequences are
-counted in the tasks that read the trusted documents; the counts, their contexts and the
-next shorter sequences are then joined in Spark to give each sequence's probability.  Since
-characters are reduced to ``SYMBOLS`` classes, the finished table has a fixed size of a few
-megabytes and goes to every task that scores documents.
-
-A document is kept while its perplexity stays below a limit for its language, which is
-derived from quantiles of the trusted documents in that language.
+The model is an interpolated modified Kneser-Ney model of character sequences (whole code
+points of every script).  Its tables grow with the trusted text and stay distributed:
+sequences are counted in the tasks that read the texts, and joins by sequence, context and
+next shorter sequence give the probability of every sequence that any document holds.  The
+``FREQUENT`` most frequent ones go to every task that scores documents; what a document holds
+besides them is joined with the whole table, where no single sequence can be frequent.
+
+A part of the trusted documents is kept from training.  Their perplexities set a lower and an
+upper limit for each language: noise is harder to predict than trusted text, and text that
+repeats itself is mostly easier or harder than varied text of its length can be by chance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.words import text_buffer
+from kestrel.llm.words import PIECE_BYTES, mix, text_buffer
 from kestrel.operators.joins import broadcast_if_bounded
 from kestrel.sources.tables import read_table
 from kestrel.sources.workspace import materialize
 
-SYMBOLS = 32
-ORDER = 4
-#: The limit lies so many times as far above a language's median as its high quantile does.
-QUANTILE, MARGIN = 0.99, 4.0
-_SLICE_BYTES = 1 << 22
-
-
-def _symbol_classes() -> np.ndarray:
-    """Letters 1 to 26 without case, space 0, line end 27, digits 28, common punctuation 29,
-    other ASCII characters 30 and all bytes of other characters 31."""
-    table = np.full(256, 30, np.int64)
-    table[97:123] = table[65:91] = np.arange(1, 27)
-    table[[9, 11, 12, 13, 32]], table[10], table[48:58], table[128:] = 0, 27, 28, 31
-    table[list(b".,;:?'\"()-")] = 29
-    return table
-
-
-_CLASSES = _symbol_classes()
-
-
-def _sequences(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(first row, sequences, bounds)`` of slices of bounded size; one sequence ends at each byte.
-
-    Before its first byte a document counts as starting with line ends.
-    """
+ORDER = 5
+CODE_POINTS = 0x110000
+#: Most sequences that are sent to every scoring task, 12 bytes each.
+FREQUENT = 1 << 21
+#: One of so many trusted documents sets limits instead of training the model.
+HELD_OUT = 5
+#: The limits lie ``MARGIN`` times as far from the median as these quantiles, which are never
+#: taken closer than ``NEAREST``, in logarithms of the perplexity times the root of the length.
+QUANTILES, MARGIN, NEAREST = (0.01, 0.99), 3.0, 1.0
+#: Chance evens out over a text's length; beyond so many code points, what is left is style.
+STEADY = 2000
+#: A language with fewer held-out documents takes the limits of all languages.
+LEAST_HELD_OUT = 20
+_WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
+
+
+class Piece(NamedTuple):
+    """A bounded run of a text column's code points; one sequence ends at each."""
+
+    points: np.ndarray  #: ``ORDER`` rows: the code point itself, then those before it
+    owner: np.ndarray  #: row number of the document of each code point
+
+    def keys(self) -> np.ndarray:
+        """64-bit hashes of the sequences."""
+        total = np.zeros(len(self.owner), np.uint64)
+        for row, weight in zip(self.points, _WEIGHTS):
+            total += row * weight
+        return mix(total)
+
+    def strings(self, at: np.ndarray) -> pa.Array:
+        """The sequences at these places as text, first code point first."""
+        data = self.points[::-1, at].T.tobytes().decode("utf-32-le").encode()
+        leads = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+        offsets = np.append(leads[::ORDER], len(data)).astype(np.int32)
+        return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(data))
+
+
+def _pieces(column: pa.Array) -> Iterator[Piece]:
+    """All sequences of a text column.  Digits count as 0; line ends stand before a document's start."""
     raw, bounds = text_buffer(column)
-    at, pad = 0, ORDER - 1
-    while at < len(bounds) - 1:
-        end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + _SLICE_BYTES, "right")) - 1)
-        symbols, own = _CLASSES[raw[bounds[at] : bounds[end]]], bounds[at : end + 1] - bounds[at]
-        place = np.arange(len(symbols)) - np.repeat(own[:-1], np.diff(own))
-        codes = symbols.copy()
-        for back in range(1, pad + 1):
-            before = np.concatenate([np.full(min(back, len(symbols)), 27), symbols[:-back]])[: len(symbols)]
-            codes += np.where(place >= back, before, 27) * SYMBOLS**back
-        yield at, codes, own
-        at = end
+    at, tail, begun = 0, np.zeros(ORDER - 1, np.uint32), 0
+    while at < len(raw):
+        end = min(len(raw), at + PIECE_BYTES)
+        while end < len(raw) and raw[end] & 0xC0 == 0x80:
+            end += 1
+        points = np.frombuffer(raw[at:end].tobytes().decode().encode("utf-32-le"), np.uint32)
+        points = np.where((points >= 48) & (points <= 57), np.uint32(48), points)
+        leads = np.concatenate([[0], np.cumsum((raw[at:end] & 0xC0) != 0x80)])
+        starts = leads[np.clip(bounds, at, end) - at]  # in code points of this piece
+        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(starts))
+        place = np.arange(len(points)) - starts[owner]
+        place[owner == owner[0]] += begun if bounds[owner[0]] < at else 0
+        line, known = np.concatenate([tail, points]), [points]
+        for back in range(1, ORDER):
+            known.append(np.where(place >= back, line[ORDER - 1 - back : len(line) - back], np.uint32(10)))
+        yield Piece(np.stack(known), owner)
+        at, tail, begun = end, line[len(line) - ORDER + 1 :], int(place[-1]) + 1
 
 
 def count_sequences(texts: DataFrame) -> DataFrame:
-    """``(sequence, n)`` of the column ``text``, summed within slices before the shuffle."""
+    """``(sequence, n)`` of the column ``text``: every run of ``ORDER`` code points, summed before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, codes, _ in _sequences(batch.column("text")):
-                n = np.bincount(codes, minlength=SYMBOLS**ORDER)
-                seen = np.flatnonzero(n)
-                yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n[seen])], names=["sequence", "n"])
+            for piece in _pieces(batch.column("text")):
+                _, at, n = np.unique(piece.keys(), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([piece.strings(at), pa.array(n)], names=["sequence", "n"])
 
-    return texts.select("text").mapInArrow(count, "sequence bigint, n bigint").groupBy("sequence").agg(F.sum("n").alias("n"))
+    valid = texts.select(F.make_valid_utf8("text").alias("text"))
+    return valid.mapInArrow(count, "sequence string, n bigint").groupBy("sequence").agg(F.sum("n").alias("n"))
 
 
 def _discount(counts: DataFrame) -> Column:
@@ -86,75 +110,154 @@ def _discount(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
 
 
-def sequence_probabilities(counts: DataFrame) -> DataFrame:
-    """``(sequence, p)`` for all ``SYMBOLS ** ORDER`` sequences: the chance of the last symbol after the others.
+def sequence_probabilities(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(sequence, p)`` for each distinct ``sequence`` of ``wanted``: the chance of its last code point after the others.
 
-    A shorter sequence counts by how many different symbols come before it.
+    ``counts`` are those of the trusted text.  A shorter sequence counts by how many different
+    code points come before it; the shortest falls back to an equal chance for all code points.
     """
-    spark, tables = counts.sparkSession, [counts]
-    for order in range(ORDER - 1, 0, -1):
-        tables.insert(0, materialize(
-            tables[0].groupBy((F.col("sequence") % SYMBOLS**order).alias("sequence")).agg(F.count("*").alias("n")), "continuations"
-        ))
+    known, asked = [counts], [wanted.select("sequence")]
+    for _ in range(ORDER - 1):
+        suffix = F.expr("substring(sequence, 2)").alias("sequence")
+        known.insert(0, materialize(known[0].groupBy(suffix).agg(F.count("*").alias("n")), "continuations"))
+        asked.insert(0, asked[0].select(suffix).distinct())
     shorter = None
-    for order, table in enumerate(tables, 1):
-        context = F.floor(F.col("sequence") / SYMBOLS).alias("context")
-        known = table.select("sequence", "n", _discount(table).alias("cut"))
-        contexts = known.groupBy(context).agg(F.sum("n").alias("total"), F.sum("cut").alias("spare"))
-        grid = spark.range(SYMBOLS**order).select(F.col("id").alias("sequence"), F.floor(F.col("id") / SYMBOLS).alias("context"))
-        below = F.lit(1.0 / SYMBOLS)
-        joined = grid.join(known, "sequence", "left").join(contexts, "context", "left")
+    for length, (table, grid) in enumerate(zip(known, asked), 1):
+        context = F.expr(f"substring(sequence, 1, {length - 1})").alias("context")
+        own = table.select("sequence", "n", _discount(table).alias("cut"))
+        contexts = own.groupBy(context).agg(F.sum("n").alias("total"), F.sum("cut").alias("spare"))
+        joined = grid.withColumn("context", context).join(own, "sequence", "left").join(contexts, "context", "left")
+        below = F.lit(1.0 / CODE_POINTS)
         if shorter is not None:
-            joined = joined.withColumn("suffix", F.col("sequence") % SYMBOLS ** (order - 1)).join(shorter, "suffix")
+            joined = joined.withColumn("suffix", F.expr("substring(sequence, 2)")).join(shorter, "suffix")
             below = F.col("below")
-        own = F.coalesce((F.col("n") - F.col("cut")) / F.col("total"), F.lit(0.0))
-        p = own + F.coalesce(F.col("spare") / F.col("total"), F.lit(1.0)) * below
+        seen = F.coalesce((F.col("n") - F.col("cut")) / F.col("total"), F.lit(0.0))
+        p = seen + F.coalesce(F.col("spare") / F.col("total"), F.lit(1.0)) * below
         done = materialize(joined.select("sequence", p.alias("p")), "sequence-probabilities")
         shorter = done.select(F.col("sequence").alias("suffix"), F.col("p").alias("below"))
     return done
 
 
-def score_perplexity(docs: DataFrame, probabilities: DataFrame) -> DataFrame:
-    """``doc_id, lang, perplexity`` per byte of the whole text; null for null and empty texts."""
-    table = probabilities.toArrow()  # proven size: SYMBOLS ** ORDER rows
-    costs = np.zeros(SYMBOLS**ORDER, np.float32)
-    costs[table["sequence"].to_numpy()] = -np.log(np.maximum(table["p"].to_numpy(), 1e-12))
-    shared = docs.sparkSession.sparkContext.broadcast(costs)
+def _frequent(costs: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and costs of the most frequent sequences: all above a count that at most ``most`` exceed."""
+    level = F.floor(F.log2("n") * 8).alias("level")
+    above, least = 0, 0
+    for row in sorted(costs.groupBy(level).count().collect(), reverse=True):  # at most 8 * 64 levels
+        above += row["count"]
+        if above > most:
+            least = row["level"] + 1
+            break
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, codes, bounds in _sequences(batch.column("text")):
-                sums, sizes = np.concatenate([[0.0], np.cumsum(shared.value[codes], dtype=np.float64)]), np.diff(bounds)
-                mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(1, sizes)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(at, len(sizes)), batch.column("lang").slice(at, len(sizes)),
-                    pa.array(np.exp(mean), mask=sizes == 0),
-                ], names=["doc_id", "lang", "perplexity"])
+            points = np.frombuffer("".join(batch.column("sequence").to_pylist()).encode("utf-32-le"), np.uint32)
+            piece = Piece(points.reshape(-1, ORDER).T[::-1], np.zeros(len(batch)))
+            yield pa.RecordBatch.from_arrays([pa.array(piece.keys().view(np.int64)), batch.column("cost")], names=["key", "cost"])
+
+    table = costs.where(level >= least).select("sequence", "cost").mapInArrow(hashed, "key bigint, cost double").toArrow()
+    keys = table["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], table["cost"].to_numpy()[order].astype(np.float32)
+
 
+def score_perplexity(docs: DataFrame, costs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """``doc_id, lang, size, perplexity`` per code point of the whole text; null for null and empty texts.
+
+    ``costs`` holds every ``sequence`` of the documents with its count ``n`` and ``cost``, minus
+    the logarithm of its probability.  ``size`` is the number of code points.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_frequent(costs, frequent))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "lang", "text").mapInArrow(score, f"doc_id {kind}, lang string, perplexity double")
+    names = ["row", "doc_id", "lang", "size", "cost", "sequence", "n"]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, cost = shared.value
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            size, total = np.zeros(len(batch), np.int64), np.zeros(len(batch))
+            for piece in _pieces(batch.column("text")):
+                sought = piece.keys()
+                at = np.minimum(np.searchsorted(keys, sought), max(0, len(keys) - 1))
+                hit = keys[at] == sought if len(keys) else np.zeros(len(sought), bool)
+                size += np.bincount(piece.owner, minlength=len(batch))
+                total += np.bincount(piece.owner[hit], cost[at[hit]], len(batch))
+                rest = np.flatnonzero(~hit)
+                if len(rest):  # rare sequences, once for each document
+                    _, one, n = np.unique(mix(sought[rest] + piece.owner[rest].astype(np.uint64) * _WEIGHTS[0]), return_index=True, return_counts=True)
+                    rest = rest[one]
+                    empty = [pa.nulls(len(rest), t) for t in (batch.column("doc_id").type, pa.string(), pa.int64(), pa.float64())]
+                    yield pa.RecordBatch.from_arrays([pa.array(row + piece.owner[rest]), *empty, piece.strings(rest), pa.array(n)], names=names)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row + np.arange(len(batch))), batch.column("doc_id"), batch.column("lang"), pa.array(size), pa.array(total),
+                pa.nulls(len(batch), pa.string()), pa.nulls(len(batch), pa.int64()),
+            ], names=names)
+            row += len(batch)
+
+    found = materialize(
+        docs.select("doc_id", "lang", F.make_valid_utf8("text").alias("text"))
+        .mapInArrow(score, f"row bigint, doc_id {kind}, lang string, size bigint, cost double, sequence string, n bigint"), "known-costs"
+    )
+    rare = (
+        found.where("sequence IS NOT NULL").select("row", "sequence", F.col("n").alias("times"))
+        .join(costs.select("sequence", "cost"), "sequence").groupBy("row").agg(F.sum(F.col("times") * F.col("cost")).alias("more"))
+    )
+    mean = (F.col("cost") + F.coalesce("more", F.lit(0.0))) / F.col("size")
+    return found.where("sequence IS NULL").drop("sequence", "n").join(rare, "row", "left").select(
+        "doc_id", "lang", "size", F.when(F.col("size") > 0, F.exp(mean)).alias("perplexity")
+    )
+
+
+def perplexity_limits(scores: DataFrame) -> DataFrame:
+    """``lang, held_out, middle, low, high`` of trusted ``scores``; the row without ``lang`` is for all languages.
+
+    ``middle`` is the median logarithm of the perplexity, ``low`` and ``high`` are distances from it
+    for a text whose ``_steadiness`` is 1.
+    """
+    each = scores.where("perplexity IS NOT NULL").select(
+        F.explode(F.array_distinct(F.array("lang", F.lit(None)))).alias("lang"), F.log("perplexity").alias("log"), _steadiness().alias("steady")
+    )
+    middles = each.groupBy(F.col("lang").alias("of")).agg(F.percentile_approx("log", 0.5, 10_000).alias("middle"), F.count("*").alias("held_out"))
+    away = each.join(broadcast_if_bounded(middles), F.col("lang").eqNullSafe(F.col("of")))
+    ends = F.percentile_approx((F.col("log") - F.col("middle")) * F.col("steady"), list(QUANTILES), 10_000)
+    return away.groupBy("lang", "held_out", "middle").agg(ends.alias("ends")).select(
+        "lang", "held_out", "middle",
+        (MARGIN * F.least(F.col("ends")[0], F.lit(-NEAREST))).alias("low"), (MARGIN * F.greatest(F.col("ends")[1], F.lit(NEAREST))).alias("high"),
+    )
+
+
+def _steadiness() -> Column:
+    """How little the perplexity of a text of this ``size`` varies by chance."""
+    return 1 / F.sqrt(1 / F.greatest("size", F.lit(1)) + 1 / STEADY)
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``doc_id, lang, perplexity, limit, keep`` for every row of ``docs`` (``doc_id, lang, text``).
+    """``doc_id, lang, perplexity, lowest, highest, keep`` for every row of ``docs`` (``doc_id, lang, text``).
 
-    ``trusted`` lists the ids (``doc_id``) of trusted documents; all of them train the model.
-    Languages without trusted documents, and unknown ones, share the limit of all languages.
-    Documents without text are not kept.  Without trusted documents there is no limit and
-    every document with text is kept.  Rows that repeat an id are judged each.
+    ``trusted`` lists the ids (``doc_id``) of trusted documents.  One in ``HELD_OUT`` of them sets
+    the limits ``lowest`` and ``highest`` for each language and text length; the others train
+    the model.  Languages with few held-out documents, and unknown ones, share the limits of all
+    languages.  Documents without text are not kept.  Without held-out documents there are no
+    limits and every document with text is kept.  Rows that repeat an id are judged each.
     """
     # sent to the tasks that read the texts while it is known to be small, else joined
-    ids = broadcast_if_bounded(trusted.select("doc_id").distinct())
-    counts = materialize(count_sequences(docs.select("doc_id", "text").join(ids, "doc_id")), "sequence-counts")
-    scores = materialize(score_perplexity(docs, sequence_probabilities(counts)), "perplexities")
-    middle, high = (F.percentile_approx(F.log("perplexity"), q, 10_000) for q in (0.5, QUANTILE))
-    limit = F.exp(middle + MARGIN * (high - middle)).alias("limit")
-    known = scores.join(ids, "doc_id").where("perplexity IS NOT NULL")
-    overall = known.agg(limit).first()["limit"]
+    ids = trusted.select("doc_id").distinct()
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
+    training = docs.select("doc_id", "text").join(broadcast_if_bounded(ids.where(~held_out)), "doc_id")
+    counts = materialize(count_sequences(training), "trusted-counts")
+    present = materialize(count_sequences(docs), "sequence-counts")
+    costs = materialize(
+        present.join(sequence_probabilities(counts, present), "sequence").select("sequence", "n", (-F.log("p")).alias("cost")), "sequence-costs"
+    )
+    scores = materialize(score_perplexity(docs, costs), "perplexities")
+    limits = materialize(perplexity_limits(scores.join(broadcast_if_bounded(ids.where(held_out)), "doc_id")), "perplexity-limits")
+    overall = limits.where("lang IS NULL").first()
+    by_lang = limits.where((F.col("held_out") >= LEAST_HELD_OUT) & F.col("lang").isNotNull()).drop("held_out")
+    middle, low, high = (F.coalesce(c, F.lit(overall and overall[c]).cast("double")) for c in ("middle", "low", "high"))
     return (
-        scores.join(broadcast_if_bounded(known.where("lang IS NOT NULL").groupBy("lang").agg(limit)), "lang", "left")
-        .withColumn("limit", F.coalesce("limit", F.lit(overall).cast("double"), F.lit(float("inf"))))
-        .select("doc_id", "lang", "perplexity", "limit", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False)).alias("keep"))
+        scores.join(broadcast_if_bounded(by_lang), "lang", "left")
+        .withColumn("lowest", F.coalesce(F.exp(middle + low / _steadiness()), F.lit(0.0)))
+        .withColumn("highest", F.coalesce(F.exp(middle + high / _steadiness()), F.lit(float("inf"))))
+        .select("doc_id", "lang", "perplexity", "lowest", "highest", F.coalesce(F.col("perplexity").between(F.col("lowest"), F.col("highest")), F.lit(False)).alias("keep"))
     )
 
 

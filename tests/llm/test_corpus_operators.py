@@ -2,7 +2,8 @@
 
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -272,21 +273,77 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.score_toxicity(docs, None).where("toxic").count() == 0
 
 
-def test_perplexity_separates_noise(spark):
-    good = [" ".join(["the", "house", "stands", "near", "a", "river", "and", "sheep", "sleep"][(i * k) % 9] for k in range(1, 40)) for i in range(1, 200)]
-    noise = ["".join(chr(33 + (i * j * 7) % 90) for j in range(1, 200)) for i in range(1, 40)]
-    texts = good + noise + ODD_TEXTS
+def kneser_ney(texts, order):
+    """Plain interpolated modified Kneser-Ney model: a function from a sequence to its probability."""
+    tables = [Counter(t[i : i + order] for t in texts for i in range(len(t) - order + 1))]
+    while len(tables) < order:
+        tables.insert(0, Counter(s[1:] for s in tables[0]))
+    cuts = []
+    for table in tables:
+        ones = [sum(n == i for n in table.values()) for i in range(1, 5)]
+        base = ones[0] / (ones[0] + 2 * ones[1]) if ones[0] else 0.5
+        cuts.append([min(i, max(0.0, i - (i + 1) * base * ones[i] / ones[i - 1])) if ones[i - 1] else base for i in (1, 2, 3)])
+
+    def p(sequence):
+        if not sequence:
+            return 1 / 0x110000
+        table, cut = tables[len(sequence) - 1], cuts[len(sequence) - 1]
+        after = [n for s, n in table.items() if s[:-1] == sequence[:-1]]
+        if not after:
+            return p(sequence[1:])
+        n = table[sequence]
+        own = n - cut[min(n, 3) - 1] if n else 0
+        return (own + sum(cut[min(n, 3) - 1] for n in after) * p(sequence[1:])) / sum(after)
+
+    return lru_cache(None)(p)
+
+
+@pytest.mark.parametrize("frequent", [perplexity.FREQUENT, 40, 0])
+def test_perplexity_follows_the_model(spark, frequent):
+    trusted = ["the house stands near a river", "the sheep sleep near the house", "дом стоит у реки", "a 12\x00 b 𝒳𝒴 é", "", None]
+    texts = [*trusted, "the horse stands", "река у дома", "語 the the the", "x", "7\n8", "the horse stands"]
+    pad = lambda t: "\n" * (perplexity.ORDER - 1) + re.sub("[0-9]", "0", t)
+    p = kneser_ney([pad(t) for t in trusted if t], perplexity.ORDER)
     docs = documents(spark, texts)
-    trusted = docs.where("doc_id < 100").select("doc_id")
-    rows = {r.doc_id: r for r in perplexity.judge_quality(docs, trusted).collect()}
+    present = perplexity.count_sequences(docs)
+    costs = present.join(perplexity.sequence_probabilities(perplexity.count_sequences(docs.where(f"doc_id < {len(trusted)}")), present), "sequence")
+    rows = perplexity.score_perplexity(docs, costs.selectExpr("sequence", "n", "-ln(p) AS cost"), frequent).collect()
     assert len(rows) == len(texts)
-    assert sum(not rows[i].keep for i in range(100, 199)) <= 2
-    assert not any(rows[i].keep for i in range(199, 199 + len(noise)))
-    assert not rows[199 + len(noise)].keep and rows[199 + len(noise)].perplexity is None
-    counts = perplexity.count_sequences(docs)
-    assert counts.agg({"n": "sum"}).first()[0] == sum(len((t or "").encode()) for t in texts)
-    sums = perplexity.sequence_probabilities(counts).selectExpr("sequence div 32 AS c", "p").groupBy("c").sum("p").toPandas()["sum(p)"]
-    assert np.allclose(sums, 1)
+    for r in rows:
+        text = pad(texts[r.doc_id] or "")
+        logs = [np.log(p(text[i : i + perplexity.ORDER])) for i in range(len(text) - perplexity.ORDER + 1)]
+        assert r.size == len(logs)
+        assert r.perplexity == (pytest.approx(np.exp(-np.mean(logs)), rel=1e-5) if logs else None)
+
+
+def test_sequences_do_not_depend_on_pieces(monkeypatch):
+    texts = [None, "", "añ語𝒳" * 40, "b", "", "cd", "é" * 9, "plain words " * 30, None]
+    found = lambda: [(int(o), s) for piece in perplexity._pieces(pa.array(texts)) for o, s in zip(piece.owner, piece.strings(np.arange(len(piece.owner))).to_pylist())]
+    want = [(i, ("\n" * 4 + t)[j : j + 5]) for i, t in enumerate(texts) for j in range(len(t or ""))]
+    for size in (1 << 20, 64, 7, 1):
+        monkeypatch.setattr(perplexity, "PIECE_BYTES", size)
+        assert found() == want
+
+
+def test_quality_drops_noise_and_repetition(spark):
+    rng = np.random.default_rng(3)
+    syllables = {"en": ["the", "ing", "ou", "ter", "an", "s"], "ru": ["про", "ст", "ени", "ва", "ого", "ль"]}
+    prose = lambda lang: " ".join("".join(rng.choice(syllables[lang], rng.integers(1, 4))) for _ in range(rng.integers(20, 120)))
+    good = [(prose(lang), lang) for lang in ("en", "ru") for _ in range(300)]
+    noise = [("".join(chr(c) for c in rng.integers(first, first + 32, 200)), lang) for lang, first in (("en", 65), ("ru", 0x430)) for _ in range(10)]
+    repeated = [("ssss " * 90, "en")]  # a word as hard to predict as the average one would pass
+    odd = [(t, None) for t in ODD_TEXTS]
+    texts = good + noise + repeated + odd
+    docs = spark.createDataFrame([(i, t, lang, 1.5) for i, (t, lang) in enumerate(texts)], "doc_id long, text string, lang string, perplexity double")
+    trusted = docs.where(f"doc_id < {len(good)} AND doc_id % 3 > 0").select("doc_id")
+    rows = {r.doc_id: r for r in perplexity.judge_quality(docs, trusted.union(trusted)).collect()}
+    assert len(rows) == len(texts)
+    assert sum(not rows[i].keep for i in range(len(good))) <= 3
+    assert [t for i, (t, _) in enumerate(noise + repeated, len(good)) if rows[i].keep] == []
+    assert not rows[len(texts) - len(odd)].keep and rows[len(texts) - len(odd)].perplexity is None
+    free = perplexity.judge_quality(docs, trusted.limit(0)).collect()
+    assert all(r.keep == bool(texts[r.doc_id][0]) for r in free) and len(free) == len(texts)
+    assert perplexity.judge_quality(docs.limit(0), trusted).count() == 0
 
 
 def test_near_classes_lose_no_link(spark):
