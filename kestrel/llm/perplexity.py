@@ -65,6 +65,19 @@ class Piece(NamedTuple):
         return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(data))
 
 
+def _equal_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(order, first, n)``: places that put equal keys side by side, the first place and the length of each run.
+
+    Places are sorted within the low bits of their keys, much faster than an indirect sort.
+    Where keys differ in these bits only, a run can come in parts.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort((keys & ~low) | np.arange(len(keys), dtype=np.uint64)) & low).astype(np.int64)
+    lined = keys[order]
+    begins = np.flatnonzero(np.concatenate([[True], lined[1:] != lined[:-1]])[: len(keys)])
+    return order, order[begins], np.diff(np.append(begins, len(keys)))
+
+
 def _pieces(column: pa.Array) -> Iterator[Piece]:
     """All sequences of a text column.  Digits count as 0; line ends stand before a document's start."""
     raw, bounds = text_buffer(column)
@@ -93,7 +106,7 @@ def count_sequences(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in _pieces(batch.column("text")):
-                _, at, n = np.unique(piece.keys(), return_index=True, return_counts=True)
+                _, at, n = _equal_runs(piece.keys())
                 yield pa.RecordBatch.from_arrays([piece.strings(at), pa.array(n)], names=["sequence", "n"])
 
     valid = texts.select(F.make_valid_utf8("text").alias("text"))
@@ -177,13 +190,15 @@ def score_perplexity(docs: DataFrame, costs: DataFrame, frequent: int = FREQUENT
             size, total = np.zeros(len(batch), np.int64), np.zeros(len(batch))
             for piece in _pieces(batch.column("text")):
                 sought = piece.keys()
-                at = np.minimum(np.searchsorted(keys, sought), max(0, len(keys) - 1))
-                hit = keys[at] == sought if len(keys) else np.zeros(len(sought), bool)
+                order, first, n = _equal_runs(sought)
+                at = np.minimum(np.searchsorted(keys, sought[first]), max(0, len(keys) - 1))
+                hit = keys[at] == sought[first] if len(keys) else np.zeros(len(first), bool)
+                known = np.where(hit, cost[at], 0) if len(keys) else np.zeros(len(first))
                 size += np.bincount(piece.owner, minlength=len(batch))
-                total += np.bincount(piece.owner[hit], cost[at[hit]], len(batch))
-                rest = np.flatnonzero(~hit)
+                total += np.bincount(piece.owner[order], np.repeat(known, n), len(batch))
+                rest = order[np.repeat(~hit, n)]
                 if len(rest):  # rare sequences, once for each document
-                    _, one, n = np.unique(mix(sought[rest] + piece.owner[rest].astype(np.uint64) * _WEIGHTS[0]), return_index=True, return_counts=True)
+                    _, one, n = _equal_runs(mix(sought[rest] + piece.owner[rest].astype(np.uint64) * _WEIGHTS[0]))
                     rest = rest[one]
                     empty = [pa.nulls(len(rest), t) for t in (batch.column("doc_id").type, pa.string(), pa.int64(), pa.float64())]
                     yield pa.RecordBatch.from_arrays([pa.array(row + piece.owner[rest]), *empty, piece.strings(rest), pa.array(n)], names=names)
