@@ -111,6 +111,17 @@ def test_link_suggestions_share_most_neighbours(spark, small_graph):
     assert got == want
 
 
+def test_link_suggestions_make_no_pairs_within_the_largest_groups(spark, small_graph, monkeypatch):
+    members = graph.arcs_both_ways(small_graph).select(F.col("src").alias("by"), F.col("dst").alias("id"))
+    want = {tuple(r) for r in pairs.most_shared(members, "by", "id", small_graph.edges, 4).collect()}
+    paired, pairs_in_groups = [], pairs.pairs_in_groups
+    monkeypatch.setattr(pairs, "pairs_in_groups", lambda rows, *names: paired.append(rows) or pairs_in_groups(rows, *names))
+    for crowd in (0, 3, 10):
+        assert {tuple(r) for r in pairs.most_shared(members, "by", "id", small_graph.edges, 4, crowd).collect()} == want
+        # vertex 0 has 49 neighbours
+        assert paired.pop().where("by = 0").count() == 0
+
+
 @pytest.mark.parametrize("stretch", [100, 5_000, sessions.STRETCH])
 def test_sessions_do_not_depend_on_stretches(spark, stretch):
     events = [(1, int(t), int(t) % 4) for t in np.cumsum(RNG.choice([0, 5, 30, 31, 90, 400], 600))]  # most events are user 1's
