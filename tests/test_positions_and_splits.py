@@ -175,3 +175,12 @@ def test_buckets_hold_few_rows_wherever_values_crowd(spark):
             per_key.setdefault(v % 3, []).append(v)
         got = positions.ordinal_by_key(df, "k", "seq", rows_per_bucket=50).collect()
         assert all(per_key[r.k][r.ordinal - 1] == r.seq for r in got) and len(got) == len(values)
+
+
+def test_positions_are_found_without_sorting(spark, monkeypatch):
+    rows = spark.createDataFrame([(None,), *((v,) for v in (*range(0, 90_000, 3), 7, 7, 7, -5))], "seq long")
+    order = sorted([*range(0, 90_000, 3), 7, 7, 7, -5])
+    monkeypatch.setattr(positions, "Window", None)
+    wanted = [2, 5, 6, 7, 8, 15_000, 30_005]
+    # NULL is in the first place
+    assert positions.values_at_positions(rows, "seq", [*wanted, 0, 30_006]) == {p: order[p - 2] for p in wanted}
