@@ -190,13 +190,19 @@ def near_classes(prints: DataFrame, radius: int = RADIUS, name: str = "doc_id")
     """
     nodes = materialize(prints.where("fingerprint IS NOT NULL").groupBy("fingerprint").agg(F.min(name).alias("node")), "fingerprint-nodes")
     listed, first = _listings(nodes, radius)
-    met, mine, other = Window.partitionBy("key"), _halves("a"), _halves("b")
-    counted = listed.withColumn("members", F.count(F.lit(1)).over(met))
-    every = _meet(counted.where(F.col("members").between(2, FEW_MEMBERS)), first, radius).select(F.lit(None).cast("long").alias("key"), *mine, *other)
-    center = F.min(F.struct(*mine)).over(met)
-    many = counted.where(F.col("members") > FEW_MEMBERS).withColumn("center", center).select("key", *mine, *[F.col("center")[a].alias(b) for a, b in zip(mine, other)])
-    # one job for both, since the listings are large and are shuffled once for it
-    found = materialize(every.unionByName(many), "met-fingerprints")
+    mine, other = _halves("a"), _halves("b")
+    # windows instead of a join, since the listings are large and are shuffled once this way
+    ordered = Window.partitionBy("key").orderBy(*mine)
+    one = F.struct(*[F.col(a).alias(b) for a, b in zip(mine, other)])
+    counted = (
+        listed.withColumn("following", F.collect_list(one).over(ordered.rowsBetween(1, FEW_MEMBERS - 1)))
+        .withColumn("center", F.first(one).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("key")))
+    )
+    many = F.col("members") > FEW_MEMBERS
+    met = counted.where("members > 1").select("key", "members", *mine, F.inline(F.when(many, F.array("center")).otherwise(F.col("following"))))
+    near = (_bits_between() <= radius) & (first == F.col("key"))
+    found = materialize(met.where(many | near).select(F.when(many, F.col("key")).alias("key"), *mine, *other), "met-fingerprints")
 
     known = broadcast_if_bounded(nodes.select(F.col("node"), *_split("fingerprint", "n")))
 

@@ -368,6 +368,14 @@ def test_near_classes_lose_no_link(spark):
     assert len(set(label)) > 150
 
 
+def test_near_classes_shuffle_their_listings_once(spark, monkeypatch):
+    plans, materialize = {}, fingerprints.materialize
+    monkeypatch.setattr(fingerprints, "materialize", lambda df, name: plans.setdefault(name, df._jdf.queryExecution().executedPlan().toString()) and materialize(df, name))
+    df = spark.createDataFrame([(i, [i, i * i]) for i in range(40)], "doc_id long, fingerprint array<long>")
+    assert fingerprints.near_classes(df).count() == 40
+    assert plans["met-fingerprints"].count("Exchange hashpartitioning(key") == 1
+
+
 @pytest.mark.parametrize("texts,split", [
     (["same"] * 100 + [f"t{i}" for i in range(900)], 0), (["same"] * 125 + [f"t{i}" for i in range(875)], 0),
     ([f"p{i // 2}" for i in range(24)], 4),  # eight shards of three: each holds one pair and half of another
