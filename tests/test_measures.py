@@ -9,6 +9,7 @@ from itertools import combinations
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,20 @@ def test_item_similarity_equals_brute_force(spark):
         assert (r.similarity is None) == (other is None) and (other is None or abs(r.similarity - other) < 1e-9)
 
 
+def test_pairs_of_items_are_counted_inside_tasks(spark, capsys):
+    pairs.item_similarity(spark.createDataFrame(RATED, "u long, i long, r int"), "u", "i", "r", 5).explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+def test_common_sums_do_not_depend_on_rows_at_once(monkeypatch):
+    users, items, r = (pa.array([row[c] for row in RATED]) for c in range(3))
+    batch = pa.RecordBatch.from_arrays([pa.array([0] * len(RATED)), users, items, r], names=["part", "user", "item", "r"])
+    sums = lambda: [row for b in pairs._common_sums(5)((pa.scalar(0), pa.scalar(0)), iter([batch])) for row in b.to_pylist()]
+    whole = sums()
+    monkeypatch.setattr(pairs, "ROWS_AT_ONCE", 7)
+    assert whole and sums() == whole
+
+
 def test_clustering_equals_brute_force(small_graph):
     near = neighbours()
     rows = {r.id: r for r in graph_measures.clustering(small_graph).collect()}
