@@ -175,6 +175,16 @@ def test_a_fold_does_not_reach_its_own_predictions(spark, scratch):
     assert not moved[2, True] and all(moved[f, True] for f in (1, 3, 4, 5))
 
 
+def test_models_of_a_large_log_are_fitted_one_by_one(spark, scratch, monkeypatch):
+    fitted, fit = [], recommend.fit_rating_model
+    monkeypatch.setattr(recommend, "fit_rating_model", lambda train, *a, **k: fitted.append(train.count()) or fit(train, *a, **k))
+    monkeypatch.setattr(recommend, "TRAINING_ROWS_AT_ONCE", len(RATED), raising=False)
+    df = spark.createDataFrame([(n % 2 + 1, *row) for n, row in enumerate(RATED)], "fold int, user_id long, movie_id long, rating int")
+    got = recommend.cross_validate(df, scratch, 2).collect()
+    assert len(fitted) == 2 and sum(fitted) == len(got) == len(RATED)
+    assert all(1 <= r.prediction <= 5 for r in got)
+
+
 def test_cross_validation_beats_the_mean(spark, data_root, scratch):
     rows = model.rating_model_cross_validation(spark, os.path.join(data_root, "sf0.01"), out_dir=scratch).collect()
     total, n = defaultdict(int), Counter()
