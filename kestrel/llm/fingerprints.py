@@ -7,6 +7,7 @@ texts share most votes and so most bits.  All work is done by Spark's own expres
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import combinations
 from math import comb
@@ -129,13 +130,16 @@ def _split(fingerprint: str, side: str) -> list[Column]:
     return [F.col(fingerprint)[half].alias(name) for half, name in zip(_HALVES, _halves(side))]
 
 
-def _bits_between() -> Column:
-    return sum((F.bit_count(F.col(a).bitwiseXOR(F.col(b))) for a, b in zip(_halves("a"), _halves("b"))), F.lit(0))
+def _bits_between(other: Callable[[str], Column] = F.col) -> Column:
+    """Number of bits in which ``a`` and ``b`` differ; ``other`` gives the halves of ``b`` by name."""
+    return sum((F.bit_count(F.col(a).bitwiseXOR(other(b))) for a, b in zip(_halves("a"), _halves("b"))), F.lit(0))
 
 
-def _listings(fingerprints: DataFrame, radius: int) -> tuple[DataFrame, Column]:
+def _listings(fingerprints: DataFrame, radius: int) -> tuple[DataFrame, Callable[..., Column]]:
     """Every ``key`` and fingerprint (``a0``, ``a1``) listed under it, and where two listings ``a`` and ``b`` meet first.
 
+    The latter is a function like ``_bits_between``.
+
     With more than ``radius / 3`` blocks, two fingerprints within the radius differ in at most
     two bits of some block.  Each is listed under every block's value and under all values
     that differ from it in one bit, so the two meet.
@@ -145,30 +149,32 @@ def _listings(fingerprints: DataFrame, radius: int) -> tuple[DataFrame, Column]:
     blocks = [(half, 64 * i // each, 64 * (i + 1) // each - 64 * i // each) for half in _HALVES for i in range(each)]
     assert radius >= 0 and min(width for *_, width in blocks) > 8, "the radius is too large to search by blocks"
 
-    def value(side: str, half: int, start: int, width: int) -> Column:
-        return F.shiftrightunsigned(f"{side}{half}", start).bitwiseAND(F.lit(_signed((1 << width) - 1)))
+    def value(found: Column, start: int, width: int) -> Column:
+        return F.shiftrightunsigned(found, start).bitwiseAND(F.lit(_signed((1 << width) - 1)))
 
     def key(block: int, found: Column) -> Column:
         return found.bitwiseOR(F.lit(block << 32).cast("long"))
 
-    def meeting(block: int) -> Column:
-        mine, other = value("a", *blocks[block]), value("b", *blocks[block])
-        differ = mine.bitwiseXOR(other)
+    def meeting(block: int, other: Callable[[str], Column]) -> Column:
+        half, *bits = blocks[block]
+        mine = value(F.col(f"a{half}"), *bits)
+        differ = mine.bitwiseXOR(value(other(f"b{half}"), *bits))
         lowest = F.when(F.bit_count(differ) == 2, differ.bitwiseAND(F.negate(differ))).otherwise(F.lit(0).cast("long"))
         return F.when(F.bit_count(differ) <= 2, key(block, mine.bitwiseXOR(lowest)))
 
     keys = F.array(*[
-        key(i, value("a", *block).bitwiseXOR(F.lit(change).cast("long")))
-        for i, block in enumerate(blocks) for change in [0, *(1 << bit for bit in range(block[2]))]
+        key(i, value(F.col(f"a{half}"), start, width).bitwiseXOR(F.lit(change).cast("long")))
+        for i, (half, start, width) in enumerate(blocks) for change in [0, *(1 << bit for bit in range(width))]
     ])
-    return fingerprints.select(*_split("fingerprint", "a")).withColumn("key", F.explode(keys)), F.coalesce(*[meeting(i) for i in range(len(blocks))])
+    first = lambda other=F.col: F.coalesce(*[meeting(i, other) for i in range(len(blocks))])
+    return fingerprints.select(*_split("fingerprint", "a")).withColumn("key", F.explode(keys)), first
 
 
-def _meet(listed: DataFrame, first: Column, radius: int) -> DataFrame:
+def _meet(listed: DataFrame, first: Callable[..., Column], radius: int) -> DataFrame:
     """All pairs ``a0, a1, b0, b1`` within the radius that are listed under one key, where they meet first."""
     other = listed.select("key", *[F.col(a).alias(b) for a, b in zip(_halves("a"), _halves("b"))])
     ordered = F.struct(*_halves("a")) < F.struct(*[F.col(b).alias(a) for a, b in zip(_halves("a"), _halves("b"))])
-    return listed.select("key", *_halves("a")).join(other, "key").where(ordered & (_bits_between() <= radius) & (first == F.col("key")))
+    return listed.select("key", *_halves("a")).join(other, "key").where(ordered & (_bits_between() <= radius) & (first() == F.col("key")))
 
 
 def similar_pairs(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -186,7 +192,8 @@ def near_classes(prints: DataFrame, radius: int = RADIUS, name: str = "doc_id")
     No two fingerprints within the radius end up in different classes.  Where few meet under a
     key, all of them are compared.  Where many meet they are mostly copies of one text, so
     they are compared with one of them first, and then only with those that are still in
-    other classes.  A group of near copies thus costs its size and not its pairs.
+    other classes.  A group of near copies thus costs its size and not its pairs.  Pairs that
+    are not within the radius are dropped where they are compared and never become rows.
     """
     nodes = materialize(prints.where("fingerprint IS NOT NULL").groupBy("fingerprint").agg(F.min(name).alias("node")), "fingerprint-nodes")
     listed, first = _listings(nodes, radius)
@@ -200,9 +207,12 @@ def near_classes(prints: DataFrame, radius: int = RADIUS, name: str = "doc_id")
         .withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("key")))
     )
     many = F.col("members") > FEW_MEMBERS
-    met = counted.where("members > 1").select("key", "members", *mine, F.inline(F.when(many, F.array("center")).otherwise(F.col("following"))))
-    near = (_bits_between() <= radius) & (first == F.col("key"))
-    found = materialize(met.where(many | near).select(F.when(many, F.col("key")).alias("key"), *mine, *other), "met-fingerprints")
+    near = F.filter(
+        F.when(many, F.array("center")).otherwise(F.col("following")),
+        lambda b: (_bits_between(b.getField) <= radius) & (many | (first(b.getField) == F.col("key"))),
+    )
+    met = counted.where("members > 1").withColumn("near", near).where(many | (F.size("near") > 0))
+    found = materialize(met.select(F.when(many, F.col("key")).alias("key"), *mine, "near"), "met-fingerprints")
 
     known = broadcast_if_bounded(nodes.select(F.col("node"), *_split("fingerprint", "n")))
 
@@ -212,16 +222,16 @@ def near_classes(prints: DataFrame, radius: int = RADIUS, name: str = "doc_id")
             pairs = pairs.join(known.withColumnsRenamed({"node": side} | dict(zip(_halves("n"), _halves(side)))), _halves(side))
         return pairs.select("a", "b")
 
-    links = materialize(named(found.where((_bits_between() <= radius) & (F.struct(*mine) != F.struct(*[F.col(b).alias(a) for a, b in zip(mine, other)]))).select(*mine, *other).distinct()), "near-links")
+    links = materialize(named(found.select(*mine, F.inline("near")).where(_bits_between() > 0).distinct()), "near-links")
     labels = component_labels(links).withColumnsRenamed({"id": "node", "component": "class"})
     placed = known.join(labels, "node", "left").select(F.coalesce("class", "node").alias("class"), *[F.col(n).alias(a) for n, a in zip(_halves("n"), mine)])
-    crowded = found.where("key IS NOT NULL").select("key", *mine).join(placed, mine)
+    crowded = materialize(found.where("key IS NOT NULL").select("key", *mine).join(placed, mine), "crowded-keys")
     sizes = crowded.groupBy("key", "class").agg(F.count(F.lit(1)).alias("n"))
     # the largest class of a key is compared with the others only
     main = sizes.groupBy("key").agg(F.max(F.struct("n", "class"))["class"].alias("main"), F.count(F.lit(1)).alias("classes")).where("classes > 1").drop("classes")
-    mixed = materialize(crowded.join(main, "key"), "mixed-keys")
-    theirs = mixed.select("key", F.col("class").alias("other_class"), *[F.col(a).alias(b) for a, b in zip(mine, other)])
-    between = mixed.where("class <> main").join(theirs, "key").where((F.col("class") != F.col("other_class")) & (_bits_between() <= radius))
+    theirs = crowded.select("key", F.col("class").alias("other_class"), *[F.col(a).alias(b) for a, b in zip(mine, other)])
+    apart = materialize(crowded.join(main, "key").where("class <> main").drop("main"), "smaller-classes")
+    between = apart.join(theirs, "key").where((F.col("class") != F.col("other_class")) & (_bits_between() <= radius))
     more = materialize(named(between.select(*mine, *other).distinct()), "near-links")
     if more.head(1):
         labels = component_labels(links.unionByName(more)).withColumnsRenamed({"id": "node", "component": "class"})

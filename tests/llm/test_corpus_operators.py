@@ -376,6 +376,21 @@ def test_near_classes_shuffle_their_listings_once(spark, monkeypatch):
     assert plans["met-fingerprints"].count("Exchange hashpartitioning(key") == 1
 
 
+def test_near_classes_pass_on_no_rows_of_a_key_that_lies_in_one_class(spark, monkeypatch):
+    rows, materialize = {}, fingerprints.materialize
+
+    def counted(df, name):
+        rows[name] = (written := materialize(df, name)).count()
+        return written
+
+    monkeypatch.setattr(fingerprints, "materialize", counted)
+    near = [[1 << i % 60, 1 << i // 60] for i in range(600)]
+    far = [[(1 << 40) - (1 << 20), 0]]  # meets the others in some blocks, but differs from them in 20 bits
+    df = spark.createDataFrame(list(enumerate(near + far)), "doc_id long, fingerprint array<long>")
+    assert {r.class_id for r in fingerprints.near_classes(df).collect()} == {0, 600}
+    assert 0 < rows["smaller-classes"] < 134
+
+
 @pytest.mark.parametrize("texts,split", [
     (["same"] * 100 + [f"t{i}" for i in range(900)], 0), (["same"] * 125 + [f"t{i}" for i in range(875)], 0),
     ([f"p{i // 2}" for i in range(24)], 4),  # eight shards of three: each holds one pair and half of another
