@@ -4,6 +4,7 @@ Every row and line in this file is made up for the tests.
 """
 
 import contextlib
+import glob
 import io
 import os
 
@@ -51,6 +52,20 @@ def test_space_delimited_names(spark, scratch):
     assert parsed == {1: (1, "A, B C"), 2: (2, "D"), 3: (None, "y"), 5: (7, "OPEN END")}
 
 
+def test_write_splits_copies_rows_after_sorting_them(spark, scratch):
+    plans = []
+
+    def label(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return rows.select("*", F.explode(F.array(F.lit(1), F.lit(2))).alias("copy"))
+
+    write_splits(spark.range(1000).select((-F.col("id")).alias("key")), scratch, ["copy"], ["key"], label=label)
+    assert plans[0].startswith("Sort [key")
+    for copy in (1, 2):
+        files = sorted(glob.glob(f"{scratch}/copy={copy}/part-*"))
+        assert [int(line) for f in files for line in open(f)] == list(range(-999, 1))
+
+
 def test_write_splits_sorted_outputs(spark, scratch):
     rows = [(u, m, s, "test" if s % 3 == 0 else "base") for s, (u, m) in enumerate(
         [(3, 1), (1, 9), (2, 2), (1, 1), (3, 0), (2, 5), (1, 3), (10, 1), (2, 1)])]
