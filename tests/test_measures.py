@@ -258,3 +258,21 @@ def test_text_files_equal_their_tables(spark, data_root, duck, scratch):
     ):
         read_table(spark, folder, table).select("value").write.text(f"{scratch}/{table}")
         assert Counter(map(tuple, job(spark, f"{scratch}/{table}").collect())) == Counter(duck.execute(sql).fetchall())
+
+
+def test_influence_sends_no_ranks_of_a_large_graph_to_all_executors(spark, monkeypatch):
+    plans, materialize = [], graph_measures.materialize
+
+    def planned(df, name):
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return materialize(df, name)
+
+    vertices = spark.range(40)
+    arcs = spark.createDataFrame([(i, j) for i in range(40) for j in range(40) if i != j and i % (j + 1) == 0], "src long, dst long")
+    small = {r.id: r.rank for r in graph_measures.influence(vertices, arcs).collect()}
+    monkeypatch.setattr(graph_measures, "RANKS_TO_ALL", 10)
+    monkeypatch.setattr(graph_measures, "materialize", planned)
+    large = {r.id: r.rank for r in graph_measures.influence(vertices, arcs).collect()}
+    assert large == pytest.approx(small)
+    rounds = [plan for name, plan in plans if name == "influence"]
+    assert len(rounds) > 2 and not any("BroadcastExchange" in plan for plan in rounds)
