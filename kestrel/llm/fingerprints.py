@@ -225,7 +225,9 @@ def near_classes(prints: DataFrame, radius: int = RADIUS, name: str = "doc_id")
     links = materialize(named(found.select(*mine, F.inline("near")).where(_bits_between() > 0).distinct()), "near-links")
     labels = component_labels(links).withColumnsRenamed({"id": "node", "component": "class"})
     placed = known.join(labels, "node", "left").select(F.coalesce("class", "node").alias("class"), *[F.col(n).alias(a) for n, a in zip(_halves("n"), mine)])
-    crowded = materialize(found.where("key IS NOT NULL").select("key", *mine).join(placed, mine), "crowded-keys")
+    # one row for each fingerprint meets its class, not one for each of its keys
+    listings = found.where("key IS NOT NULL").groupBy(*mine).agg(F.collect_list("key").alias("keys"))
+    crowded = materialize(listings.join(placed, mine).select(F.explode("keys").alias("key"), "class", *mine), "crowded-keys")
     sizes = crowded.groupBy("key", "class").agg(F.count(F.lit(1)).alias("n"))
     # the largest class of a key is compared with the others only
     main = sizes.groupBy("key").agg(F.max(F.struct("n", "class"))["class"].alias("main"), F.count(F.lit(1)).alias("classes")).where("classes > 1").drop("classes")

@@ -376,6 +376,16 @@ def test_near_classes_shuffle_their_listings_once(spark, monkeypatch):
     assert plans["met-fingerprints"].count("Exchange hashpartitioning(key") == 1
 
 
+def test_near_classes_look_up_each_fingerprint_once(spark, monkeypatch):
+    plans, materialize = {}, fingerprints.materialize
+    monkeypatch.setattr(fingerprints, "materialize", lambda df, name: plans.setdefault(name, df._jdf.queryExecution().optimizedPlan().toString()) and materialize(df, name))
+    df = spark.createDataFrame([(i, [1 << i, 0]) for i in range(40)], "doc_id long, fingerprint array<long>")
+    assert {r.class_id for r in fingerprints.near_classes(df).collect()} == {0}
+    # the keys of a fingerprint are listed one by one after it has met its class
+    plan = plans["crowded-keys"]
+    assert 0 <= plan.find("Generate explode(keys") < plan.find("Join Inner")
+
+
 def test_near_classes_pass_on_no_rows_of_a_key_that_lies_in_one_class(spark, monkeypatch):
     rows, materialize = {}, fingerprints.materialize
 
