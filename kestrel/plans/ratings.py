@@ -438,17 +438,16 @@ def approx_median_rating_per_movie(spark: SparkSession, data_dir: str) -> DataFr
 
 def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and genre flag position (of each movie's current flags): valid ratings
-    and their mean.  Ratings are reduced per (user, movie) first, so a user who re-rates
-    the same movies many times is one row per movie when it meets the genre flags."""
+    and their mean.  Ratings meet the genre flags in the tasks that read them, which keep
+    one sum per user and genre and not one per user and movie."""
     ratings = _ratings(spark, data_dir, "user_id", "movie_id", "rating").where(valid_rating())
-    per_pair = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s"))
     movies = read_table(spark, data_dir, "movies", columns=["movie_id", "genre_flags", "line_no"])
     flags = broadcast_if_bounded(current_movies(movies, ["genre_flags"]), bound_by=movies)
-    genres = per_pair.join(flags, "movie_id").select(
-        "user_id", "c", "s", F.posexplode("genre_flags").alias("pos", "flag")
+    genres = ratings.join(flags, "movie_id").select(
+        "user_id", "rating", F.posexplode("genre_flags").alias("pos", "flag")
     ).where(F.col("flag") == 1)
     return genres.groupBy("user_id", (F.col("pos") + 1).cast("int").alias("genre")).agg(
-        F.sum("c").cast("long").alias("n"), (F.sum("s") / F.sum("c")).alias("mean")
+        F.count(F.lit(1)).alias("n"), (F.sum("rating") / F.count(F.lit(1))).alias("mean")
     )
 
 

@@ -4,6 +4,7 @@ repeated rows and repeated keys, and the smallest scale.
 
 import glob
 import os
+import re
 from collections import Counter
 
 import duckdb
@@ -178,3 +179,17 @@ def test_split_files_hold_the_labelled_rows(spark, tables, scratch):
             for r in splits.read_split_files(spark, part).collect()
         ]
         assert keys == sorted(keys)
+
+
+def test_genre_profiles_keep_no_row_for_each_user_and_movie(spark, scratch):
+    spark.createDataFrame(
+        [(i, i % 2, i % 3, r, i) for i, r in enumerate([5, 4, 3, 2, 1, 9, None, 5])], "seq long, user_id long, movie_id long, rating int, rated_at long"
+    ).write.parquet(f"{scratch}/ratings.parquet")
+    spark.createDataFrame(
+        [(m, f"m{m}", None, None, [int(g == m) for g in range(19)], m) for m in range(3)],
+        "movie_id long, title string, release_date string, video_release_date string, genre_flags array<int>, line_no long",
+    ).write.parquet(f"{scratch}/movies.parquet")
+    got = ratings.user_genre_profile(spark, scratch)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in got.collect()} == {(0, 1, 1, 5.0), (0, 2, 1, 1.0), (0, 3, 1, 3.0), (1, 1, 1, 2.0), (1, 2, 2, 4.5)}
+    assert not re.search(r"hashpartitioning\(user_id#\d+L?, movie_id", plan)
