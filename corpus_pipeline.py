@@ -22,6 +22,7 @@ from kestrel.llm.decontamination import drop_contaminated
 from kestrel.llm.jaccard import link_near_duplicates
 from kestrel.llm.mixing import mix_sources
 from kestrel.llm.sharding import shard_documents
+from kestrel.operators.joins import broadcast_if_bounded
 from kestrel.sources.tables import read_table
 from kestrel.sources.workspace import materialize
 
@@ -35,11 +36,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates.
 
-    Of repeated rows of a document one stays.
+    Of repeated rows of a document one stays.  Only the ids of copies travel, not the texts,
+    unless there are too many ids to send them to all tasks.
     """
-    copies = link_near_duplicates(docs, count_links=False).where("doc_id <> component_id").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = materialize(link_near_duplicates(docs, count_links=False).where("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    kept = docs.join(broadcast_if_bounded(copies), "doc_id", "left_anti").select(*docs.columns)
     repeated = materialize(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated-ids")
+    if not repeated.head(1):
+        return kept
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 

@@ -45,6 +45,20 @@ def test_stages_return_documents(spark, folder, docs, name, stage):
     assert stage(spark, docs.limit(0), folder).count() == 0
 
 
+def test_dropping_copies_moves_no_texts(spark, folder):
+    texts = [prose(1), prose(1), prose(2), prose(3)]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in enumerate(texts)], DOC)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # like tables that are too large for it
+    try:
+        got = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in got.collect()) == [0, 2, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_last_stage_assigns_every_row(spark, folder, docs):
     got = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert Counter(r.doc_id for r in got) == Counter(r.doc_id for r in docs.collect())
