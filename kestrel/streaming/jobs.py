streaming_daily_rating_counts: sort only the parts of the log in doubt

Symptom: every batch shuffled all of its ratings by log position and sorted them, up to 4 million in one task, to find out which came too late.
Evidence: 5 million ratings on three executors shuffled 46 MB and took 308 CPU seconds a GB; 50 million (copies with shifted keys, local[6]) shuffled 275 MB, took 216 CPU seconds and up to 302 MB of memory in a task.
Fix: the greatest times before and after each of 10,000 even ranges of the log settle most ratings where they are; only ranges with a rating in between go through running_max_before.
Effect: at 1 GB of input CPU 658 -> 368 s, shuffle 0.46 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.89 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 13294 -> 740 s, shuffle 2.77 -> 0.05 GB, spill 0.15 -> 0.00 GB, read 19.61 -> 10.99 GB, longest task 46 -> 5 s, peak JVM execution memory of a task 604 -> 235 MB; with hot keys, at 1 GB of input CPU 804 -> 316 s, shuffle 0.46 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 1.88 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.exact import GROUPS, exact_sums, rounded_total
 from kestrel.functions.text import tokenize_words
 from kestrel.operators.joins import lookup_join
-from kestrel.operators.positions import running_max_before
+from kestrel.operators.positions import near_running_max
 from kestrel.operators.ratings import SECONDS_PER_DAY, current_titles, utc_day
 from kestrel.operators.sessions import sessions
 from kestrel.plans.behaviour import PAUSE
@@ -93,13 +93,9 @@ def daily_rating_stream(
         before_this = read_if_exists(spark, f"{frontier_root}/batch={batch_id - 1}")
         carried = before_this.first()["seen"] if before_this is not None else None
         timed = batch.select("seq", "rated_at").where(F.col("rated_at").isNotNull()).persist()
-        marked = running_max_before(timed, "seq", "rated_at", "_before")
-        before = F.greatest(F.col("_before"), F.lit(carried)) if carried is not None else F.col("_before")
-        kept = marked.where(before.isNull() | (F.col("rated_at") >= before - F.lit(allowance_seconds)))
+        kept, newest = near_running_max(timed, "seq", "rated_at", allowance_seconds, carried)
         write_batch(kept.groupBy(utc_day("rated_at").alias("day")).agg(F.count(F.lit(1)).alias("n")),
                     f"{work_dir}/updates", batch_id)
-        seen = timed.agg(F.max("rated_at").alias("m")).first()["m"]
-        newest = max(x for x in (seen, carried) if x is not None) if (seen is not None or carried is not None) else None
         spark.createDataFrame([(newest,)], "seen long").write.mode("overwrite").parquet(f"{frontier_root}/batch={batch_id}")
         timed.unpersist()
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from kestrel.operators import positions, splits
 from kestrel.operators.latest import first_occurrences, merge_latest, repeated_rows
 
+RNG = random.Random(11)
+
 
 def keyed(spark, keys):
     return spark.createDataFrame([(i + 1, k) for i, k in enumerate(keys)], "pos long, key string")
@@ -85,6 +87,38 @@ def test_running_max_before_matches_brute_force(spark):
         assert got == want
 
 
+def test_rows_near_the_running_max_match_brute_force(spark):
+    times = [1000 + 10 * i - RNG.choice([0, 0, 0, 5, 40, 60, 300]) for i in range(400)]
+    for log in (times, RNG.sample(times, len(times)), [7], []):
+        df = spark.createDataFrame([(3 * i, t) for i, t in enumerate(log)], "seq long, t long")
+        for known, ranges in ((None, 20), (1500, 7)):
+            want, best = [], known
+            for i, t in enumerate(log):
+                if best is None or t >= best - 50:
+                    want.append((3 * i, t))
+                best = t if best is None else max(best, t)
+            kept, newest = positions.near_running_max(df.repartition(3), "seq", "t", 50, known, ranges)
+            assert (sorted(map(tuple, kept.collect())), newest) == (want, best)
+
+
+def test_rows_near_the_running_max_keep_repeated_and_missing_places(spark):
+    # a row without a place is compared with what was known before, and hides no other row
+    df = spark.createDataFrame([(1, 100), (1, 100), (2, 40), (3, 95), (None, 500)], "seq long, t long")
+    kept, newest = positions.near_running_max(df, "seq", "t", 10)
+    assert sorted(r.t for r in kept.collect()) == [95, 100, 100, 500] and newest == 500
+    assert sorted(r.t for r in positions.near_running_max(df, "seq", "t", 10, 200)[0].collect()) == [500]
+
+
+def test_a_log_in_time_order_is_hardly_sorted(spark, monkeypatch):
+    sorted_rows, running_max_before = [], positions.running_max_before
+    monkeypatch.setattr(positions, "running_max_before", lambda df, *names: sorted_rows.append(df.count()) or running_max_before(df, *names))
+    # every tenth row is late, far below the allowance
+    df = spark.range(5000).selectExpr("id AS seq", "id * 10 - IF(id % 10 = 9, 9000, 0) AS t")
+    kept, _ = positions.near_running_max(df, "seq", "t", 2000, ranges=100)
+    assert kept.count() == 4500
+    assert sum(sorted_rows) < 500
+
+
 def test_first_occurrences_and_repeats_treat_nulls_as_equal(spark):
     df = spark.createDataFrame(
         [(1, 1, None), (2, 1, None), (3, 2, 5), (4, 2, 6), (5, 2, 5)], "seq long, u long, r int"
