ratings_against_history: keep a movie's or user's ratings in one task unless there are many

Symptom: for the sums of earlier months, ratings were grouped, joined and shuffled again beside the shuffle that orders them, once for movies and once for users.
Evidence: on 50 million ratings (copies with shifted keys, local[6]) 4,933 MB were shuffled; 870 MB of these were a second copy of all ratings, made only for the monthly sums of users. It took 820 CPU seconds and up to 570 MB of memory in a task.
Fix: only movies and users with more than 10,000 ratings are cut into months with carried sums; all others are ordered whole, with one shuffle and no join.
Effect: at 1 GB of input CPU 858 -> 650 s, shuffle 4.32 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.65 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 520 -> 371 MB; at 6 GB of input CPU 3940 -> 3010 s, shuffle 26.58 -> 17.99 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 9.90 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 572 -> 269 MB; with hot keys, at 1 GB of input CPU 844 -> 624 s, shuffle 4.07 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.60 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 520 -> 371 MB.

@@ -5,24 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Seconds of a key's rows that are put in order by one task.
+from kestrel.operators.joins import CROWD, crowded_keys
+
+#: Seconds of a crowded key's rows that are put in order by one task.
 STRETCH = 30 * 86_400
 
 
-def running_means(df: DataFrame, key: str, time: str, value: str, prefix: str, stretch: int = STRETCH) -> DataFrame:
+def running_means(df: DataFrame, key: str, time: str, value: str, prefix: str, stretch: int = STRETCH, crowd: int = CROWD) -> DataFrame:
     """``df`` with ``<prefix>_n`` and ``<prefix>_mean``: rows of the same key with a smaller ``time``, and their mean ``value``.
 
-    Rows of the same time are not earlier than each other.  A key's rows are put in order in
-    stretches of time; one small row for each stretch carries the sums of those before it, so
-    a key with most of the rows is spread over many tasks.  ``value`` is a whole number.
+    Rows of the same time are not earlier than each other; rows without a key or time are left
+    out.  ``value`` is a whole number.  A key's rows are put in order by one task, but those of
+    a key with more than ``crowd`` rows in stretches of time, so that they are spread over many
+    tasks; one small row for each stretch carries the sums of those before it.
     """
-    rows = df.withColumn("_stretch", F.floor(F.col(time) / stretch))
-    earlier = Window.partitionBy(key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    sums = rows.groupBy(key, "_stretch").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum")).select(
-        key, "_stretch", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum")
-    )
-    inside = Window.partitionBy(key, "_stretch").orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
-    counted = rows.withColumns({"_here": F.count(F.lit(1)).over(inside), "_here_sum": F.coalesce(F.sum(value).over(inside), F.lit(0))}).join(sums, [key, "_stretch"])
-    n = F.col("_n") + F.col("_here")
-    mean = F.when(n > 0, (F.col("_sum") + F.col("_here_sum")).cast("double") / n)
-    return counted.withColumns({f"{prefix}_n": n, f"{prefix}_mean": mean}).drop("_stretch", "_n", "_sum", "_here", "_here_sum")
+    rows = df.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+    crowded = crowded_keys(rows, key, crowd)
+    pieces = [key]
+    if crowded is not None:
+        pieces = [key, "_stretch"]
+        marked = rows.join(crowded.withColumn("_crowded", F.lit(True)), key, "left")
+        rows = marked.withColumn("_stretch", F.when(F.col("_crowded"), F.floor(F.col(time) / stretch))).drop("_crowded")
+    inside = Window.partitionBy(*pieces).orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
+    n, total = F.count(F.lit(1)).over(inside), F.coalesce(F.sum(value).over(inside), F.lit(0))
+    counted = rows.withColumns({"_n": n, "_sum": total})
+    if crowded is not None:
+        earlier = Window.partitionBy(key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+        sums = rows.where(F.col("_stretch").isNotNull()).groupBy(*pieces).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
+        before = sums.select(*pieces, F.sum("_n").over(earlier).alias("_n_before"), F.sum("_sum").over(earlier).alias("_sum_before"))
+        more = {c: F.col(c) + F.coalesce(f"{c}_before", F.lit(0)) for c in ("_n", "_sum")}
+        counted = counted.join(before, pieces, "left").withColumns(more)
+    mean = F.when(F.col("_n") > 0, F.col("_sum").cast("double") / F.col("_n"))
+    return counted.withColumns({f"{prefix}_n": F.col("_n"), f"{prefix}_mean": mean}).select(*df.columns, f"{prefix}_n", f"{prefix}_mean")

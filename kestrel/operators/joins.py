@@ -12,8 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.sources.workspace import materialize
+
 # Default bound for a broadcast side: a few million narrow rows fit in executor memory.
 BROADCAST_MAX_ROWS = 2_000_000
+#: Rows of one key that are few beside all those of a task, so that they need not be spread over several.
+CROWD = 10_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -36,6 +40,16 @@ def broadcast_if_bounded(
     return F.broadcast(df) if has_at_most(probe, max_rows) else df
 
 
+def crowded_keys(df: DataFrame, key: str, crowd: int = CROWD) -> DataFrame | None:
+    """The keys that have more than ``crowd`` rows, ready to join with; None if there are none.
+
+    They are found by one count and written once: at most one for every ``crowd`` rows.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    found = materialize(counts.where(F.col("_n") > crowd).select(key), "crowded-keys")
+    return None if found.isEmpty() else broadcast_if_bounded(found)
+
+
 def broadcast_join(
     left: DataFrame,
     right: DataFrame,

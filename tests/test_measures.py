@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.operators import graph, graph_measures, history, pairs, recommend, sessions
+from kestrel.operators import graph, graph_measures, history, joins, pairs, recommend, sessions
 from kestrel.plans import behaviour, heroes, model, people, publish, ratings, search
 from kestrel.sources.tables import read_table
 
@@ -151,16 +151,23 @@ def test_sessions_do_not_depend_on_stretches(spark, stretch):
     assert Counter(tuple(r) for r in got) == Counter((s["user"], s["start"], s["end"], s["n"], len(s["items"])) for s in want)
 
 
-@pytest.mark.parametrize("stretch", [10, history.STRETCH])
-def test_running_means_use_earlier_rows_only(spark, stretch):
+@pytest.mark.parametrize("stretch, crowd", [(10, 0), (history.STRETCH, 0), (10, 100), (history.STRETCH, joins.CROWD)])
+def test_running_means_use_earlier_rows_only(spark, stretch, crowd):
     rows = [(i, int(RNG.integers(0, 3)), int(RNG.integers(0, 60)), int(RNG.integers(1, 6))) for i in range(300)]
-    got = history.running_means(spark.createDataFrame(rows, "i int, k int, t long, v int"), "k", "t", "v", "p", stretch).collect()
+    odd = [(300, None, 5, 1), (301, 0, None, 1)]
+    got = history.running_means(spark.createDataFrame(rows + odd, "i int, k int, t long, v int"), "k", "t", "v", "p", stretch, crowd).collect()
     assert len(got) == len(rows)
     for r in got:
         earlier = [v for _, k, t, v in rows if k == r.k and t < r.t]
         assert (r.p_n, r.p_mean) == (len(earlier), sum(earlier) / len(earlier) if earlier else None)
 
 
+def test_running_means_move_each_row_once(spark):
+    df = spark.range(1000).selectExpr("id % 7 AS k", "id AS t", "1 AS v")
+    plan = history.running_means(df, "k", "t", "v", "p")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
+
+
 def test_a_fold_does_not_reach_its_own_predictions(spark, scratch):
     rows = [(n % 5 + 1, u, i, r) for n, (u, i, r) in enumerate(RATED)] + [(2, 900, 901, 4)]
 
