rating_sessions: order and sum a user's ratings after a single shuffle

Symptom: all ratings were shuffled four times: twice to find where sessions start, then by movie and by session to sum them up.
Evidence: 50 million ratings (copies with shifted keys, local[6]) shuffled 3,184 MB and took 562 CPU seconds, with up to 709 MB of memory in a task and 4,681 MB spilled.
Fix: ratings are dealt by user once, and sessions are found and summed where they are; only users with more than 10,000 ratings are still cut into months.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 628 -> 463 s, shuffle 3.07 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.11 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 814 -> 570 MB; at 6 GB of input CPU 2354 -> 1404 s, shuffle 18.49 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 6.65 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 814 -> 638 MB; with hot keys, at 1 GB of input CPU 572 -> 425 s, shuffle 2.70 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.07 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 742 -> 537 MB.

@@ -5,18 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Seconds of a user's events that are put in order by one task.
+from kestrel.operators.joins import CROWD, crowded_keys
+
+#: Seconds of a crowded user's events that are put in order by one task.
 STRETCH = 30 * 86_400
 
 
-def session_starts(events: DataFrame, user: str, time: str, pause: int, stretch: int = STRETCH) -> DataFrame:
+def session_starts(events: DataFrame, user: str, time: str, pause: int, stretch: int | None = STRETCH) -> DataFrame:
     """``events`` with ``started_at``: the time of the first event in each event's session.
 
     An event more than ``pause`` after the user's last one starts a session.  A user's events
     are put in order in stretches of time, so one who has most of all events is spread over
     many tasks.  One small row for each stretch, with its last event and last start, links a
-    stretch to those before it.  Rows without a time are left out.
+    stretch to those before it.  Without a ``stretch``, all events of a user are put in order
+    by one task, which leaves them dealt by user.  Rows without a user or time are left out.
     """
+    if stretch is None:
+        whole = Window.partitionBy(user).orderBy(time)
+        last = F.lag(time).over(whole)
+        first = F.when(last.isNull() | (F.col(time) - last > pause), F.col(time))
+        started = F.last("_first", ignorenulls=True).over(whole.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        known = events.where(F.col(user).isNotNull() & F.col(time).isNotNull())
+        return known.withColumn("_first", first).withColumn("started_at", started).drop("_first")
     rows = events.where(F.col(time).isNotNull()).withColumn("_stretch", F.floor(F.col(time) / stretch))
     ordered = Window.partitionBy(user, "_stretch").orderBy(time)
     gap = F.col(time) - F.lag(time).over(ordered)
@@ -35,12 +45,36 @@ def session_starts(events: DataFrame, user: str, time: str, pause: int, stretch:
 
 
 def sessions(
-    events: DataFrame, user: str, time: str, item: str, pause: int, items: str, stretch: int = STRETCH, times: str | None = None
+    events: DataFrame, user: str, time: str, item: str, pause: int, items: str, stretch: int = STRETCH, times: str | None = None, crowd: int = CROWD
 ) -> DataFrame:
     """``user, started_at, ended_at, n`` and the number of distinct ``item`` values, as ``items``, of every session.
 
-    A row stands for as many events as the column ``times`` says, by default for one.
+    A row stands for as many events as the column ``times`` says, by default for one.  Events
+    are dealt by user once and counted there; only users with more than ``crowd`` rows are cut
+    into stretches.
     """
     counted = events.select(user, time, item, (F.col(times) if times else F.lit(1)).alias("times"))
-    each = session_starts(counted, user, time, pause, stretch).groupBy(user, "started_at", item).agg(F.max(time).alias("last"), F.sum("times").alias("n"))
-    return each.groupBy(user, "started_at").agg(F.max("last").alias("ended_at"), F.sum("n").alias("n"), F.count(item).alias(items))
+
+    crowded = crowded_keys(counted, user, crowd)
+    few = counted if crowded is None else counted.join(crowded, user, "left_anti")
+    whole = _sums_in_place(session_starts(few, user, time, pause, None), user, time, item, items)
+    if crowded is None:
+        return whole
+    many = session_starts(counted.join(crowded, user, "left_semi"), user, time, pause, stretch)
+    each = many.groupBy(user, "started_at", item).agg(F.max(time).alias("last"), F.sum("times").alias("n"))
+    return whole.unionByName(each.groupBy(user, "started_at").agg(F.max("last").alias("ended_at"), F.sum("n").alias("n"), F.count(item).alias(items)))
+
+
+def _sums_in_place(started: DataFrame, user: str, time: str, item: str, items: str) -> DataFrame:
+    """The sums of sessions whose events are dealt by user, from one more sort inside each task.
+
+    Nearly every session may be a single event, and then aggregates would hold all events of a
+    task in memory several times.
+    """
+    session = Window.partitionBy(user, "started_at")
+    by_item = session.orderBy(item)
+    # items are ranked from 1, a missing one first
+    ranked = started.withColumns({"_row": F.row_number().over(by_item), "_rank": F.dense_rank().over(by_item)})
+    distinct = F.max("_rank").over(session) - F.max(F.col(item).isNull().cast("int")).over(session)
+    sums = {"ended_at": F.max(time).over(session), "n": F.sum("times").over(session), items: distinct.cast("long")}
+    return ranked.withColumns(sums).where("_row = 1").select(user, "started_at", *sums)

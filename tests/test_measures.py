@@ -137,17 +137,18 @@ def test_link_suggestions_make_no_pairs_within_the_largest_groups(spark, small_g
         assert paired.pop().where("by = 0").count() == 0
 
 
-@pytest.mark.parametrize("stretch", [100, 5_000, sessions.STRETCH])
-def test_sessions_do_not_depend_on_stretches(spark, stretch):
+@pytest.mark.parametrize("stretch, crowd", [(100, 0), (5_000, 0), (sessions.STRETCH, 0), (100, 50), (sessions.STRETCH, joins.CROWD)])
+def test_sessions_do_not_depend_on_stretches(spark, stretch, crowd):
     events = [(1, int(t), int(t) % 4) for t in np.cumsum(RNG.choice([0, 5, 30, 31, 90, 400], 600))]  # most events are user 1's
     events += [(2, 50, 1), (2, 80, 1), (2, 111, 2), (3, None, 5), (4, -20, 1), (4, 10, None), (4, 10, None)]
+    events += [(None, 50, 1), (None, 90, 1)]
     want = []
-    for u, t, i in sorted((e for e in events if e[1] is not None), key=lambda e: e[:2]):
+    for u, t, i in sorted((e for e in events if None not in e[:2]), key=lambda e: e[:2]):
         if not want or want[-1]["user"] != u or t - want[-1]["end"] > 30:
             want.append({"user": u, "start": t, "n": 0, "items": set()})
         want[-1].update(end=t, n=want[-1]["n"] + 1)
         want[-1]["items"] |= {i} - {None}
-    got = sessions.sessions(spark.createDataFrame(events, "u long, t long, i long").repartition(4), "u", "t", "i", 30, "items", stretch).collect()
+    got = sessions.sessions(spark.createDataFrame(events, "u long, t long, i long").repartition(4), "u", "t", "i", 30, "items", stretch, crowd=crowd).collect()
     assert Counter(tuple(r) for r in got) == Counter((s["user"], s["start"], s["end"], s["n"], len(s["items"])) for s in want)
 
 
@@ -162,6 +163,12 @@ def test_running_means_use_earlier_rows_only(spark, stretch, crowd):
         assert (r.p_n, r.p_mean) == (len(earlier), sum(earlier) / len(earlier) if earlier else None)
 
 
+def test_sessions_move_each_row_once(spark):
+    df = spark.range(1000).selectExpr("id % 7 AS u", "id AS t", "id % 5 AS i")
+    plan = sessions.sessions(df, "u", "t", "i", 30, "items")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
+
+
 def test_running_means_move_each_row_once(spark):
     df = spark.range(1000).selectExpr("id % 7 AS k", "id AS t", "1 AS v")
     plan = history.running_means(df, "k", "t", "v", "p")._jdf.queryExecution().executedPlan().toString()
